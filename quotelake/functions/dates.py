@@ -24,7 +24,8 @@ def day_parts(moment: Column, names: Sequence[str]) -> dict[str, Column]:
 def date_from_parts(year: Column | str, month: Column | str, day: Column | str) -> Column:
     """The date that three texts name, padded or not; null if there is no such date."""
     text = F.concat(year, F.lit("-"), month, F.lit("-"), day)
-    return F.when(text.rlike(r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"), text.try_cast("date"))
+    well_formed = F.regexp_extract(text, r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z", 0)
+    return well_formed.try_cast("date")
 
 
 def start_of_hour(moment: Column) -> Column:

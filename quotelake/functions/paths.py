@@ -32,7 +32,8 @@ def key_of(uri: Column) -> Column:
 
 def folder_value(path: Column, name: str) -> Column:
     """The value of the first ``name=value`` folder, up to any second "="; null without one."""
-    return F.get(F.regexp_extract_all(path, F.lit(f"(?:^|/){name}=([^/=]*)"), 1), 0)
+    rooted, marker = F.concat(F.lit("/"), path), f"/{name}="
+    return F.when(rooted.contains(marker), F.regexp_extract(rooted, f"{marker}([^/=]*)", 1))
 
 
 def path_date(path: Column) -> Column:

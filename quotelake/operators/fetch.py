@@ -1,12 +1,12 @@
 """Fetching a payload for every requested symbol, with retries and pacing."""
 
 import json
-import time
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
+from time import sleep
 from typing import Any
 
 import pyarrow as pa
@@ -98,7 +98,7 @@ def _fetch_partition(
 
 def _rest(seconds: float) -> None:
     if seconds > 0:
-        time.sleep(seconds)
+        sleep(seconds)
 
 
 def _refuse_constant(name: str) -> None:

@@ -7,6 +7,7 @@ from quotelake.jobs.load import Baseline
 from quotelake.operators import reshape
 from quotelake.operators.fetch import UNPACED, fetch
 from quotelake.plans.workspace import Workspace, price_report
+from quotelake.quality import extraction as extraction_audits
 from quotelake.schema import QUOTE_COLUMNS, RAW_DAY
 from quotelake.sources.providers import recorded_provider
 from quotelake.sources.tables import read_table
@@ -30,6 +31,16 @@ def fetch_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch(fetch_requests(watch_lists, runs), provider, log_location, UNPACED)
 
 
+def extraction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each run's requests ended, and what the retries cost and rescued."""
+    return extraction_audits.extraction_report(fetch_with_retry(spark, data_dir))
+
+
+def dead_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed symbols that never gave data, each with a spelling that did, if there is one."""
+    return extraction_audits.dead_symbols(fetch_with_retry(spark, data_dir))
+
+
 def extract_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out every extraction run, and read back the quotes that it landed."""
     root = Workspace(spark, "extract").root

@@ -7,17 +7,27 @@ from quotelake.functions.dates import capture_date
 from quotelake.jobs import partitions
 from quotelake.jobs.compact import compact_raw, compact_refined
 from quotelake.jobs.company_history import CompanyHistory
+from quotelake.jobs.load import repair_changes
 from quotelake.operators import snapshots
 from quotelake.plans.workspace import Workspace, published_rows
 from quotelake.quality import stored_table
 from quotelake.sources.partition_list import PartitionList
 from quotelake.sources.positional import read_positional, write_positional
+from quotelake.sources.refined_table import RefinedTable, day_of
 from quotelake.sources.tables import read_table
 
 # The root that the entries of the partition list point below. Nothing is read from it.
 LISTED_ROOT = "s3://quotes-refined.example/daily/"
 
 
+def _compacted_table(spark: SparkSession, data_dir: str) -> RefinedTable:
+    workspace = Workspace(spark, "compact")
+    table = workspace.table()
+    refined = read_table(spark, data_dir, "refined_quotes")
+    compact_refined(refined, table, workspace.path("set_aside"))
+    return table
+
+
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices of the latest registered snapshot: the baseline of the next daily load."""
     entries = read_table(spark, data_dir, "catalog_partitions")
@@ -64,10 +74,14 @@ def positional_layout_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame
 
 def compact_refined_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table rewritten as day partitions, with unpadded dates merged into padded ones."""
-    workspace = Workspace(spark, "compact")
-    table = workspace.table()
-    refined = read_table(spark, data_dir, "refined_quotes")
-    compact_refined(refined, table, workspace.path("set_aside"))
+    return published_rows(_compacted_table(spark, data_dir))
+
+
+def repair_stored_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The compacted table after the days with wrong price changes have been recomputed."""
+    table = _compacted_table(spark, data_dir)
+    faulty = stored_table.stored_change_audit(table.stored()).select("ref_date").distinct()
+    repair_changes(table, [day_of(row.ref_date) for row in faulty.collect()])
     return published_rows(table)
 
 

@@ -1,6 +1,7 @@
-"""Spark session set-up for the command line. The library itself runs on any session."""
+"""Spark settings. The library runs on any session; the command line builds its own here."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,3 +22,28 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the lake's settings, overridden by ``settings``."""
     merged = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("quotelake").config(map=merged).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a session setting another value during a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def writing_on_all_cores(spark: SparkSession) -> AbstractContextManager:
+    """Keep a small write from shrinking to one task: its cost is in its folders, not its bytes."""
+    return setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+
+
+def listing_in_one_wave(spark: SparkSession) -> AbstractContextManager:
+    """List many folders with one task per core instead of one task per folder."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelake.sources.filesystem import FileSystem
 from quotelake.sources.folders import EMPTY_VALUE
 
 # The columns that SQL users see, in their order: name, type and meaning.
@@ -61,16 +62,25 @@ class CatalogTable:
         """The quoted name to use in SQL."""
         return f"{_identifier(self.database)}.{_identifier(self.name)}"
 
+    def exists(self) -> bool:
+        """Whether the catalog has the table."""
+        return self.spark.catalog.tableExists(self.sql_name)
+
     def create(
-        self, location: str, partition_by: Sequence[str], properties: Mapping[str, str]
+        self,
+        location: str,
+        partition_by: Sequence[str],
+        properties: Mapping[str, str] | None = None,
     ) -> None:
         """Create the database and the table, each unless it exists."""
         columns = (
             f"{name} {sql_type} COMMENT {_literal(meaning)}"
             for name, sql_type, meaning in PUBLISHED_COLUMNS
         )
+        properties = {"classification": "parquet", **(properties or {})}
         settings = (f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
-        parent = location.removesuffix("/").rpartition("/")[0]
+        location = FileSystem(self.spark, location).qualified(location)
+        parent = location.rpartition("/")[0]
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} "
             f"LOCATION {_literal(parent + '/')}"

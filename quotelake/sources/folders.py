@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake.schema import require_columns
+from quotelake.session import listing_in_one_wave, writing_on_all_cores
 from quotelake.sources.filesystem import READY_MARKER, FileSystem
 from quotelake.sources.scratch import cached
 from quotelake.sources.tables import empty_table
@@ -15,7 +16,7 @@ from quotelake.sources.tables import empty_table
 # A partition's values as they stand in its folder names.
 Partition = tuple[str, ...]
 
-# Spark's folder name for an empty partition value.
+# Spark's folder name for an empty partition value, which it reads back as null.
 EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 SHARDS = 8
@@ -44,7 +45,7 @@ class PartitionedFolder:
     ):
         self.spark = spark
         self.location = location.removesuffix("/")
-        self.schema = schema
+        self.schema = schema.toNullable()
         self.partition_by = tuple(partition_by)
         self._files = FileSystem(spark, self.location)
         self._staging = f"{self.location}/_staging"
@@ -65,7 +66,8 @@ class PartitionedFolder:
         if not paths:
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.location)
-        return reader.parquet(*paths).select(self.schema.names).fillna("", self.partition_by)
+        with listing_in_one_wave(self.spark):
+            return reader.parquet(*paths).to(self.schema).fillna("", self.partition_by)
 
     def append(self, rows: DataFrame) -> list[Partition]:
         """Add ``rows`` as new files and return the partitions that received any."""
@@ -125,11 +127,11 @@ class PartitionedFolder:
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Enforce the schema: drop other columns and fail on a missing one."""
         require_columns(rows.columns, self.schema.names, f"the data for {self.location}")
-        return rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
+        return rows.to(self.schema)
 
     def _write(self, rows: DataFrame, mode: str) -> list[Partition]:
         written = Observation()
-        (
+        writer = (
             self._conform(rows)
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             .hint("rebalance", *self.partition_by)
@@ -137,8 +139,9 @@ class PartitionedFolder:
             .write.mode(mode)
             .options(partitionOverwriteMode="dynamic", compression="snappy")
             .partitionBy(*self.partition_by)
-            .parquet(self.location)
         )
+        with writing_on_all_cores(rows.sparkSession):
+            writer.parquet(self.location)
         return sorted(map(tuple, written.get["partitions"]))
 
     def _folders(self, wanted: set[Partition] | None = None) -> dict[Partition, str]:

@@ -56,13 +56,19 @@ class RefinedTable:
     ) -> Self:
         """Open the table, creating it at ``location`` if it does not exist.
 
-        ``keep`` names the ``OPTIONAL_COLUMNS`` that a new table is to store.
+        A new table adopts the days already stored there. ``keep`` names the ``OPTIONAL_COLUMNS``
+        that it is to store.
         """
         if not set(keep) <= set(OPTIONAL_COLUMNS.names):
             raise ValueError(f"a table can only keep {', '.join(OPTIONAL_COLUMNS.names)}")
-        properties = {_KEPT_COLUMNS: " ".join(keep)}
-        CatalogTable(spark, database, name).create(location, REFINED_DAY, properties)
-        return cls(spark, database, name)
+        definition = CatalogTable(spark, database, name)
+        if definition.exists():
+            return cls(spark, database, name)
+        definition.create(location, REFINED_DAY, {_KEPT_COLUMNS: " ".join(keep)})
+        table = cls(spark, database, name)
+        if days := table.stored_days():
+            table.register(days)
+        return table
 
     def stored_days(self) -> list[Day]:
         """The days that have rows, registered or not, earliest first."""
@@ -78,7 +84,7 @@ class RefinedTable:
 
     def published(self) -> DataFrame:
         """The rows that SQL users see, read by the table's name."""
-        return self.catalog.query()
+        return self.catalog.query().fillna("", REFINED_DAY)
 
     def register(self, days: Iterable[Day]) -> list[Day]:
         """Show the current files of ``days`` to SQL users, and return the days that were new.

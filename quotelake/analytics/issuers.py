@@ -13,8 +13,16 @@ from quotelake.sources.scratch import materialize
 def share_class_spreads(raw: DataFrame) -> DataFrame:
     """Each day's premium of a company's other share classes over its most traded one."""
     company = ["company_name", "ref_date"]
-    quotes = daily_prices(raw, F.col("longName").alias("company_name"), "volume")
-    quotes = quotes.where(F.col("company_name") != "")
+    name = F.col("longName").alias("company_name")
+    # Most companies only ever have one ticker, and need not be ranked day by day.
+    shared_names = (
+        raw.where(F.col("longName") != "")
+        .groupBy(name)
+        .agg(F.count_distinct("ticker").alias("tickers"))
+        .where(F.col("tickers") > 1)
+    )
+    quotes = daily_prices(raw, name, "volume")
+    quotes = materialize(look_up(quotes, shared_names, ["company_name"], "left_semi"))
     # The least struct has the greatest volume; flipping the bits cannot overflow, negating can.
     most_traded = F.min(F.struct(F.isnull("volume"), F.bitwise_not("volume"), "ticker", "price"))
     mains = (

@@ -98,11 +98,14 @@ def capped_index_weights(raw: DataFrame, cap_multiple: float = 2.0) -> DataFrame
         raw, or_unknown("sector").alias("sector"), positive(F.col("marketCap")).alias("market_cap")
     ).where(market_cap.isNotNull())
     ranked = with_positions(caps, index, ["market_cap", "ticker"], "market_cap")
-    cap = cap_multiple / members
     left_for_uncapped = (members - cap_multiple * (members - F.col("position"))) / members
-    scale = F.max(left_for_uncapped / F.col("running_sum")).alias("scale")
-    return look_up(ranked, ranked.groupBy(*index).agg(scale), index).select(
+    indices = ranked.groupBy(*index).agg(
+        F.max(left_for_uncapped / F.col("running_sum")).alias("scale"),
+        F.max(cap_multiple / members).alias("cap"),
+        F.max("group_sum").alias("total"),
+    )
+    return look_up(ranked.select(caps.columns), indices, index).select(
         *caps.columns,
-        (market_cap / F.col("group_sum")).alias("uncapped_weight"),
-        F.least(cap, F.col("scale") * market_cap).alias("weight"),
+        (market_cap / F.col("total")).alias("uncapped_weight"),
+        F.least("cap", F.col("scale") * market_cap).alias("weight"),
     )

@@ -39,15 +39,18 @@ class TickerSketches:
         """Estimated distinct tickers per sector and month, per sector, per month and in total."""
         sketches = self.spark.read.schema(_SKETCHES).parquet(self.location)
         estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_BITS))
-        level = F.nullif(
-            F.concat_ws("_", *(F.when(F.col(key).isNotNull(), key) for key in ("sector", "month"))),
-            F.lit(""),
+        by_sector, by_month = F.col("sector").isNotNull(), F.col("month").isNotNull()
+        level = (
+            F.when(by_sector & by_month, "sector_month")
+            .when(by_sector, "sector")
+            .when(by_month, "month")
+            .otherwise("total")
         )
         return (
             sketches.withColumn("month", F.date_format("ref_date", "yyyy-MM"))
             .cube("sector", "month")
             .agg(estimate.alias("tickers"))
-            .select(F.coalesce(level, F.lit("total")).alias("level"), "sector", "month", "tickers")
+            .select(level.alias("level"), "sector", "month", "tickers")
             .fillna(ALL)
         )
 

@@ -1,11 +1,13 @@
 """Fetch, refine and report on daily stock quotes."""
 
 import argparse
+import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.jobs.compact import compact_refined
@@ -14,19 +16,25 @@ from quotelake.jobs.load import Baseline
 from quotelake.jobs.partitions import export_positional
 from quotelake.jobs.refine import backfill, catch_up, refine_files
 from quotelake.operators.fetch import UNPACED, FetchPolicy
-from quotelake.plans.registry import PLANS
-from quotelake.schema import CAPTURE_ORDER, RAW_QUOTES, TABLES, TEXT, layout
+from quotelake.plans.registry import PLANS, Plan
+from quotelake.quality.snapshots import snapshot_preview
+from quotelake.schema import CAPTURE_ORDER, TABLES, TEXT, layout
 from quotelake.session import build_session
 from quotelake.sources.catalog import CatalogTable
 from quotelake.sources.positional import read_positional
 from quotelake.sources.providers import live_provider, recorded_provider
 from quotelake.sources.raw_zone import read_raw_files
 from quotelake.sources.refined_table import OPTIONAL_COLUMNS, RefinedTable, day_of
-from quotelake.sources.tables import small_table, stream_files
-from quotelake.streaming.refine import refine_arriving_files
+from quotelake.sources.tables import small_table
+from quotelake.streaming.refine import watch_raw_folder
+
+logger = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
 
+_DATE_MODES = ("auto", "path", "capture")
+_OPTION_PARSERS = {str: str, date: date.fromisoformat, int | None: int}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the process's exit status."""
@@ -34,8 +42,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     if arguments.command is _plans:
         return _plans()
-    spark = build_session(dict(setting.split("=", 1) for setting in arguments.conf))
-    return arguments.command(spark, arguments) or 0
+    spark = build_session(dict(arguments.conf))
+    try:
+        return arguments.command(spark, arguments) or 0
+    except (AnalysisException, ValueError) as error:
+        # A wrong path, table or column is the caller's to fix, and needs no stack trace.
+        logger.error("%s", str(error).splitlines()[0])
+        return 1
 
 
 def _open_table(
@@ -73,6 +86,9 @@ def _extract(spark: SparkSession, arguments: Arguments) -> int:
         extraction = extract_and_refine(*job, _open_table(spark, arguments), policy)
     else:
         extraction = extract(*job, policy)
+    for run in extraction.landed_runs:
+        if preview := snapshot_preview(extraction.landed_quotes(run)).first():
+            print(preview.record)
     return 1 if extraction.empty_runs else 0
 
 
@@ -95,8 +111,8 @@ def _catch_up(spark: SparkSession, arguments: Arguments) -> None:
 def _watch(spark: SparkSession, arguments: Arguments) -> None:
     """Refine the raw zone's files as they arrive."""
     table = _open_table(spark, arguments, keep=CAPTURE_ORDER)
-    raw = stream_files(spark, arguments.raw_zone, RAW_QUOTES)
-    refine_arriving_files(raw, table, arguments.checkpoint, arguments.interval).awaitTermination()
+    options = arguments.checkpoint, arguments.date_mode, arguments.interval
+    watch_raw_folder(arguments.raw_zone, table, *options).awaitTermination()
 
 
 def _import_positional(spark: SparkSession, arguments: Arguments) -> None:
@@ -120,16 +136,35 @@ def _sql(spark: SparkSession, arguments: Arguments) -> None:
 
 def _run(spark: SparkSession, arguments: Arguments) -> None:
     """Run a ready-made plan on a folder of input tables."""
-    _deliver(PLANS[arguments.plan](spark, arguments.data_dir), arguments)
+    plan = PLANS[arguments.plan]
+    known, options = _options_of(plan), {}
+    for name, text in arguments.option:
+        if name not in known:
+            raise ValueError(f"{arguments.plan} has no option {name}")
+        options[name] = _OPTION_PARSERS[known[name].annotation](text)
+    _deliver(plan(spark, arguments.data_dir, **options), arguments)
 
 
 def _plans() -> int:
     """List the ready-made plans."""
     for name, plan in PLANS.items():
-        print(f"{name}: {plan.__doc__}")
+        options = _options_of(plan).values()
+        print(f"{name}: {plan.__doc__}", *(f"[{each.name}={each.default}]" for each in options))
     return 0
 
 
+def _options_of(plan: Plan) -> dict[str, inspect.Parameter]:
+    parameters = inspect.signature(plan).parameters
+    return {name: each for name, each in parameters.items() if each.default is not each.empty}
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError("expected NAME=VALUE")
+    return name, value
+
+
 def _table_name(text: str) -> tuple[str, str]:
     database, _, name = text.partition(".")
     if not (database and name):
@@ -138,7 +173,12 @@ def _table_name(text: str) -> tuple[str, str]:
 
 
 def _date_mode(text: str) -> str | date:
-    return text if text.lower() in ("auto", "path", "capture") else date.fromisoformat(text)
+    if text.lower() in _DATE_MODES:
+        return text
+    try:
+        return date.fromisoformat(text)
+    except ValueError:
+        raise argparse.ArgumentTypeError("expected auto, path, capture or YYYY-MM-DD") from None
 
 
 def _utc_time(text: str) -> datetime:
@@ -148,7 +188,8 @@ def _utc_time(text: str) -> datetime:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quotelake", description=__doc__)
-    parser.add_argument("--conf", action="append", default=[], help="a Spark setting, KEY=VALUE")
+    assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    parser.add_argument("--conf", help="a Spark setting", **assignments)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(function: Callable, table_required: bool | None = True) -> argparse.ArgumentParser:
@@ -160,7 +201,13 @@ def _parser() -> argparse.ArgumentParser:
         if table_required is not None:
             add("--table", type=_table_name, required=table_required, help="DATABASE.TABLE")
             add("--location", help="create the table here if the catalog lacks it")
-            add("--keep", nargs="+", default=[], choices=OPTIONAL_COLUMNS.names, help="store these")
+            add(
+                "--keep",
+                action="append",
+                default=[],
+                choices=OPTIONAL_COLUMNS.names,
+                help="an optional column for a new table to store",
+            )
         return subparser
 
     extraction = command(_extract, table_required=False)
@@ -190,6 +237,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command(_watch).add_argument
     add("raw_zone")
+    add("--date-mode", choices=_DATE_MODES, default="path")
     add("--checkpoint", required=True, help="a shared folder in which the stream keeps its place")
     add("--interval", help='such as "1 minute"; without it, stop once all files are refined')
 
@@ -210,6 +258,7 @@ def _parser() -> argparse.ArgumentParser:
     add = command(_run, table_required=None).add_argument
     add("plan", choices=PLANS, metavar="plan")
     add("data_dir")
+    add("--option", help="one of the plan's own options, such as day=2025-01-07", **assignments)
     add("--output", help="write the result to this new Parquet folder instead of showing it")
 
     command(_plans, table_required=None)

@@ -21,13 +21,17 @@ def day_parts(moment: Column, names: Sequence[str]) -> dict[str, Column]:
     }
 
 
-def date_from_parts(year: Column | str, month: Column | str, day: Column | str) -> Column:
-    """The date that three texts name, padded or not; null if there is no such date."""
-    text = F.concat(year, F.lit("-"), month, F.lit("-"), day)
+def parse_date(text: Column) -> Column:
+    """The date in a YYYY-MM-DD text, whose month and day need no padding; null if there is none."""
     well_formed = F.regexp_extract(text, r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z", 0)
     return well_formed.try_cast("date")
 
 
+def date_from_parts(year: Column | str, month: Column | str, day: Column | str) -> Column:
+    """``parse_date`` for three separate texts."""
+    return parse_date(F.concat(year, F.lit("-"), month, F.lit("-"), day))
+
+
 def start_of_hour(moment: Column) -> Column:
     """Cut a zoneless timestamp down to its clock hour."""
     midnight = moment.cast("date").cast("timestamp_ntz")

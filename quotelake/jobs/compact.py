@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.dates import date_from_parts, day_parts
 from quotelake.functions.numeric import nan_to_null
+from quotelake.operators.dedupe import distinct_quotes
 from quotelake.schema import RAW_DAY, REFINED_DAY
 from quotelake.sources.raw_zone import raw_zone, with_capture_day
 from quotelake.sources.refined_table import Day, RefinedTable
@@ -45,7 +46,7 @@ def compact_raw(raw: DataFrame, location: str) -> DataFrame:
     The days that ``raw`` covers are replaced, so it must hold them whole.
     """
     zone = raw_zone(raw.sparkSession, location)
-    zone.replace(with_capture_day(raw.dropDuplicates(["file_id", "ticker"])))
+    zone.replace(with_capture_day(distinct_quotes(raw)))
     days = zone.read().groupBy(*RAW_DAY)
     return days.agg(
         F.count("*").alias("quotes"),

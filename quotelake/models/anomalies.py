@@ -39,11 +39,17 @@ def quote_anomaly_scores(raw: DataFrame, cutoff: date, threshold: float = 6.0) -
         enough = F.count(past).over(whole_history) >= _MIN_HISTORY
         return F.when(enough, F.percentile(past, _QUARTILES).over(whole_history))
 
-    quartiles = {f"{name}_quartiles": own_quartiles(name) for name in _MEASURES}
-    quotes = materialize(_measures(raw).withColumns(quartiles))
-    market = [F.percentile_approx(name, _QUARTILES, 1000).alias(name) for name in _MEASURES]
-    market_quartiles = quotes.where(is_past).agg(*market).first()
-    z_scores = {f"{name}_z": _z_score(name, market_quartiles[name]) for name in _MEASURES}
+    profiles = {f"{name}_quartiles": own_quartiles(name) for name in _MEASURES}
+    own_z_scores = {f"{name}_z": _z_score(name, F.col(f"{name}_quartiles")) for name in _MEASURES}
+    profiled = _measures(raw).withColumns(profiles)
+    quotes = materialize(profiled.withColumns(own_z_scores).drop(*profiles))
+    quartiles = [F.percentile_approx(name, _QUARTILES, 1000).alias(name) for name in _MEASURES]
+    market = quotes.where(is_past).agg(*quartiles).first()
+
+    def z_score(name: str) -> Column:
+        return F.coalesce(f"{name}_z", _z_score(name, F.lit(market[name]).cast("array<double>")))
+
+    z_scores = {f"{name}_z": z_score(name) for name in _MEASURES}
     quotes = quotes.withColumns(z_scores)
 
     unpriced = F.col("price").isNull()
@@ -76,8 +82,7 @@ def _measures(raw: DataFrame) -> DataFrame:
     return quotes.withColumns(moves).drop("share_count")
 
 
-def _z_score(name: str, market_quartiles: list[float] | None) -> Column:
-    quartiles = F.coalesce(f"{name}_quartiles", F.lit(market_quartiles).cast("array<double>"))
+def _z_score(name: str, quartiles: Column) -> Column:
     spread = F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_IQR, F.lit(_LEAST_SPREAD[name]))
     return (F.col(name) - quartiles[1]) / spread
 

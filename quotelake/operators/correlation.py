@@ -34,7 +34,8 @@ def similar_series(
     keeps buckets near ``bucket_size``, and more hashings, which keeps the chance of finding a
     pair at ``recall`` even if it overlaps as little as is allowed.
     """
-    series = materialize(series)
+    # Constant series correlate with nothing, and would all crowd into one bucket.
+    series = materialize(series.where(F.array_min("values") < F.array_max("values")))
     sizes = F.count("*"), F.max(F.size("values")), F.max(F.array_max("snapshots")) + 1
     count, longest, width = series.agg(*sizes).first()
     if count <= bucket_size:

@@ -26,3 +26,8 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that is least in ``order``. The other columns settle ties."""
     return _keep(rows, keys, order, F.min)
+
+
+def distinct_quotes(raw: DataFrame) -> DataFrame:
+    """Each raw quote once, with its values untouched. A file holds a ticker only once."""
+    return keep_first(raw, ["file_id", "ticker"], order=())

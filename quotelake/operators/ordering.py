@@ -59,7 +59,7 @@ def with_positions(
         so_far = _earlier(keys, "_step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         running_sum = F.col("_sum_before") + F.sum(amount).over(so_far)
         added += [running_sum.alias("running_sum"), "group_sum"]
-    return sliced.join(offsets, keys).select(*rows.columns, *added)
+    return sliced.join(offsets, keys, "left").select(*rows.columns, *added)
 
 
 def with_previous(rows: DataFrame, group: Sequence[str], order: Order, value: Column) -> DataFrame:

@@ -7,7 +7,7 @@ from quotelake.functions.dates import capture_date
 from quotelake.functions.numeric import finite, nan_to_null, parse_decimal, parse_number, positive
 from quotelake.functions.payloads import json_members
 from quotelake.operators.daily import daily_quotes, snapshot_calendar
-from quotelake.operators.dedupe import keep_last
+from quotelake.operators.dedupe import distinct_quotes, keep_last
 from quotelake.operators.joins import look_up
 from quotelake.schema import ATTRIBUTES, CAPTURE_ORDER, DOUBLE
 from quotelake.sources.scratch import materialize
@@ -34,7 +34,7 @@ def validate_quotes(raw: DataFrame, location: str) -> DataFrame:
     broken rule, read back from the quarantine.
     """
     verdict = F.when(F.size("rules") == 0, "sound").otherwise("quarantine")
-    checked = raw.dropDuplicates(["file_id", "ticker"]).withColumn("rules", broken_rules())
+    checked = distinct_quotes(raw).withColumn("rules", broken_rules())
     checked = checked.withColumn("verdict", verdict)
     checked.write.partitionBy("verdict").parquet(location)
     stored = raw.sparkSession.read.schema(checked.schema).parquet(location)

@@ -23,22 +23,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def stream_files(
-    spark: SparkSession, location: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the Parquet files that lie or arrive anywhere below ``location``."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch is None:
-        return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(location)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(location)
-
-
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a table as a stream of its files."""
+    """Read a table as a stream of the files that it has or later gets."""
+    reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", True)
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    else:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a glob that matches one.
-    return stream_files(spark, table_path(data_dir, f"{{{name}}}"), TABLES[name], files_per_batch)
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.dates import seconds_between
+from quotelake.functions.dates import parse_date, seconds_between
 from quotelake.functions.paths import bucket_of
 from quotelake.functions.payloads import json_object
 from quotelake.operators.arrivals import announced_objects, triggered_objects
@@ -27,8 +27,9 @@ class NewObjects(DailyLiveTable):
     )
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        # Redeliveries can come on any later day, so events are filed under their own date.
-        event_date = F.substring("event_time", 1, 10).try_cast("date")
+        # Redeliveries can come on any later day, so events are filed under their own date, and
+        # those without a readable one under the first day of 1970.
+        event_date = parse_date(F.substring_index("event_time", "T", 1))
         ref_date = F.coalesce(event_date, F.date_from_unix_date(F.lit(0))).alias("ref_date")
         return announced_objects(messages).select(
             "object_uri", "event_time", "delivery_id", "received_at", ref_date

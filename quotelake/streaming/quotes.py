@@ -59,10 +59,10 @@ class CurrentQuotes(LiveTable):
         return _priced(raw).withColumns(derived).select(self.schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            return keep_last(stored.unionByName(arrived), ["ticker"], CAPTURE_ORDER)
+        def newest(quotes: DataFrame) -> DataFrame:
+            return keep_last(quotes, ["ticker"], CAPTURE_ORDER)
 
-        self.table.merge(batch, newest)
+        self.table.merge(newest(batch), lambda stored, new: newest(stored.unionByName(new)))
 
 
 class HourlyBars(DailyLiveTable):

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.jobs.load import load
-from quotelake.jobs.refine import rebuild
+from quotelake.jobs.load import load_files
+from quotelake.jobs.refine import rebuild, refine_files
 from quotelake.operators.arrivals import triggered_objects
 from quotelake.operators.dedupe import keep_last
 from quotelake.operators.joins import look_up
@@ -69,6 +69,37 @@ def refine_arriving_files(
     return start_stream(raw.writeStream.foreachBatch(refine), checkpoint, interval)
 
 
+def watch_raw_folder(
+    raw_location: str,
+    table: RefinedTable,
+    checkpoint: str,
+    date_mode: str = "path",
+    interval: str | None = None,
+    files_per_batch: int = 10_000,
+) -> StreamingQuery:
+    """Run ``refine_files`` on the Parquet files that appear below ``raw_location``.
+
+    The stream carries only the files' names, so unlike ``refine_arriving_files`` it takes files
+    of any column types, from any writer. The table must keep the ``CAPTURE_ORDER`` columns.
+    """
+    require_columns(table.files.schema.names, CAPTURE_ORDER, table.catalog.sql_name)
+    spark = table.spark
+    new_files = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .load(raw_location)
+        .select("path")
+    )
+
+    def refine(batch: DataFrame, batch_id: int) -> None:
+        paths = [row.path for row in batch.collect()]
+        refine_files(spark, paths, table.catalog.database, table.catalog.name, date_mode)
+
+    return start_stream(new_files.writeStream.foreachBatch(refine), checkpoint, interval)
+
+
 def refine_announced_files(
     messages: DataFrame,
     landing_log_location: str,
@@ -99,7 +130,7 @@ def refine_announced_files(
                 # File ids rise with time, so their span lets the scan skip most of the raw zone.
                 first_id, last_id = loads.agg(F.min("file_id"), F.max("file_id")).first()
                 nearby = raw.where(F.col("file_id").between(first_id, last_id))
-                load(table, nearby.join(loads, "file_id"), DELIVERY_ORDER)
+                load_files(table, nearby, loads, DELIVERY_ORDER)
 
     writer = triggered_objects(messages).writeStream.foreachBatch(refine)
     return start_stream(writer, checkpoint, interval)
@@ -107,7 +138,8 @@ def refine_announced_files(
 
 def _undeliverable(deliveries: DataFrame, files: DataFrame) -> DataFrame:
     problem = F.when(F.col("object_uri").isNull(), "unreadable").otherwise("unknown_object")
-    return deliveries.join(files, "object_uri", "left_anti").withColumn("problem", problem)
+    known = files.select("object_uri").distinct()
+    return look_up(deliveries, known, ["object_uri"], "left_anti").withColumn("problem", problem)
 
 
 def _file_loads(deliveries: DataFrame, files: DataFrame) -> DataFrame:

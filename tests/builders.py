@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from quotelake.schema import REFINED_KEY, TABLES
+from quotelake.schema import QUOTE_COLUMNS, REFINED_KEY, TABLES
 
 
 def at(text):
@@ -58,6 +58,13 @@ def write_file(path, name, rows):
     return str(path)
 
 
+def foreign_file(path, **values):
+    """A file as other writers leave it: ten columns, typed by whatever values they hold."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist([dict.fromkeys(QUOTE_COLUMNS) | values]), path)
+    return str(path)
+
+
 def data_files(location):
     """The Parquet files below a local folder, with the times at which they were written."""
     root = Path("/" + str(location).removeprefix("file:").lstrip("/"))

@@ -43,8 +43,21 @@ def test_an_extraction_without_data_fails(spark, tmp_path):
     assert run(f"extract --provider tests.test_cli:lookup --root {tmp_path} --tickers GONE3") == 1
 
 
+def test_a_mistake_is_reported_in_one_line(spark, odd_lake, caplog):
+    assert run(f"refine {odd_lake} --table cli.misspelt") == 1
+    assert run(f"run top_movers {odd_lake} --option dya=2025-01-07") == 1
+    assert "misspelt" in caplog.text and "top_movers has no option dya" in caplog.text
+
+
 def test_plans_can_be_listed_and_run(spark, odd_lake, tmp_path, capsys):
     assert run("plans") == 0
     assert len(capsys.readouterr().out.splitlines()) == len(PLANS)
     assert run(f"run missed_runs {odd_lake} --output {tmp_path}/result") == 0
     assert_matches_statement(spark.read.parquet(f"{tmp_path}/result"), "missed_runs", odd_lake)
+
+
+def test_a_plan_takes_its_options(spark, odd_lake, tmp_path):
+    command = f"run range_forecast {odd_lake} --option cutoff=2025-01-07 --output {tmp_path}/result"
+    assert run(command) == 0
+    first_day = spark.read.parquet(f"{tmp_path}/result").selectExpr("string(min(ref_date))")
+    assert_rows(first_day, [("2025-01-07",)])

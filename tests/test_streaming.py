@@ -9,12 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quotelake.plans.workspace import price_report, published_rows
-from quotelake.schema import CAPTURE_ORDER, MissingColumnsError
+from quotelake.schema import CAPTURE_ORDER, PRICE, PRICE_CHANGE, MissingColumnsError
 from quotelake.sources.tables import stream_table, table_path
 from quotelake.streaming import refine
 from quotelake.streaming.arrivals import LandingSessions, NewObjects, ProviderHealth, TriggerLatency
 from quotelake.streaming.quotes import CurrentQuotes, HourlyBars, PriceAlerts, SectorTotals
-from tests.builders import at, data_files, quote, write_file
+from tests.builders import at, data_files, foreign_file, quote, write_file
 from tests.comparison import assert_matches_statement, assert_rows
 
 WAVES = 3
@@ -106,6 +106,18 @@ def test_refining_arriving_files(spark, inbox, new_table, tmp_path, monkeypatch)
     assert data_files(table.files.location) == files
 
 
+def test_watching_a_folder_of_files_from_other_writers(new_table, tmp_path):
+    table, raw = new_table(keep=CAPTURE_ORDER), tmp_path / "mesa três 100%"
+    # Day, hour and price: a whole number, then a late day as text, then a late, older capture.
+    for day, hour, price in [(7, 15, 12), (4, 12, "10.5"), (7, 12, 99.5)]:
+        name = f"year=2025/month=1/day={day}/tickers_data_2025010{day}_{hour}0000.parquet"
+        foreign_file(raw / name, ticker="A3", regularMarketPrice=price)
+        (raw / "read me.txt").write_text("not a quote")
+        refine.watch_raw_folder(str(raw), table, str(tmp_path / "checkpoint")).awaitTermination()
+    prices = table.published().select("dat_dia_rffc", PRICE, PRICE_CHANGE)
+    assert_rows(prices, [("04", 10.5, 0.0), ("07", 12.0, 1.5)])
+
+
 def test_a_table_that_cannot_tell_late_rows_is_refused(spark, odd_lake, table, tmp_path):
     raw = stream_table(spark, odd_lake, "raw_quotes")
     with pytest.raises(MissingColumnsError, match="captured_at, file_id"):

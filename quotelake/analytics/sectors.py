@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.numeric import is_positive, non_negative, positive
 from quotelake.functions.text import ALL, or_unknown
-from quotelake.operators.correlation import correlate_within_buckets
+from quotelake.operators.correlation import correlate_all
 from quotelake.operators.daily import daily_quotes, daily_ranges, daily_returns
 from quotelake.operators.joins import look_up
 from quotelake.operators.ordering import interpolated_percentile, with_positions
@@ -82,7 +82,7 @@ def sector_correlation(raw: DataFrame, min_dates: int = 20) -> DataFrame:
         .agg(F.avg("daily_return").alias("mean_return"))
     )
     series = materialize(to_series(means, "sector", "mean_return", min_dates))
-    pairs = correlate_within_buckets(series.withColumn("bucket", F.lit(0)), min_dates)
+    pairs = correlate_all(series, min_dates)
     return pairs.withColumnsRenamed({"key_a": "sector_a", "key_b": "sector_b"})
 
 

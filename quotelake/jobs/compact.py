@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from quotelake.functions.dates import date_from_parts, day_parts
 from quotelake.functions.numeric import nan_to_null
 from quotelake.operators.dedupe import distinct_quotes
-from quotelake.schema import RAW_DAY, REFINED_DAY
+from quotelake.schema import RAW_DAY, REFINED_DAY, Day
 from quotelake.sources.raw_zone import raw_zone, with_capture_day
-from quotelake.sources.refined_table import Day, RefinedTable
+from quotelake.sources.refined_table import RefinedTable
 from quotelake.sources.rejects import report_rejects
 
 

@@ -16,6 +16,7 @@ from quotelake.operators.series import centred, to_matrix
 from quotelake.sources.scratch import materialize
 
 _PAIRS = "key_a string, key_b string, common_dates bigint, correlation double"
+_BLOCK_SIZE = 1000
 _EXACT_PAIRS_AT_ONCE = 10_000
 
 
@@ -39,8 +40,7 @@ def similar_series(
     sizes = F.count("*"), F.max(F.size("values")), F.max(F.array_max("snapshots")) + 1
     count, longest, width = series.agg(*sizes).first()
     if count <= bucket_size:
-        hashed = series.withColumn("bucket", F.lit(0))
-        return correlate_within_buckets(hashed, min_common, min_correlation)
+        return correlate_all(series, min_common, min_correlation)
 
     bits = math.ceil(math.log2(count / bucket_size))
     # Dates that only one of the two has widen the angle between them.
@@ -60,23 +60,36 @@ def similar_series(
     schema = f"{series.schema.toDDL()}, buckets array<bigint>"
     hashed = materialize(series.mapInArrow(assign_buckets, schema))
     hashed = hashed.select(*series.columns, F.explode("buckets").alias("bucket"))
-    pairs = correlate_within_buckets(hashed, min_common, min_correlation)
+    blocks = hashed.groupBy("bucket").agg(F.ceil(F.count("*") / _BLOCK_SIZE).alias("blocks"))
+    pairs = _correlate_blocks(look_up(hashed, blocks, ["bucket"]), min_common, min_correlation)
     return pairs.dropDuplicates(["key_a", "key_b"])
 
 
-def correlate_within_buckets(
-    series: DataFrame, min_common: int, min_correlation: float | None = None, block_size: int = 1000
+def correlate_all(
+    series: DataFrame,
+    min_common: int,
+    min_correlation: float | None = None,
+    block_size: int = _BLOCK_SIZE,
+) -> DataFrame:
+    """The correlation matrix of ``series``, for the pairs with ``min_common`` common snapshots.
+
+    The correlation is null if either side is constant.
+    """
+    blocks = math.ceil(series.count() / block_size)
+    one_bucket = series.withColumns({"bucket": F.lit(0), "blocks": F.lit(max(blocks, 1))})
+    return _correlate_blocks(one_bucket, min_common, min_correlation)
+
+
+def _correlate_blocks(
+    series: DataFrame, min_common: int, min_correlation: float | None
 ) -> DataFrame:
-    """Correlate the series that share a ``bucket`` and at least ``min_common`` snapshots.
+    """Correlate the series of each ``bucket``, cutting it into the given number of ``blocks``.
 
-    A bucket is cut into blocks of about ``block_size`` series and each task gets two blocks, so a
-    bucket of any size is compared in full. The correlation is null if either side is constant.
+    A task gets two blocks at a time, so a bucket of any size is compared in full.
     """
-    blocks = series.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     own, other = F.col("block"), F.col("other_block")
     tiles = (
-        look_up(series, blocks, ["bucket"])
-        .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")))
+        series.withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")))
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"left": F.least(own, other), "right": F.greatest(own, other)})
         .groupBy("bucket", "left", "right")

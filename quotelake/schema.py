@@ -73,6 +73,9 @@ RAW_DAY = ("year", "month", "day")
 REFINED_DAY = ("dat_ano_rffc", "dat_mes_rffc", "dat_dia_rffc")
 REFINED_KEY = (*REFINED_DAY, "ticker")
 
+# The values of those three columns. Days order as texts, and old loads left some unpadded.
+Day = tuple[str, str, str]
+
 # Of two captures of a ticker, the one that is greater in these columns is the later.
 CAPTURE_ORDER = ("captured_at", "file_id")
 

@@ -8,12 +8,9 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quotelake.schema import LONG, REFINED_DAY, REFINED_QUOTES, TEXT, TIMESTAMP, layout
+from quotelake.schema import LONG, REFINED_DAY, REFINED_QUOTES, TEXT, TIMESTAMP, Day, layout
 from quotelake.sources.catalog import PARTITIONS_PER_STATEMENT, CatalogTable, partition_clause
-from quotelake.sources.folders import Partition, PartitionedFolder, parse_partition
-
-# Year, month and day as stored. They order as texts, and old loads left some unpadded.
-Day = Partition
+from quotelake.sources.folders import PartitionedFolder, parse_partition
 
 # What a table's files can keep besides the fourteen refined columns: the volume, which SQL users
 # otherwise see as null, and where each row came from, which they do not see.

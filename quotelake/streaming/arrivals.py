@@ -12,7 +12,7 @@ from quotelake.operators.arrivals import announced_objects, triggered_objects
 from quotelake.operators.ordering import with_previous
 from quotelake.schema import DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, layout
 from quotelake.sources.folders import shard
-from quotelake.streaming.live_table import DailyLiveTable, LiveTable
+from quotelake.streaming.live_table import DailyLiveTable, WindowedLiveTable
 
 
 class NewObjects(DailyLiveTable):
@@ -81,7 +81,7 @@ class TriggerLatency(DailyLiveTable):
         )
 
 
-class ProviderHealth(LiveTable):
+class ProviderHealth(WindowedLiveTable):
     """The provider's failure rate in five-minute windows that start on every minute.
 
     The state store holds one row per minute, whatever the number of replies.
@@ -115,7 +115,7 @@ class ProviderHealth(LiveTable):
         self.table.upsert(batch, ["window_start"])
 
 
-class LandingSessions(LiveTable):
+class LandingSessions(WindowedLiveTable):
     """Waves of arrivals per bucket: runs of files with at most ``gap`` between one and the next.
 
     The stream adds files up per bucket and slot of that length, so a busy bucket is spread over

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from quotelake.schema import LONG, layout
+from quotelake.session import setting
 from quotelake.sources.folders import PartitionedFolder
 
 
@@ -78,6 +79,20 @@ class LiveTable(ABC):
         return self.read()
 
 
+class WindowedLiveTable(LiveTable):
+    """A live table fed by a streaming aggregation over time windows.
+
+    Its state grows with the clock and not with the data, so it gets a few state stores instead of
+    one for each of the cluster's shuffle partitions.
+    """
+
+    state_stores = 8
+
+    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
+        with setting(self.spark, "spark.sql.shuffle.partitions", str(self.state_stores)):
+            return super().start(*streams, interval=interval)
+
+
 class DailyLiveTable(LiveTable):
     """A live table in which each date's rows follow from that date's input alone.
 

@@ -1,11 +1,11 @@
 """Tickers that belong to one company."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.dates import capture_date
 from quotelake.operators.components import component_roots
-from quotelake.operators.daily import daily_prices
+from quotelake.operators.daily import daily_prices, snapshot_calendar, ticker_history
 from quotelake.operators.joins import look_up
 from quotelake.sources.scratch import materialize
 
@@ -45,6 +45,45 @@ def share_class_spreads(raw: DataFrame) -> DataFrame:
     )
 
 
+def ticker_changes(raw: DataFrame) -> DataFrame:
+    """Changes of trading code: a company's ticker ends and another starts in the next snapshot.
+
+    Only quotes with a price and a name count. Where several of a company's tickers end or start
+    together it is unclear which became which, and no change is reported.
+    """
+    history, old, new = ticker_history(), F.col("old"), F.col("new")
+    is_first, is_last = (step("ref_date").over(history).isNull() for step in (F.lag, F.lead))
+    edges = (
+        daily_prices(raw, F.col("longName").alias("company_name"))
+        .where(F.col("company_name") != "")
+        .join(snapshot_calendar(raw), "ref_date", "left")
+        .withColumn("new_on", F.when(is_first, F.col("ref_date")))
+        .withColumn("gone_on", F.when(is_last, F.col("next_date")))
+        .unpivot(["company_name", "ticker", "price"], ["new_on", "gone_on"], "edge", "changed_on")
+        .where(F.col("changed_on").isNotNull())
+    )
+
+    def ticker_at(edge: str) -> Column:
+        return F.max(F.when(F.col("edge") == edge, F.struct("ticker", "price")))
+
+    return (
+        edges.groupBy("company_name", "changed_on")
+        .agg(
+            ticker_at("gone_on").alias("old"),
+            ticker_at("new_on").alias("new"),
+            F.count("*").alias("edges"),
+        )
+        .where(old.isNotNull() & new.isNotNull() & (F.col("edges") == 2))
+        .select(
+            old["ticker"].alias("old_ticker"),
+            new["ticker"].alias("new_ticker"),
+            "changed_on",
+            "company_name",
+            (new["price"] - old["price"]).alias("price_change"),
+        )
+    )
+
+
 def issuer_groups(raw: DataFrame) -> DataFrame:
     """Group tickers that ever shared a company name, directly or through others, into issuers.
 

@@ -31,6 +31,18 @@ def parse_number(text: Column) -> Column:
     return _parse(text, f"{_DECIMAL}|(?i:inf|infinity)", DOUBLE)
 
 
+def parse_brazilian_number(text: Column) -> Column:
+    """An amount such as "1.234,50" or "R$ 9.10" as double; null for anything else.
+
+    "R$ 1.234" is null too, since its dot could group thousands or start a fraction.
+    """
+    amount = F.regexp_replace(F.trim(text), r"^R\$ *", "")
+    with_comma = amount.rlike(r"^[+-]?([0-9]+|[0-9]{1,3}(\.[0-9]{3})+),[0-9]+\z")
+    ambiguous = amount.rlike(r"^[+-]?[0-9]{1,3}\.[0-9]{3}\z")
+    plain = F.when(with_comma, F.translate(amount, ",.", ".")).when(~ambiguous, amount)
+    return parse_decimal(plain)
+
+
 def lenient_cast(value: Column, source: DataType, target: DataType) -> Column:
     """Convert ``value`` from ``source`` to ``target``, giving null where it cannot be read."""
     if source == TEXT and target == DOUBLE:

@@ -21,6 +21,7 @@ def compact_refined(refined: DataFrame, table: RefinedTable, set_aside_location:
 
     Where several spellings of a date hold one ticker, the padded one wins. The superseded rows,
     and rows whose texts name no date, are set aside whole. Price changes are not recomputed.
+    The days are registered only once the written and set-aside rows add up to the input.
     """
     # A date has at most four spellings, so these windows are tiny.
     spellings = Window.partitionBy("ticker", "ref_date").orderBy(*REFINED_DAY)
@@ -31,12 +32,15 @@ def compact_refined(refined: DataFrame, table: RefinedTable, set_aside_location:
     judged = judged.withColumn("reason", reason)
     kept = F.col("reason").isNull()
 
-    days = table.publish(judged.where(kept).withColumns(day_parts(F.col("ref_date"), REFINED_DAY)))
+    table.recover()
+    padded = judged.where(kept).withColumns(day_parts(F.col("ref_date"), REFINED_DAY))
+    days = table.files.replace(padded)
     set_aside = report_rejects(judged.where(~kept), set_aside_location, "rows were set aside")
 
     read, written = refined.count(), table.stored(days).count()
     if written + set_aside != read:
         raise CompactionError(f"read {read} rows, but wrote {written} and set aside {set_aside}")
+    table.register(days)
     return days
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators import arrivals as arrival_logs
 from quotelake.plans.workspace import Workspace
-from quotelake.quality import arrivals, quotes, snapshots, stored_table
+from quotelake.quality import arrivals, corrections, quotes, snapshots, stored_table
 from quotelake.sources.tables import read_table
 
 
@@ -108,3 +108,24 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored price changes that were taken against the wrong snapshot."""
     return stored_table.stored_change_audit(read_table(spark, data_dir, "refined_quotes"))
+
+
+def price_scale_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily prices that are off by a power of ten, with their likely values."""
+    return corrections.price_scale_errors(read_table(spark, data_dir, "raw_quotes"))
+
+
+def sector_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings of sectors, each with the usual one."""
+    return corrections.sector_spellings(read_table(spark, data_dir, "raw_quotes"))
+
+
+def recoverable_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unreadable uploaded values that are amounts in local notation, with their numbers."""
+    return corrections.recoverable_numbers(read_table(spark, data_dir, "text_quotes"))
+
+
+def files_to_retrigger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw files that never started a refine run, and whose quotes the table therefore lacks."""
+    names = ("raw_quotes", "landed_files", "notifications")
+    return corrections.files_to_retrigger(*(read_table(spark, data_dir, name) for name in names))

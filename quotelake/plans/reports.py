@@ -135,6 +135,11 @@ def share_class_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     return issuers.share_class_spreads(read_table(spark, data_dir, "raw_quotes"))
 
 
+def ticker_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes of trading code, with the price change that the table shows as zero."""
+    return issuers.ticker_changes(read_table(spark, data_dir, "raw_quotes"))
+
+
 def issuer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers grouped into issuers across share classes, new codes and new names."""
     return issuers.issuer_groups(read_table(spark, data_dir, "raw_quotes"))

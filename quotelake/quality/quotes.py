@@ -9,7 +9,7 @@ from quotelake.functions.payloads import json_members
 from quotelake.operators.daily import daily_quotes, snapshot_calendar
 from quotelake.operators.dedupe import distinct_quotes, keep_last
 from quotelake.operators.joins import look_up
-from quotelake.schema import ATTRIBUTES, CAPTURE_ORDER, DOUBLE
+from quotelake.schema import CAPTURE_ORDER, NUMBER_ATTRIBUTES
 from quotelake.sources.scratch import materialize
 
 
@@ -45,14 +45,14 @@ def validate_quotes(raw: DataFrame, location: str) -> DataFrame:
 
 def cast_failures(text_quotes: DataFrame) -> DataFrame:
     """Per capture date and numeric column, the uploaded texts that a load turns into nulls."""
-    columns = [name for name, data_type in ATTRIBUTES.items() if data_type == DOUBLE]
     keys, text = ["ref_date", "column_name"], F.col("text")
     failed = text.isNotNull() & parse_number(text).isNull()
     # Sound values collapse to two rows per date and column; only failures stay apart.
     tallies = materialize(
-        text_quotes.select("file_id", "row_no", capture_date().alias("ref_date"), *columns)
+        text_quotes.withColumn("ref_date", capture_date())
+        .select("file_id", "row_no", "ref_date", *NUMBER_ATTRIBUTES)
         .distinct()
-        .unpivot(["ref_date", "file_id"], columns, "column_name", "text")
+        .unpivot(["ref_date", "file_id"], NUMBER_ATTRIBUTES, "column_name", "text")
         .withColumn("failure", F.when(failed, text))
         .withColumn("file_id", F.when(F.col("failure").isNotNull(), F.col("file_id")))
         .groupBy(*keys, text.isNull().alias("is_null"), "failure", "file_id")

@@ -12,7 +12,7 @@ from quotelake.operators.daily import (
     ticker_history,
 )
 from quotelake.operators.reshape import list_members
-from quotelake.schema import ATTRIBUTES, DOUBLE
+from quotelake.schema import ATTRIBUTES, NUMBER_ATTRIBUTES
 
 
 def _presences(raw: DataFrame) -> DataFrame:
@@ -28,8 +28,8 @@ def snapshot_preview(raw: DataFrame, position: int = 11) -> DataFrame:
     captures = raw.withColumn("ref_date", capture_date())
     captures = captures.join(one_per_date, ["ticker", "ref_date"], "left_semi")
     values = [
-        finite(F.col(name)).alias(name) if data_type == DOUBLE else name
-        for name, data_type in ATTRIBUTES.items()
+        finite(F.col(name)).alias(name) if name in NUMBER_ATTRIBUTES else name
+        for name in ATTRIBUTES
     ]
     record = F.to_json(F.struct("ticker", *values), {"ignoreNullFields": "false"})
     return daily_quotes(captures, *ATTRIBUTES).select("ref_date", "ticker", record.alias("record"))

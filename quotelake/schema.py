@@ -52,6 +52,7 @@ ATTRIBUTES = {
     "dayLow": DOUBLE,
     "dayHigh": DOUBLE,
 }
+NUMBER_ATTRIBUTES = [name for name, data_type in ATTRIBUTES.items() if data_type == DOUBLE]
 
 # The names under which SQL users know those attributes in the refined table.
 REFINED_NAMES = {

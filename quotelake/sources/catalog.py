@@ -79,7 +79,9 @@ class CatalogTable:
         )
         properties = {"classification": "parquet", **(properties or {})}
         settings = (f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
-        location = FileSystem(self.spark, location).qualified(location)
+        files = FileSystem(self.spark, location)
+        files.make_folder(location)
+        location = files.qualified(location)
         parent = location.rpartition("/")[0]
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} "

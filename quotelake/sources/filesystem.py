@@ -43,6 +43,10 @@ class FileSystem:
                 return True
         return False
 
+    def make_folder(self, folder: str) -> None:
+        """Create a folder and its parents, unless they exist."""
+        self._fs.mkdirs(self._path(folder))
+
     def touch(self, path: str) -> None:
         """Create an empty marker file."""
         self._fs.createNewFile(self._path(path))

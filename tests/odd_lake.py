@@ -9,7 +9,7 @@ import random
 from datetime import datetime, timedelta
 from urllib.parse import quote_plus
 
-from quotelake.schema import ATTRIBUTES, REFINED_KEY
+from quotelake.schema import ATTRIBUTES, NUMBER_ATTRIBUTES, REFINED_KEY
 from tests.builders import at, message, quote, refined_row, write_file
 
 # The last two sort differently by UTF-8 bytes than by UTF-16 units.
@@ -17,7 +17,6 @@ TICKERS = ["ZESAVO11", *(f"T{n}3" for n in range(10)), "t03", "T03 ", "None", "A
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -1.0]
 ODD_NUMBER_TEXTS = ["", "1,5", "2d", "NaN", "-Inf", "INFINITY", " 7.5 ", "+.5e1", "1_0", "\t3"]
 ODD_BODIES = [None, "", "null", "[]", "{}", "{ }", "<html>", '{"open":1', '{"open":1} x', "{'a':1}"]
-NUMBER_COLUMNS = ["marketCap", "regularMarketPrice", "open", "dayLow", "dayHigh"]
 
 
 def write_odd_lake(folder, seed=7):
@@ -88,7 +87,8 @@ def _text_quotes(rng, raw):
     rows = []
     for row_no, row in enumerate(raw[100:400]):
         texts = {
-            name: _sometimes(rng, str(row[name]), ODD_NUMBER_TEXTS, 0.3) for name in NUMBER_COLUMNS
+            name: _sometimes(rng, str(row[name]), ODD_NUMBER_TEXTS, 0.3)
+            for name in NUMBER_ATTRIBUTES
         }
         changes = {
             "ticker": _sometimes(rng, row["ticker"], [None, "T13", "NEW3"]),
@@ -192,7 +192,7 @@ def _replies(rng):
         odd_values = [None, "12.5", "7", "N/A", {}, [1, {"open": 2}], True]
         payload = {
             name: _sometimes(rng, rng.randint(1, 40), odd_values, 0.3)
-            for name in rng.sample([*NUMBER_COLUMNS, "volume", "Open"], 5)
+            for name in rng.sample([*NUMBER_ATTRIBUTES, "volume", "Open"], 5)
         }
         payload["sector"] = rng.choice(['A "quoted", {odd}\\ text', "Açúcar 🌱", None])
         run_id = rng.randrange(6)

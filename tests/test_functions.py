@@ -26,6 +26,12 @@ CASES = {
         **dict.fromkeys(["1,5", "N/A", "", "NaN", "2d", "2f", "0x1p3", "1_000", "1\n", "٣", None]),
     },
     numeric.parse_decimal: {"-2.5E-1": -0.25, "inf": None},
+    numeric.parse_brazilian_number: {
+        "1.234.567,50": 1234567.5,
+        " R$ -9,1 ": -9.1,
+        "R$ 9.10": 9.1,
+        **dict.fromkeys(["R$ 1.234", "12.34,5", "1,234.50", "R$", None]),
+    },
     numeric.parse_integer: {"-12": -12, "12.0": None, "1e3": None, "9" * 19: None},
     symbols.to_symbol: {"AAAA3": "AAAA3.SA", "A.SA": "A.SA.SA", "": ".SA", None: None},
     symbols.to_ticker: {"XYSA4.SA": "XYSA4", "A.SA.SA": "A", "a.sa": "a.sa", ".S.SAA": ".SA"},

@@ -4,7 +4,7 @@ import math
 from datetime import date, datetime, timedelta
 
 from quotelake.analytics import issuers, market, prices, risk, sectors
-from quotelake.quality import snapshots
+from quotelake.quality import corrections, snapshots
 from tests.builders import frame, quote
 from tests.comparison import assert_rows
 
@@ -69,6 +69,19 @@ def test_a_split_restates_earlier_prices_but_a_crash_does_not(spark):
     assert_rows(adjusted.select("price", "is_split", "adjusted_price"), expected)
 
 
+def test_a_scale_error_is_told_from_a_tenfold_split(spark):
+    raw = histories(spark, CENTS3=[10, 1050, 11], SPLIT3=[100, 10, 10], LAST3=[10, 10, 1000])
+    errors = corrections.price_scale_errors(raw).select("ticker", "scale", "corrected_price")
+    assert_rows(errors, [("CENTS3", 100.0, 10.5)])
+
+
+def test_only_an_unambiguous_handover_is_a_change_of_code(spark):
+    codes = [(0, "OLD3", "A"), (1, "NEW3", "A"), (0, "B3", "B"), (0, "B4", "B"), (1, "C3", "B")]
+    quotes = [on_day(n, ticker, 10 + n, longName=name) for n, ticker, name in codes]
+    changes = issuers.ticker_changes(frame(spark, "raw_quotes", quotes))
+    assert_rows(changes, [("OLD3", "NEW3", day(1), "A", 1.0)])
+
+
 def test_excess_weight_is_passed_on_until_no_member_is_over_the_cap(spark):
     caps = {"A3": 1000, "B3": 100, "C3": 2, "D3": 1, "E3": 1}
     quotes = [on_day(0, ticker, 1, marketCap=cap) for ticker, cap in caps.items()]

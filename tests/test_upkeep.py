@@ -55,6 +55,7 @@ def test_compaction_notices_lost_rows(table, misspelt_days, tmp_path, monkeypatc
     monkeypatch.setattr(table.files, "replace", lambda rows: replace(rows.limit(1)))
     with pytest.raises(CompactionError, match="read 4 rows, but wrote 1 and set aside 2"):
         compact_refined(misspelt_days, table, str(tmp_path / "aside"))
+    assert table.registered_days() == []
 
 
 def test_compacting_the_raw_zone_again_doubles_nothing(spark, tmp_path):

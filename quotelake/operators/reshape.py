@@ -1,13 +1,13 @@
 """Reshaping between watch lists, provider payloads, attribute rows and raw quotes."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.numeric import parse_decimal, parse_integer
 from quotelake.functions.payloads import json_entries, json_members, last_entry
 from quotelake.functions.symbols import EXCHANGE_SUFFIX, to_symbol, to_ticker
 from quotelake.operators.dedupe import keep_first
-from quotelake.schema import ATTRIBUTES, DOUBLE, LONG
+from quotelake.schema import ATTRIBUTES, NUMBER_ATTRIBUTES, QUOTE_COLUMNS
 
 
 def provider_symbols(watch_lists: DataFrame, suffix: str = EXCHANGE_SUFFIX) -> DataFrame:
@@ -34,12 +34,6 @@ def symbol_universe(watch_lists: DataFrame, suffix: str = EXCHANGE_SUFFIX) -> Da
     )
 
 
-def _typed_attribute(entries: Column, name: str) -> Column:
-    text = last_entry(entries, name)
-    parse = {DOUBLE: parse_decimal, LONG: parse_integer}.get(ATTRIBUTES[name])
-    return (parse(text) if parse else text).alias(name)
-
-
 def payload_quotes(outcomes: DataFrame, suffix: str = EXCHANGE_SUFFIX) -> DataFrame:
     """One typed quote per run and ticker from fetch outcomes.
 
@@ -48,11 +42,13 @@ def payload_quotes(outcomes: DataFrame, suffix: str = EXCHANGE_SUFFIX) -> DataFr
     payloads = outcomes.where(F.col("status") == "ok").select(
         "run_id", to_ticker(F.col("symbol"), suffix).alias("ticker"), "reply_id", "symbol", "body"
     )
-    attributes = [_typed_attribute(F.col("entries"), name) for name in ATTRIBUTES]
     return (
         keep_first(payloads, ["ticker", "run_id"], ["reply_id", "symbol"])
         .withColumn("entries", json_entries(F.col("body")))
-        .select("run_id", "ticker", *attributes)
+        .withColumns({name: last_entry(F.col("entries"), name) for name in ATTRIBUTES})
+        .withColumns({name: parse_decimal(F.col(name)) for name in NUMBER_ATTRIBUTES})
+        .withColumn("volume", parse_integer(F.col("volume")))
+        .select("run_id", *QUOTE_COLUMNS)
     )
 
 

@@ -22,15 +22,15 @@ SPARK_TYPES = {
 }
 
 
-def run_statement(name: str, data_dir: str) -> duckdb.DuckDBPyConnection:
-    """Execute a named statement over the tables of a data folder; fetch from what is returned."""
+def run_statement(name: str, data_dir: str) -> duckdb.DuckDBPyRelation:
+    """The result of a named statement over the tables of a data folder."""
     connection = duckdb.connect()
     for table in TABLES:
         path = Path(table_path(data_dir, table))
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
-    return connection.execute(statement(name))
+    return connection.sql(statement(name))
 
 
 def _sort_key(row: Sequence) -> tuple:

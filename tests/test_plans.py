@@ -6,14 +6,9 @@ from quotelake.plans.registry import PLANS
 from quotelake.plans.sql import has_statement
 from tests.comparison import assert_matches_statement
 
-STATED = [name for name in PLANS if has_statement(name)]
 
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_realistic_tables(spark, sample_lake, name):
-    assert_matches_statement(PLANS[name](spark, sample_lake), name, sample_lake)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_tables(spark, odd_lake, name):
-    assert_matches_statement(PLANS[name](spark, odd_lake), name, odd_lake)
+@pytest.mark.parametrize("lake", ["sample_lake", "odd_lake"])
+@pytest.mark.parametrize("name", [name for name in PLANS if has_statement(name)])
+def test_plan_matches_its_statement(spark, request, name, lake):
+    data_dir = request.getfixturevalue(lake)
+    assert_matches_statement(PLANS[name](spark, data_dir), name, data_dir)

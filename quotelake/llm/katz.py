@@ -114,7 +114,7 @@ class KatzModel:
         spectra = [_count_grams(blocks, n, parts, folder, reliable) for n in range(1, order + 1)]
         discounts = [good_turing_discounts(grams_seen, reliable) for grams_seen, _ in spectra]
         words_seen, learned_tokens = spectra[0]
-        freed = sum(c * words * (1 - discounts[0][c]) for c, words in sorted(words_seen.items()))
+        freed = sum(c * words_seen.get(c, 0) * (1 - d) for c, d in enumerate(discounts[0]))
         vocabulary = sum(words_seen.values())
         model = cls(folder, Statistics(parts, learned_tokens, vocabulary, freed or 1.0, discounts))
 
@@ -239,7 +239,7 @@ def _layout(parts: int, name: _Name) -> Layout:
 def _count_grams(
     blocks: DataFrame, n: int, parts: int, folder: str, reliable: int
 ) -> tuple[dict[int, int], int]:
-    """Store the n-grams' counts. Return how many n-grams have each count, and the counts' sum."""
+    """Store the n-grams' counts. Return how many have each low count, and the sum of all counts."""
     name = _COUNTS, n
     layout = _layout(parts, name)
 
@@ -251,7 +251,7 @@ def _count_grams(
 
     def spectrum(part: pa.RecordBatch) -> Columns:
         counts = numbers(part)
-        classes = np.minimum(counts, reliable + 1).astype(np.intp)
+        classes = np.minimum(counts, reliable + 2).astype(np.intp)
         grams, tokens = np.bincount(classes), np.bincount(classes, counts).astype(np.int64)
         return {"seen": np.arange(len(grams)), "grams": grams, "tokens": tokens}
 

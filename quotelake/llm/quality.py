@@ -24,8 +24,10 @@ from quotelake.llm.arrays import Words, bounds_of, list_column, owners_of, split
 from quotelake.llm.frames import Columns, body, bounded_sample, broadcast_if_small, doc_id
 from quotelake.llm.frames import map_texts, settle
 
-_WORD_SLOTS, _METADATA_SLOTS, _STRUCTURE_SLOTS = 2**15, 2**10, 16
+_WORD_SLOTS, _METADATA_SLOTS, _STRUCTURE_SLOTS = 2**15, 2**10, 32
 _SLOTS = _WORD_SLOTS + _METADATA_SLOTS + _STRUCTURE_SLOTS
+# The length of a text's vector of word values. Larger, and few labels are learned by heart.
+_WORDS_NORM = 0.2
 
 # Kinds of bytes whose shares describe a text's structure. All other bytes are symbols.
 _BYTE_KINDS = [
@@ -55,8 +57,8 @@ class Training:
     tasks: int = 8
     batch_size: int = 32
     min_steps: int = 60
-    learning_rate: float = 0.1
-    regularisation: float = 1e-3
+    learning_rate: float = 0.15
+    regularisation: float = 3e-4
     seed: int = 0
 
 
@@ -128,39 +130,44 @@ def logits(parameters: np.ndarray, features: Features) -> tuple[np.ndarray, np.n
 def extract_features(batch: pa.RecordBatch) -> Features:
     """The features of each ``text`` and its list of hashed ``metadata``."""
     words, each = split_words(batch["text"]), np.arange(len(batch))
-    cells = owners_of(words.bounds) * _SLOTS + (words.hashes() % _WORD_SLOTS).view(np.int64)
-    cells, counts = np.unique(cells, return_counts=True)
+    in_order = owners_of(words.bounds) * _SLOTS + (words.hashes() % _WORD_SLOTS).view(np.int64)
+    cells, counts = np.unique(in_order, return_counts=True)
     text = cells // _SLOTS
-    structure = _structure(words, np.bincount(text, minlength=len(batch)))
+    structure = _structure(words, in_order, np.bincount(text, minlength=len(batch)))
     hashed = batch["metadata"].flatten().to_numpy().reshape(len(batch), -1)
 
     first_cells = each[:, None] * _SLOTS + _WORD_SLOTS
     metadata_cells = first_cells + hashed % _METADATA_SLOTS
     structure_cells = first_cells + _METADATA_SLOTS + np.arange(structure.shape[1])
     cells = np.concatenate([cells, metadata_cells.ravel(), structure_cells.ravel()])
-    word_values = np.sqrt(counts / np.diff(words.bounds)[text])
+    word_values = _WORDS_NORM * np.sqrt(counts / np.diff(words.bounds)[text])
     values = np.concatenate([word_values, np.ones(hashed.size), structure.ravel()], dtype=np.float32)
     order = np.argsort(cells, kind="stable")
     text, slots = np.divmod(cells[order], _SLOTS)
     return Features(slots, values[order], bounds_of(np.bincount(text)))
 
 
-def _structure(words: Words, distinct_words: np.ndarray) -> np.ndarray:
-    """A row of statistics for each text, scaled to about 1. The first is the constant for the bias."""
+def _structure(words: Words, word_cells: np.ndarray, distinct_words: np.ndarray) -> np.ndarray:
+    """A row of statistics for each text, scaled to about 1. The first is 1, for the bias."""
     sizes, counts = np.diff(words.text_bounds), np.diff(words.bounds)
     kinds = len(_BYTE_KINDS) + 1
     cells = np.repeat(np.arange(len(sizes)) * kinds, sizes) + _KIND_OF_BYTE[words.data]
     bytes_by_kind = np.bincount(cells, minlength=len(sizes) * kinds).reshape(-1, kinds)
     lengths, per_word = words.ends - words.starts, 1 / np.maximum(counts, 1)
+
+    def share_of(marked_words: np.ndarray) -> np.ndarray:
+        return np.diff(bounds_of(marked_words)[words.bounds]) * per_word
+
     return np.column_stack(
         [
             np.ones(len(sizes)),
             3 * np.sqrt(bytes_by_kind / np.maximum(sizes, 1)[:, None]),
             np.log1p(counts) / 8,
             np.log1p(sizes * per_word) / 2,
-            distinct_words * per_word,
-            np.diff(bounds_of(lengths <= 3)[words.bounds]) * per_word,
-            np.diff(bounds_of(lengths > 12)[words.bounds]) * per_word,
+            2 * (counts - distinct_words) * per_word,
+            3 * np.sqrt(share_of(np.diff(word_cells, prepend=-1) == 0)),
+            share_of(lengths <= 3),
+            share_of(lengths > 12),
         ]
     )
 

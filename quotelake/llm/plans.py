@@ -19,6 +19,17 @@ from quotelake.sources.tables import table_path
 SOURCE_WEIGHTS = (1, 2, 3)
 SHARDS = 16
 
+# What ``exact_copies`` returns, in DuckDB's dialect.
+EXACT_COPIES_SQL = """
+SELECT doc_id,
+       max(doc_id) OVER same_text AS keep_id,
+       count(*) OVER same_text AS group_size,
+       doc_id = max(doc_id) OVER same_text AS kept,
+       sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW same_text AS (PARTITION BY coalesce(text, ''))
+"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read ``documents``, ``labels``, ``benchmark`` or ``pages`` in full."""

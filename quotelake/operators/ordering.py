@@ -8,24 +8,52 @@ Group columns must not be null. The order should end in a unique column, since e
 be spread over slices.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from quotelake.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
 
-def _slice(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+def _slice(
+    rows: DataFrame, group: Sequence[str], order: Order, summed: str | None = None
+) -> DataFrame:
     """Add ``_slice`` and ``_step``, which rises by one from row to row within a slice."""
     ordered = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    if summed:
+        ordered = _with_slice_sums(ordered, group, summed)
     numbers = {"_slice": F.spark_partition_id(), "_step": F.monotonically_increasing_id()}
     # The slice bounds come from a sample, so every reader has to see the same computed copy.
     return materialize(ordered.withColumns(numbers))
 
 
+def _with_slice_sums(ordered: DataFrame, group: Sequence[str], summed: str) -> DataFrame:
+    """Add each group's running ``_slice_sum``. A window would shuffle the sorted rows again."""
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_group, carried = None, 0
+        for batch in filter(len, batches):
+            groups, starts = batch.select(list(group)), np.zeros(len(batch), bool)
+            for column in groups.columns:
+                starts[1:] |= np.asarray(pc.not_equal(column[1:], column[:-1]))
+            amounts = np.array(batch[summed].fill_null(0))
+            amounts[0] += carried if groups[:1] == last_group else 0
+            sums = pd.Series(amounts).groupby(starts.cumsum()).cumsum().to_numpy()
+            last_group, carried = groups[-1:], sums[-1]
+            yield batch.append_column("_slice_sum", pa.array(sums))
+
+    total = StructField("_slice_sum", ordered.schema[summed].dataType)
+    return ordered.mapInArrow(add_up, StructType([*ordered.schema, total]))
+
+
 def _earlier(partition_by: Sequence[str], order: str) -> WindowSpec:
     window = Window.partitionBy(*partition_by).orderBy(order)
     return window.rowsBetween(Window.unboundedPreceding, -1)
@@ -36,11 +64,11 @@ def with_positions(
 ) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the ``group_size``.
 
-    If ``summed`` names a column, also add its ``running_sum`` up to and including the row, and
-    its ``group_sum``.
+    If ``summed`` names a column of longs or doubles, also add its ``running_sum`` up to and
+    including the row, and its ``group_sum``.
     """
     keys = [*group, "_slice"]
-    sliced = _slice(rows, group, order)
+    sliced = _slice(rows, group, order, summed)
     amount = F.col(summed) if summed else F.lit(0)
     earlier_slices, all_slices = _earlier(group, "_slice"), Window.partitionBy(*group)
     totals = sliced.groupBy(*keys).agg(
@@ -56,8 +84,7 @@ def with_positions(
     )
     added = [(F.col("_step") + F.col("_shift")).alias("position"), "group_size"]
     if summed:
-        so_far = _earlier(keys, "_step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        running_sum = F.col("_sum_before") + F.sum(amount).over(so_far)
+        running_sum = F.col("_sum_before") + F.col("_slice_sum")
         added += [running_sum.alias("running_sum"), "group_sum"]
     return sliced.join(offsets, keys, "left").select(*rows.columns, *added)
 
@@ -79,6 +106,23 @@ def with_previous(rows: DataFrame, group: Sequence[str], order: Order, value: Co
     return sliced.join(handed_over, keys, "left").select(*rows.columns, previous)
 
 
+def with_greatest_before(
+    rows: DataFrame, group: Sequence[str], order: Order, value: Column
+) -> DataFrame:
+    """Add ``greatest_before``: the greatest ``value`` among the earlier rows of each row's group."""
+    keys = [*group, "_slice"]
+    sliced = _slice(rows, group, order)
+    handed_over = (
+        sliced.groupBy(*keys)
+        .agg(F.max(value).alias("greatest"))
+        .select(*keys, F.max("greatest").over(_earlier(group, "_slice")).alias("_handed_over"))
+        .where(F.col("_handed_over").isNotNull())
+    )
+    greatest = F.greatest(F.max(value).over(_earlier(keys, "_step")), "_handed_over")
+    joined = sliced.join(handed_over, keys, "left")
+    return joined.select(*rows.columns, greatest.alias("greatest_before"))
+
+
 def _value_at(value: str, position: Column) -> Column:
     return F.max(F.when(F.col("position") == position, F.col(value)))
 

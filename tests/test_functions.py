@@ -113,6 +113,12 @@ def test_members_keep_their_spelling_and_repeats(spark):
     ]
 
 
+def test_members_keep_their_spelling_and_types_at_any_depth(spark):
+    deep = '{"a":[' * 50 + '1.0, "],"' + "]}" * 50
+    found = evaluate(spark, payloads.json_members, [f'{{"d":{deep},"p":12.50,"s":"name"}}', "{ }"])
+    assert found == [[("d", "object", deep), ("p", "number", "12.50"), ("s", "string", "name")], []]
+
+
 def test_the_last_of_a_repeated_name_counts(spark):
     def opening(body):
         return payloads.last_entry(payloads.json_entries(body), "open")
@@ -124,7 +130,7 @@ def test_the_last_of_a_repeated_name_counts(spark):
 def test_validity_agrees_with_python_for_every_small_corruption(spark):
     # A made-up payload, deliberately corrupted at each position in turn.
     sound = '{"a":-1.5e3,"b":{"c":[true,null]},"d":"x\\n\\u00e7","Records":[{"e":0}]}'
-    bodies = ['{"a":NaN}', "{'a':1}", '{"a":1},{"b":2}', '[{"a":1}]']
+    bodies = ['{"a":NaN}', "{'a':1}", '{"a":1},{"b":2}', '[{"a":1}]', '{"a":1},{"b":2}]']
     for cut in range(len(sound) + 1):
         bodies += [sound[:cut], sound[:cut] + sound[cut + 1 :]]
         bodies += [sound[:cut] + extra + sound[cut:] for extra in '",:{}[]\\0 \t']

@@ -3,13 +3,14 @@
 import json
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched
 from time import sleep
-from typing import Any
+from typing import Any, Self
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -25,21 +26,31 @@ OUTCOMES = layout(
 class FetchPolicy:
     """How hard a fetch presses the provider. Times are in seconds.
 
-    The nth retry of a symbol waits ``n * retry_wait``. Each task takes ``batch_size`` symbols at a
-    time, calls ``concurrency`` of them at once and rests ``batch_pause`` afterwards. So ``tasks``,
-    by default the cluster's parallelism, sets the total load on the provider.
+    The nth retry of a symbol waits ``n * retry_wait``. The whole job takes ``batch_size`` symbols
+    at a time, calls ``concurrency`` of them at once and rests ``batch_pause`` afterwards. Both
+    totals are divided over at most ``tasks`` tasks, by default one per core, so a larger cluster
+    presses no harder. A total of ``None`` is no limit: each task then makes one call at a time.
     """
 
     max_attempts: int = 3
     retry_wait: float = 1.0
-    batch_size: int = 20
-    concurrency: int = 10
+    batch_size: int | None = 20
+    concurrency: int | None = 10
     batch_pause: float = 0.5
     tasks: int | None = None
 
+    def task_count(self, cores: int) -> int:
+        """How many tasks can share the totals, so that each gets at least one of both."""
+        return min(filter(None, (self.tasks or cores, self.batch_size, self.concurrency)))
+
+    def share(self, task: int, tasks: int) -> Self:
+        """The part of the totals that falls to one of ``tasks`` tasks."""
+        totals = {"batch_size": self.batch_size or tasks, "concurrency": self.concurrency or tasks}
+        return replace(self, **{name: len(range(task, totals[name], tasks)) for name in totals})
+
 
 PACED = FetchPolicy()
-UNPACED = FetchPolicy(retry_wait=0, concurrency=1, batch_pause=0)
+UNPACED = FetchPolicy(retry_wait=0, batch_size=None, concurrency=None, batch_pause=0)
 
 
 def fetch(
@@ -54,8 +65,8 @@ def fetch(
     spark = requests.sparkSession
     if provider.prepare is not None:
         requests = provider.prepare(requests, policy.max_attempts)
-    tasks = policy.tasks or spark.sparkContext.defaultParallelism
-    fetch_all = partial(_fetch_partition, call=provider.call, policy=policy)
+    tasks = policy.task_count(spark.sparkContext.defaultParallelism)
+    fetch_all = partial(_fetch_partition, call=provider.call, policy=replace(policy, tasks=tasks))
     outcomes = requests.repartition(tasks, "run_id", "symbol").mapInArrow(fetch_all, OUTCOMES)
     outcomes.write.partitionBy("status").parquet(log_location)
     return spark.read.schema(OUTCOMES).parquet(log_location).select(OUTCOMES.names)
@@ -85,6 +96,7 @@ def _fetch_partition(
     chunks: Iterator[pa.RecordBatch], call: Callable[..., Reply], policy: FetchPolicy
 ) -> Iterator[pa.RecordBatch]:
     schema = to_arrow_schema(OUTCOMES)
+    policy = policy.share(TaskContext.get().partitionId(), policy.tasks)
     fetch_request = partial(fetch_one, call=call, policy=policy)
     with ThreadPoolExecutor(policy.concurrency) as threads:
         for_each = threads.map if policy.concurrency > 1 else map

@@ -39,17 +39,17 @@ def payload_quotes(outcomes: DataFrame, suffix: str = EXCHANGE_SUFFIX) -> DataFr
 
     Where several symbols give one ticker, the earliest reply wins, then the lesser symbol.
     """
-    payloads = outcomes.where(F.col("status") == "ok").select(
-        "run_id", to_ticker(F.col("symbol"), suffix).alias("ticker"), "reply_id", "symbol", "body"
-    )
-    return (
-        keep_first(payloads, ["ticker", "run_id"], ["reply_id", "symbol"])
+    order = ["reply_id", "symbol"]
+    quotes = (
+        outcomes.where(F.col("status") == "ok")
+        .withColumn("ticker", to_ticker(F.col("symbol"), suffix))
         .withColumn("entries", json_entries(F.col("body")))
         .withColumns({name: last_entry(F.col("entries"), name) for name in ATTRIBUTES})
         .withColumns({name: parse_decimal(F.col(name)) for name in NUMBER_ATTRIBUTES})
         .withColumn("volume", parse_integer(F.col("volume")))
-        .select("run_id", *QUOTE_COLUMNS)
+        .select("run_id", *QUOTE_COLUMNS, *order)
     )
+    return keep_first(quotes, ["ticker", "run_id"], order).drop(*order)
 
 
 def unpivot_payloads(replies: DataFrame) -> DataFrame:

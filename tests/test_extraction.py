@@ -60,6 +60,22 @@ def test_calls_are_paced_in_concurrent_batches(spark, tmp_path):
     assert min(times[4] - times[3], times[8] - times[7]) >= 0.5
 
 
+@pytest.mark.parametrize("policy", [PACED, FetchPolicy(batch_size=48, concurrency=24)])
+def test_the_limit_on_calls_at_once_holds_for_the_whole_job(spark, tmp_path, policy):
+    def lookup(symbol):
+        started = time.time()
+        time.sleep(0.6)
+        return {"from": started, "to": time.time()}
+
+    requests = spark.range(48).selectExpr("1L AS run_id", "string(id) AS symbol")
+    outcomes = fetch(requests, live_provider(lookup), str(tmp_path / "log"), policy)
+    calls = [json.loads(row.body) for row in outcomes.collect()]
+    most = max(sum(one["from"] <= call["from"] < one["to"] for one in calls) for call in calls)
+    assert policy.concurrency / 2 < most <= policy.concurrency
+    tasks = policy.task_count(cores=1000)
+    assert sum(policy.share(task, tasks).concurrency for task in range(tasks)) == policy.concurrency
+
+
 def test_a_symbol_is_requested_once_however_often_it_is_listed_or_read(spark, tmp_path):
     calls = str(tmp_path)
 

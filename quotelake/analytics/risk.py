@@ -15,6 +15,7 @@ from quotelake.operators.daily import (
     snapshot_calendar,
     ticker_history,
 )
+from quotelake.sources.scratch import materialize
 
 TRADING_DAYS_PER_YEAR = 252
 
@@ -62,7 +63,8 @@ def max_drawdown(raw: DataFrame) -> DataFrame:
 
 def ticker_beta(raw: DataFrame, benchmark: str, min_dates: int = 20) -> DataFrame:
     """Each ticker's daily returns regressed on those of the ``benchmark`` ticker."""
-    calendar, is_benchmark = snapshot_calendar(raw), F.col("ticker") == benchmark
+    calendar = F.broadcast(materialize(snapshot_calendar(raw)))
+    is_benchmark = F.col("ticker") == benchmark
     own, market = F.col("daily_return"), F.col("market_return")
     benchmark_returns = daily_returns(raw.where(is_benchmark), calendar=calendar)
     # One ticker has at most one return per date, which bounds the broadcast.

@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.numeric import is_positive, non_negative, positive
 from quotelake.functions.text import ALL, or_unknown
-from quotelake.operators.correlation import correlate_all
 from quotelake.operators.daily import daily_quotes, daily_ranges, daily_returns
 from quotelake.operators.joins import look_up
 from quotelake.operators.ordering import interpolated_percentile, with_positions
-from quotelake.operators.series import to_series
 from quotelake.sources.scratch import materialize
 
 
@@ -75,15 +73,23 @@ def sector_index(raw: DataFrame, base_level: float = 100.0) -> DataFrame:
 
 def sector_correlation(raw: DataFrame, min_dates: int = 20) -> DataFrame:
     """The correlation of mean daily returns for sectors that share at least ``min_dates`` dates."""
-    means = (
+    means = materialize(
         daily_returns(raw, "sector")
         .where(F.col("sector").isNotNull())
-        .groupBy("sector", "snapshot_no")
-        .agg(F.avg("daily_return").alias("mean_return"))
+        .groupBy("ref_date", "sector")
+        .agg(F.avg("daily_return"))
+    )
+    left, right = (means.toDF("ref_date", f"sector_{side}", side) for side in "ab")
+    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    spread = F.when(both_vary, F.stddev_pop("a") * F.stddev_pop("b"))
+    correlation = F.try_divide(F.covar_pop("a", "b"), spread)
+    return (
+        left.join(right, "ref_date")
+        .where(F.col("sector_a") < F.col("sector_b"))
+        .groupBy("sector_a", "sector_b")
+        .agg(F.count("*").alias("common_dates"), correlation.alias("correlation"))
+        .where(F.col("common_dates") >= min_dates)
     )
-    series = materialize(to_series(means, "sector", "mean_return", min_dates))
-    pairs = correlate_all(series, min_dates)
-    return pairs.withColumnsRenamed({"key_a": "sector_a", "key_b": "sector_b"})
 
 
 def capped_index_weights(raw: DataFrame, cap_multiple: float = 2.0) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Pearson correlations between series, over the snapshots that each pair has in common.
+"""Finding highly correlated series, over the snapshots that each pair has in common.
 
-Pairs are compared by matrix products inside tasks, and only those that qualify become rows.
+Series are hashed by which side of random hyperplanes they fall on (Charikar, 2002). Only keys and
+short bit sketches are shuffled for each hashing. The series themselves are joined to the few pairs
+whose sketches are close, and those are compared exactly.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +17,11 @@ from quotelake.operators.joins import look_up
 from quotelake.operators.series import centred, to_matrix
 from quotelake.sources.scratch import materialize
 
+_SKETCHES = "key string, signs binary, present binary, buckets array<bigint>"
 _PAIRS = "key_a string, key_b string, common_dates bigint, correlation double"
-_BLOCK_SIZE = 1000
-_EXACT_PAIRS_AT_ONCE = 10_000
+_SIGN_BITS = 256
+# How many standard deviations further apart than expected a true pair's signs may be.
+_SIGN_SLACK = 4
 
 
 def similar_series(
@@ -26,124 +30,92 @@ def similar_series(
     min_correlation: float,
     recall: float = 0.95,
     bucket_size: int = 256,
+    block_size: int = 1000,
     seed: int = 1,
 ) -> DataFrame:
     """The pairs of series that correlate at least ``min_correlation``, without trying every pair.
 
-    Series are hashed by which side of random hyperplanes they fall on (Charikar, 2002), several
-    times over, and compared exactly wherever they meet. More series get more hyperplanes, which
-    keeps buckets near ``bucket_size``, and more hashings, which keeps the chance of finding a
-    pair at ``recall`` even if it overlaps as little as is allowed.
+    More series get more hyperplanes per hashing, which keeps buckets below about ``bucket_size``,
+    and more hashings, which keeps the chance of finding a pair at ``recall`` even if it overlaps
+    as little as is allowed. A task gets two blocks of ``block_size`` sketches at a time, so a
+    bucket of any size is screened in full.
     """
     # Constant series correlate with nothing, and would all crowd into one bucket.
     series = materialize(series.where(F.array_min("values") < F.array_max("values")))
     sizes = F.count("*"), F.max(F.size("values")), F.max(F.array_max("snapshots")) + 1
-    count, longest, width = series.agg(*sizes).first()
-    if count <= bucket_size:
-        return correlate_all(series, min_common, min_correlation)
+    count, longest, width = series.agg(*sizes).fillna(min_common).first()
 
-    bits = math.ceil(math.log2(count / bucket_size))
+    bits = (count // bucket_size + 1).bit_length()
     # Dates that only one of the two has widen the angle between them.
-    cosine = min_correlation * math.sqrt(min_common / longest)
+    cosine = min_correlation * math.sqrt(min(min_common / longest, 1))
     meeting_chance = (1 - math.acos(cosine) / math.pi) ** bits
     hashings = math.ceil(-math.log(1 - recall) / meeting_chance)
 
-    def assign_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes = np.random.default_rng(seed).standard_normal((hashings, width, bits))
+    def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        draw = np.random.default_rng(seed).standard_normal
+        planes, sign_planes = draw((hashings, width, bits)), draw((width, _SIGN_BITS))
         for batch in batches:
-            vectors = centred(to_matrix(batch, width))
+            matrix = to_matrix(batch, width)
+            vectors = centred(matrix)
             codes = np.stack([(vectors @ each > 0) @ (1 << np.arange(bits)) for each in planes], 1)
             buckets = (codes + (np.arange(hashings) << bits)).ravel()
             offsets = np.arange(len(batch) + 1, dtype=np.int32) * hashings
-            yield batch.append_column("buckets", pa.ListArray.from_arrays(offsets, buckets))
+            flags = {"signs": vectors @ sign_planes > 0, "present": np.isfinite(matrix)}
+            packed = {name: list(map(bytes, np.packbits(flags[name], axis=1))) for name in flags}
+            listed = pa.ListArray.from_arrays(offsets, buckets)
+            yield pa.record_batch({"key": batch["key"], **packed, "buckets": listed})
 
-    schema = f"{series.schema.toDDL()}, buckets array<bigint>"
-    hashed = materialize(series.mapInArrow(assign_buckets, schema))
-    hashed = hashed.select(*series.columns, F.explode("buckets").alias("bucket"))
-    blocks = hashed.groupBy("bucket").agg(F.ceil(F.count("*") / _BLOCK_SIZE).alias("blocks"))
-    pairs = _correlate_blocks(look_up(hashed, blocks, ["bucket"]), min_common, min_correlation)
-    return pairs.dropDuplicates(["key_a", "key_b"])
+    def screen(tile: pa.Table) -> pa.Table:
+        return _screen(tile, min_common, min_correlation)
 
-
-def correlate_all(
-    series: DataFrame,
-    min_common: int,
-    min_correlation: float | None = None,
-    block_size: int = _BLOCK_SIZE,
-) -> DataFrame:
-    """The correlation matrix of ``series``, for the pairs with ``min_common`` common snapshots.
-
-    The correlation is null if either side is constant.
-    """
-    blocks = math.ceil(series.count() / block_size)
-    one_bucket = series.withColumns({"bucket": F.lit(0), "blocks": F.lit(max(blocks, 1))})
-    return _correlate_blocks(one_bucket, min_common, min_correlation)
-
-
-def _correlate_blocks(
-    series: DataFrame, min_common: int, min_correlation: float | None
-) -> DataFrame:
-    """Correlate the series of each ``bucket``, cutting it into the given number of ``blocks``.
-
-    A task gets two blocks at a time, so a bucket of any size is compared in full.
-    """
+    sketches = materialize(series.mapInArrow(sketch, _SKETCHES))
+    hashed = sketches.select("key", "signs", "present", F.explode("buckets").alias("bucket"))
+    blocks = hashed.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     own, other = F.col("block"), F.col("other_block")
-    tiles = (
-        series.withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")))
+    candidates = (
+        look_up(hashed, blocks, ["bucket"])
+        .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")))
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"left": F.least(own, other), "right": F.greatest(own, other)})
         .groupBy("bucket", "left", "right")
+        .applyInArrow(screen, "one string, other string")
+        .select(F.least("one", "other").alias("key_a"), F.greatest("one", "other").alias("key_b"))
+        .distinct()
     )
-
-    def correlate_tile(tile: pa.Table) -> pa.Table:
-        matrix, block = to_matrix(tile), tile["block"].to_numpy()
-        left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("left", "right"))
-        promising = _screen(matrix[left], matrix[right], min_common, min_correlation)
-        in_left, in_right = np.nonzero(promising)
-        a, b = left[in_left], right[in_right]
-        once = (a < b) | (block[a] != block[b])
-        a, b = a[once], b[once]
-        common, correlation = _correlate(matrix, a, b)
-        return pa.table(
-            {
-                "key_a": tile["key"].take(a),
-                "key_b": tile["key"].take(b),
-                "common_dates": common,
-                "correlation": pa.array(correlation, mask=np.isnan(correlation)),
-            }
-        )
-
-    ordered = {"key_a": F.least("key_a", "key_b"), "key_b": F.greatest("key_a", "key_b")}
-    pairs = tiles.applyInArrow(correlate_tile, _PAIRS).withColumns(ordered)
-    if min_correlation is None:
-        return pairs
+    for side in "ab":
+        whole = F.col("key").alias(f"key_{side}"), F.struct("snapshots", "values").alias(side)
+        candidates = candidates.join(series.select(*whole), f"key_{side}")
+    pairs = candidates.mapInArrow(lambda batches: (_correlate(b, width) for b in batches), _PAIRS)
     return pairs.where(F.col("correlation") >= min_correlation)
 
 
-def _screen(
-    left: np.ndarray, right: np.ndarray, min_common: int, min_correlation: float | None
-) -> np.ndarray:
-    """Which pairs may qualify, judged from sums that are quick to get but a little imprecise."""
-    has_x, has_y = np.isfinite(left).astype(float), np.isfinite(right).astype(float).T
-    common = has_x @ has_y
-    if min_correlation is None:
-        return common >= min_common
-    x, y = centred(left), centred(right).T
-    sum_x, sum_y = x @ has_y, has_x @ y
-    covariance = common * (x @ y) - sum_x * sum_y
-    variances = (common * (x**2 @ has_y) - sum_x**2) * (common * (has_x @ y**2) - sum_y**2)
-    needed = (min_correlation - 1e-6) * np.sqrt(np.abs(variances))
-    return (common >= min_common) & (covariance > needed)
-
-
-def _correlate(matrix: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The common snapshots and exact correlation of rows ``a[i]`` and ``b[i]``; NaN if constant."""
-    common, correlation = np.zeros(len(a), np.int64), np.full(len(a), np.nan)
-    for start in range(0, len(a), _EXACT_PAIRS_AT_ONCE):
-        part = slice(start, start + _EXACT_PAIRS_AT_ONCE)
-        shared = np.isfinite(matrix[a[part]] + matrix[b[part]])
-        x, y = (centred(np.where(shared, matrix[side[part]], np.nan)) for side in (a, b))
-        spread = np.sqrt((x**2).sum(axis=1) * (y**2).sum(axis=1))
-        np.divide((x * y).sum(axis=1), spread, out=correlation[part], where=spread > 0)
-        common[part] = shared.sum(axis=1)
-    return common, correlation.clip(-1, 1)
+def _flags(packed: pa.ChunkedArray) -> np.ndarray:
+    rows = np.frombuffer(b"".join(packed.to_pylist()), np.uint8).reshape(len(packed), -1)
+    return np.unpackbits(rows, axis=1).astype(np.float32)
+
+
+def _screen(tile: pa.Table, min_common: int, min_correlation: float) -> pa.Table:
+    """The pairs between a tile's two blocks whose signs differ about as little as a true pair's."""
+    signs, present, block = _flags(tile["signs"]), _flags(tile["present"]), tile["block"].to_numpy()
+    left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("left", "right"))
+    common, lengths = present[left] @ present[right].T, present.sum(axis=1)
+    cosine = min_correlation * common / np.sqrt(np.outer(lengths[left], lengths[right]))
+    expected = np.arccos(cosine.clip(-1, 1)) / np.pi
+    allowed = expected + _SIGN_SLACK * np.sqrt(expected * (1 - expected) / _SIGN_BITS)
+    differing = 0.5 - (2 * signs[left] - 1) @ (2 * signs[right] - 1).T / (2 * _SIGN_BITS)
+    in_left, in_right = np.nonzero((common >= min_common) & (differing <= allowed))
+    a, b = left[in_left], right[in_right]
+    once = (a < b) | (block[a] != block[b])
+    return pa.table({"one": tile["key"].take(a[once]), "other": tile["key"].take(b[once])})
+
+
+def _correlate(pairs: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """Each pair's common snapshots and exact correlation, which is null if a side is constant."""
+    a, b = (to_matrix(pa.RecordBatch.from_struct_array(pairs[side]), width) for side in "ab")
+    shared = np.isfinite(a + b)
+    x, y = (centred(np.where(shared, side, np.nan)) for side in (a, b))
+    spread = np.sqrt((x**2).sum(axis=1) * (y**2).sum(axis=1))
+    correlation = ((x * y).sum(axis=1) / np.where(spread > 0, spread, 1)).clip(-1, 1)
+    defined = pa.array(correlation, mask=spread == 0)
+    found = {"common_dates": shared.sum(axis=1), "correlation": defined}
+    return pa.record_batch({"key_a": pairs["key_a"], "key_b": pairs["key_b"], **found})

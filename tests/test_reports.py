@@ -112,3 +112,33 @@ def test_an_issuer_is_followed_through_renames_and_new_codes(spark):
     linked = [(ticker, "B3", 3, 2, day(0), day(5)) for ticker in ("B3", "C3", "D3")]
     groups = issuers.issuer_groups(frame(spark, "raw_quotes", quotes))
     assert_rows(groups, [("A3", "A3", 1, 0, day(4), day(4)), *linked])
+
+
+def test_a_sector_index_is_weighted_by_the_previous_market_caps(spark):
+    history = {"A3": [(10, 300), (11, 100), (11, 1)], "B3": [(10, 100), (8, 100), (10, 1)]}
+    quotes = [
+        on_day(number, ticker, price, marketCap=cap, sector="Ores")
+        for ticker, own in history.items()
+        for number, (price, cap) in enumerate(own)
+    ]
+    expected = [("Ores", day(1), 2, 0.025, 102.5), ("Ores", day(2), 2, 0.125, 115.3125)]
+    assert_rows(sectors.sector_index(frame(spark, "raw_quotes", quotes)), expected)
+
+
+def test_a_constant_sector_correlates_with_nothing(spark):
+    history = {"Down": [8, 6, 6, 4.5], "Flat": [1, 1, 1, 1], "Up": [8, 10, 10, 12.5]}
+    quotes = [on_day(n, s, price, sector=s) for s in history for n, price in enumerate(history[s])]
+    expected = [("Down", "Flat", 3, None), ("Down", "Up", 3, -1.0), ("Flat", "Up", 3, None)]
+    assert_rows(sectors.sector_correlation(frame(spark, "raw_quotes", quotes), 3), expected)
+
+
+def test_six_tickers_fall_into_five_momentum_groups(spark):
+    # Ticker n multiplies its price by n in February, and then has a price of 6 in March.
+    quotes = [
+        quote(f"T{n}", f"2025-0{month}-15", float(price))
+        for n in range(1, 7)
+        for month, price in enumerate([1, n, 6], 1)
+    ]
+    found = market.momentum_quintiles(frame(spark, "raw_quotes", quotes))
+    singles = [(2, 1, 2.0, 1.0), (3, 1, 3.0, 0.5), (4, 1, 4.0, 0.2), (5, 1, 5.0, 0.0)]
+    assert_rows(found, [(date(2025, 3, 1), *row) for row in [(1, 2, 0.5, 3.5), *singles]])

@@ -15,18 +15,19 @@ from quotelake.sources.scratch import materialize
 # price or share count never moved would find the smallest change infinitely strange.
 _LEAST_SPREAD = {"price_move": 0.005, "day_range": 0.2, "volume": 0.2, "share_count_move": 0.02}
 _MEASURES = tuple(_LEAST_SPREAD)
-_MIN_HISTORY = 10
 _QUARTILES = [0.25, 0.5, 0.75]
 _NORMAL_IQR = 1.349
 
 
-def quote_anomaly_scores(raw: DataFrame, cutoff: date, threshold: float = 6.0) -> DataFrame:
+def quote_anomaly_scores(
+    raw: DataFrame, cutoff: date, threshold: float = 6.0, min_history: int = 10
+) -> DataFrame:
     """Score every daily quote from ``cutoff`` on against the days before ``cutoff``.
 
     Four measures are taken: price move, intraday range, volume, and the move of the market cap
     that the price does not explain. Each becomes a ``<measure>_z`` from the ticker's own median
-    and quartiles, or the market's where the ticker has little history. ``score`` is their
-    Mahalanobis distance, so a wide range on heavy volume is less strange than one on none.
+    and quartiles, or the market's where it has fewer than ``min_history`` past values. ``score``
+    is their Mahalanobis distance, so a wide range on heavy volume is less strange than on none.
 
     A quote is ``held`` if it scores above ``threshold`` or has no usable price, and
     ``main_cause`` names the measure that is furthest out.
@@ -36,7 +37,7 @@ def quote_anomaly_scores(raw: DataFrame, cutoff: date, threshold: float = 6.0) -
 
     def own_quartiles(name: str) -> Column:
         past = F.when(is_past, F.col(name))
-        enough = F.count(past).over(whole_history) >= _MIN_HISTORY
+        enough = F.count(past).over(whole_history) >= min_history
         return F.when(enough, F.percentile(past, _QUARTILES).over(whole_history))
 
     profiles = {f"{name}_quartiles": own_quartiles(name) for name in _MEASURES}

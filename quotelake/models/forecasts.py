@@ -74,7 +74,7 @@ def range_forecast(raw: DataFrame, cutoff: date) -> DataFrame:
     and all time (after Corsi, 2009). On that scale it aims at the median, which is what minimises
     the absolute error, and bad ticks hardly move it.
     """
-    floor, ceiling = 1e-3, 1.0
+    floor = 1e-3
     label = F.col("label")
     horizons = {"last_day": 1, "last_week": 5, "last_month": 20, "all_time": None}
     features = {
@@ -84,13 +84,13 @@ def range_forecast(raw: DataFrame, cutoff: date) -> DataFrame:
     features["is_new"] = (F.row_number().over(ticker_history()) == 1).cast("double")
     examples = materialize(
         daily_ranges(raw)
-        .withColumn("label", F.log(F.least("relative_range", F.lit(ceiling)) + floor))
+        .withColumn("label", F.log(F.col("relative_range") + floor))
         .withColumns(features)
     )
     is_past = F.col("ref_date") < cutoff
     estimator = LinearRegression(solver="normal", regParam=_RIDGE)
     log_range = _fitted_score(estimator, examples.where(is_past), features)
-    predicted = F.least(F.greatest(F.exp(log_range) - floor, F.lit(0.0)), F.lit(ceiling))
+    predicted = F.greatest(F.exp(log_range) - floor, F.lit(0.0))
     return examples.where(~is_past).select(
         "ticker",
         "ref_date",

@@ -1,5 +1,7 @@
 """Sorting tickers into groups by how their prices behave."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -11,11 +13,21 @@ from quotelake.operators.joins import look_up
 from quotelake.schema import CAPTURE_ORDER
 from quotelake.sources.scratch import materialize
 
-_KMEANS_SEEDS = range(1, 11)
+logger = logging.getLogger(__name__)
+
 
+def ticker_clusters(
+    raw: DataFrame,
+    clusters: int = 5,
+    min_returns: int = 40,
+    starts: int = 10,
+    max_iterations: int = 200,
+) -> DataFrame:
+    """K-means segments of tickers by mean return and volatility, both scaled to unit variance.
 
-def ticker_clusters(raw: DataFrame, clusters: int = 5, min_returns: int = 40) -> DataFrame:
-    """K-means segments of tickers by mean return and volatility, both scaled to unit variance."""
+    If none of the ``starts`` fills every cluster and settles within ``max_iterations``, the last
+    one is used and a warning is logged.
+    """
     points = materialize(
         daily_returns(raw)
         .groupBy("ticker")
@@ -33,11 +45,14 @@ def ticker_clusters(raw: DataFrame, clusters: int = 5, min_returns: int = 40) ->
     scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
     scaled = scaler.fit(vectors).transform(vectors)
     # A start that leaves a cluster empty is rare, and another seed cures it.
-    for seed in _KMEANS_SEEDS:
-        kmeans = KMeans(k=clusters, initSteps=clusters, maxIter=200, tol=5e-3, seed=seed)
+    for seed in range(1, starts + 1):
+        kmeans = KMeans(k=clusters, initSteps=clusters, maxIter=max_iterations, tol=5e-3, seed=seed)
         model = kmeans.fit(scaled)
-        if all(model.summary.clusterSizes):
+        sizes, iterations = model.summary.clusterSizes, model.summary.numIter
+        if all(sizes) and iterations < max_iterations:
             break
+    else:
+        logger.warning("k-means did not settle: sizes %s after %d iterations", sizes, iterations)
     return model.transform(scaled).select(*points.columns, F.col("prediction").alias("cluster"))
 
 

@@ -64,15 +64,18 @@ def files_to_retrigger(
 ) -> DataFrame:
     """The files that never started a refine run although they hold a day's last quote of a ticker.
 
-    Other untriggered files need no run, as later captures supersede them. ``uri`` is null for a
-    file that the landing log lacks.
+    A message from before a file landed was about an earlier write of its address. Other untriggered
+    files need no run, as later captures supersede them. ``uri`` is null for a file that the
+    landing log lacks.
     """
-    triggered = triggered_objects(notifications).select(F.col("object_uri").alias("uri")).distinct()
+    by_address = triggered_objects(notifications).groupBy(F.col("object_uri").alias("uri"))
+    triggered = by_address.agg(F.max("received_at").alias("last_trigger"))
     return (
         daily_quotes(raw, F.col("file_id").alias("source_file"))
         .groupBy(F.col("source_file").alias("file_id"))
         .agg(F.min("ref_date").alias("ref_date"), F.count("*").alias("daily_quotes"))
         .join(landed_files, "file_id", "left")
-        .transform(look_up, triggered, ["uri"], "left_anti")
+        .transform(look_up, triggered, ["uri"], "left")
+        .where(F.coalesce(F.col("last_trigger") < F.col("landed_at"), F.lit(True)))
         .select("file_id", "uri", "ref_date", "daily_quotes")
     )

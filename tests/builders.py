@@ -1,6 +1,8 @@
 """Building small inputs. Every ticker, company and address in the tests is made up."""
 
 import json
+import os
+import time
 from datetime import datetime
 from pathlib import Path
 
@@ -65,6 +67,19 @@ def foreign_file(path, **values):
     return str(path)
 
 
+def broken_files(folder):
+    """Two deliberately damaged files: one cut off, and one short of a column."""
+    whole = Path(foreign_file(folder / "corrupt.parquet", ticker="BAD3"))
+    pq.write_table(pq.ParquetFile(whole).read().drop_columns("open"), folder / "short.parquet")
+    whole.write_bytes(whole.read_bytes()[:-9])
+
+
+def backdate(path, days):
+    """Make a file look as if it had been written long ago and only now moved in."""
+    then = time.time() - days * 86_400
+    os.utime(path, (then, then))
+
+
 def data_files(location):
     """The Parquet files below a local folder, with the times at which they were written."""
     root = Path("/" + str(location).removeprefix("file:").lstrip("/"))

@@ -24,13 +24,18 @@ SPARK_TYPES = {
 
 def run_statement(name: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     """The result of a named statement over the tables of a data folder."""
+    return run_sql(statement(name), data_dir)
+
+
+def run_sql(text: str, data_dir: str) -> duckdb.DuckDBPyRelation:
+    """The result of some SQL over the tables of a data folder."""
     connection = duckdb.connect()
     for table in TABLES:
         path = Path(table_path(data_dir, table))
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
-    return connection.sql(statement(name))
+    return connection.sql(text)
 
 
 def _sort_key(row: Sequence) -> tuple:
@@ -60,7 +65,11 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
 
 def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the named SQL statement."""
-    expected = run_statement(name, data_dir)
+    assert_matches(result, run_statement(name, data_dir))
+
+
+def assert_matches(result: DataFrame, expected: duckdb.DuckDBPyRelation) -> None:
+    """The result has the columns, types and rows of a result of DuckDB's."""
     columns = [(column, SPARK_TYPES[str(kind)]) for column, kind, *_ in expected.description]
     assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     assert_rows(result, expected.fetchall())

@@ -6,27 +6,28 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.jobs.compact import compact_refined
+from quotelake.functions.paths import OBJECT_SCHEME, mirrored_below
 from quotelake.jobs.extract import Run, extract, extract_and_refine
 from quotelake.jobs.load import Baseline
-from quotelake.jobs.partitions import export_positional
-from quotelake.jobs.refine import backfill, catch_up, refine_files
+from quotelake.jobs.positional import PositionalTable, import_positional, refine_positional
+from quotelake.jobs.refine import backfill, catch_up, dated_captures, refine_files
+from quotelake.jobs.volume import fill_volume
 from quotelake.operators.fetch import UNPACED, FetchPolicy
 from quotelake.plans.registry import PLANS, Plan
 from quotelake.quality.snapshots import snapshot_preview
 from quotelake.schema import CAPTURE_ORDER, TABLES, TEXT, layout
 from quotelake.session import build_session
-from quotelake.sources.catalog import CatalogTable
-from quotelake.sources.positional import read_positional
+from quotelake.sources.positional import write_positional
 from quotelake.sources.providers import live_provider, recorded_provider
-from quotelake.sources.raw_zone import read_raw_files
 from quotelake.sources.refined_table import OPTIONAL_COLUMNS, RefinedTable, day_of
-from quotelake.sources.tables import small_table
+from quotelake.sources.tables import small_table, stream_files
 from quotelake.streaming.refine import watch_raw_folder
+from quotelake.streaming.requests import RUN_ORDER, carry_out_requests, refine_requests
 
 logger = logging.getLogger(__name__)
 
@@ -75,7 +76,7 @@ def _extract(spark: SparkSession, arguments: Arguments) -> int:
         watch_lists = spark.read.parquet(arguments.watch_lists)
     if arguments.provider:
         provider = live_provider(pkgutil.resolve_name(arguments.provider))
-        policy = FetchPolicy(tasks=arguments.tasks)
+        policy = FetchPolicy(batch_size=2 * arguments.calls, concurrency=arguments.calls)
     else:
         replies = spark.read.schema(TABLES["provider_replies"]).parquet(arguments.recorded_replies)
         provider, policy = recorded_provider(replies), UNPACED
@@ -95,37 +96,62 @@ def _extract(spark: SparkSession, arguments: Arguments) -> int:
 def _refine(spark: SparkSession, arguments: Arguments) -> None:
     """Refine raw files into the table."""
     _open_table(spark, arguments)
-    refine_files(spark, arguments.raw, *arguments.table, arguments.date_mode, arguments.baseline)
+    options = arguments.date_mode, arguments.baseline
+    refine_files(spark, arguments.raw, *arguments.table, *options, own_files=arguments.own_files)
 
 
 def _backfill(spark: SparkSession, arguments: Arguments) -> None:
     """Load a missed day and correct the day after it."""
-    backfill(_open_table(spark, arguments), read_raw_files(spark, *arguments.raw), arguments.date)
+    raw = dated_captures(spark, arguments.raw, arguments.date, own_files=arguments.own_files)
+    backfill(_open_table(spark, arguments), raw, arguments.date)
 
 
 def _catch_up(spark: SparkSession, arguments: Arguments) -> None:
     """Load every raw day after the table's last finished one."""
-    catch_up(_open_table(spark, arguments), read_raw_files(spark, *arguments.raw))
+    raw = dated_captures(spark, arguments.raw, "capture", own_files=arguments.own_files)
+    catch_up(_open_table(spark, arguments), raw)
+
+
+def _fill_volume(spark: SparkSession, arguments: Arguments) -> None:
+    """Fill in the stored rows' volumes from raw files, and keep volumes from now on."""
+    _open_table(spark, arguments)
+    fill_volume(spark, arguments.raw, *arguments.table, arguments.own_files)
 
 
 def _watch(spark: SparkSession, arguments: Arguments) -> None:
     """Refine the raw zone's files as they arrive."""
     table = _open_table(spark, arguments, keep=CAPTURE_ORDER)
-    options = arguments.checkpoint, arguments.date_mode, arguments.interval
+    rejects = arguments.rejects or f"{arguments.checkpoint}/rejected_files"
+    options = rejects, arguments.checkpoint, arguments.date_mode, arguments.interval
     watch_raw_folder(arguments.raw_zone, table, *options).awaitTermination()
 
 
+def _follow_messages(spark: SparkSession, arguments: Arguments) -> None:
+    """Refine the object that each arriving message names, and log every run."""
+    _open_table(spark, arguments, keep=RUN_ORDER)
+    messages = stream_files(spark, arguments.messages, TABLES["notifications"])
+    requests = refine_requests(messages, *arguments.table, arguments.date_mode)
+    options = arguments.checkpoint, partial(mirrored_below, arguments.buckets), arguments.interval
+    carry_out_requests(requests, arguments.run_log, *options).awaitTermination()
+
+
+def _refine_positional(spark: SparkSession, arguments: Arguments) -> None:
+    """Refine raw files in place into a table of YEAR/MONTH/DAY/TICKER folders."""
+    if arguments.location is not None:
+        PositionalTable.create(spark, *arguments.table, arguments.location)
+    options = arguments.rejects, arguments.date_mode, arguments.own_files
+    refine_positional(spark, arguments.raw, *arguments.table, *options)
+
+
 def _import_positional(spark: SparkSession, arguments: Arguments) -> None:
     """Compact a table of YEAR/MONTH/DAY/TICKER folders into the day-partitioned table."""
-    refined = read_positional(spark, arguments.root)
-    compact_refined(refined, _open_table(spark, arguments), arguments.rejects)
+    import_positional(arguments.root, _open_table(spark, arguments), arguments.rejects)
 
 
-def _export_positional(spark: SparkSession, arguments: Arguments) -> int:
-    """Write one day as YEAR/MONTH/DAY/TICKER folders, and optionally register each of them."""
+def _export_positional(spark: SparkSession, arguments: Arguments) -> None:
+    """Write one day as YEAR/MONTH/DAY/TICKER folders."""
     rows = _open_table(spark, arguments).stored([day_of(arguments.date)])
-    target = CatalogTable(spark, *arguments.register_as) if arguments.register_as else None
-    return 1 if export_positional(rows, arguments.root, arguments.rejects, target) else 0
+    write_positional(rows, arguments.root, arguments.rejects)
 
 
 def _sql(spark: SparkSession, arguments: Arguments) -> None:
@@ -220,26 +246,45 @@ def _parser() -> argparse.ArgumentParser:
     add = extraction.add_argument
     add("--root", required=True, help="the bucket or folder to land in")
     add("--base-folder", default="quotes", help="the raw zone's folder below the root")
-    add("--tasks", type=int, default=1, help="tasks that call the provider, ten calls each at once")
+    add("--calls", type=int, default=10, help="calls to the provider at once, in the whole job")
     add("--started-at", type=_utc_time, help="the run's clock; now by default")
     add("--run-id", type=int, help="the clock's digits by default")
 
-    add = command(_refine).add_argument
-    add("raw", nargs="+", help="raw Parquet files or folders")
-    add("--date-mode", type=_date_mode, default="auto", help="auto, path, capture or YYYY-MM-DD")
+    def raw_command(function: Callable) -> Callable:
+        add = command(function).add_argument
+        add("raw", nargs="+", help="raw Parquet files or folders")
+        add("--own-files", action="store_true", help="the lake landed them: scan and prune them")
+        return add
+
+    def stream_command(function: Callable) -> Callable:
+        add = command(function).add_argument
+        add("--checkpoint", required=True, help="a shared folder where the stream keeps its place")
+        add("--interval", help='such as "1 minute"; without it, stop once all is worked off')
+        return add
+
+    date_mode = {"type": _date_mode, "default": "auto", "help": "auto, path, capture or YYYY-MM-DD"}
+    add = raw_command(_refine)
+    add("--date-mode", **date_mode)
     add("--baseline", type=Baseline, choices=list(Baseline), default=Baseline.PRECEDING)
 
-    add = command(_backfill).add_argument
-    add("raw", nargs="+", help="raw Parquet files or folders")
-    add("--date", type=date.fromisoformat, required=True)
-
-    command(_catch_up).add_argument("raw", nargs="+", help="raw Parquet files or folders")
+    raw_command(_backfill)("--date", type=date.fromisoformat, required=True)
+    raw_command(_catch_up)
+    raw_command(_fill_volume)
 
-    add = command(_watch).add_argument
+    add = stream_command(_watch)
     add("raw_zone")
     add("--date-mode", choices=_DATE_MODES, default="path")
-    add("--checkpoint", required=True, help="a shared folder in which the stream keeps its place")
-    add("--interval", help='such as "1 minute"; without it, stop once all files are refined')
+    add("--rejects", help="a folder for the files that fail; by default in the checkpoint's")
+
+    add = stream_command(_follow_messages)
+    add("messages", help="a folder in which Parquet files of notifications arrive")
+    add("--run-log", required=True, help="a folder for the outcome of every run")
+    add("--date-mode", choices=_DATE_MODES[:2], default="auto")
+    add("--buckets", default=OBJECT_SCHEME, help="a folder that holds the buckets, in place of S3")
+
+    add = raw_command(_refine_positional)
+    add("--date-mode", **date_mode)
+    add("--rejects", required=True, help="a folder for the rows that cannot name a folder")
 
     add = command(_import_positional).add_argument
     add("root")
@@ -249,7 +294,6 @@ def _parser() -> argparse.ArgumentParser:
     add("root")
     add("--date", type=date.fromisoformat, required=True)
     add("--rejects", required=True, help="a folder for the rows that cannot name a folder")
-    add("--register-as", type=_table_name, help="DATABASE.TABLE, partitioned by day and ticker")
 
     add = command(_sql).add_argument
     add("statement")

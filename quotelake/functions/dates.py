@@ -1,6 +1,7 @@
 """Date and time expressions. None of them depends on the session's time zone."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +39,13 @@ def start_of_hour(moment: Column) -> Column:
     return midnight + F.make_dt_interval(hours=F.hour(moment))
 
 
+def period_number(moment: Column, length: timedelta) -> Column:
+    """How many whole periods of ``length`` lie between 1970 and a zoneless timestamp."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    seconds = F.floor((moment - epoch).cast("decimal(18, 6)"))
+    return F.floor(seconds / length.total_seconds())
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds from ``start`` to ``end``, fractions included."""
     return (end - start).cast("decimal(18, 6)").cast("double")

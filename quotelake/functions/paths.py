@@ -30,6 +30,13 @@ def key_of(uri: Column) -> Column:
     return F.get(_bucket_and_key(uri), 1)
 
 
+def mirrored_below(root: str, uri: Column) -> Column:
+    """Where an object lies if each bucket is a folder of ``root``. No address leads out of it."""
+    path = F.substring(uri, len(OBJECT_SCHEME), F.length(uri))
+    confined = F.regexp_replace(path, r"/\.\.(?=/|\z)", "/%2E%2E")
+    return F.concat(F.lit(root.removesuffix("/")), confined)
+
+
 def folder_value(path: Column, name: str) -> Column:
     """The value of the first ``name=value`` folder, up to any second "="; null without one."""
     rooted, marker = F.concat(F.lit("/"), path), f"/{name}="

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators.daily import daily_quotes, ticker_history
 from quotelake.schema import DATE, INT, TEXT, layout
-from quotelake.sources.folders import PartitionedFolder, shard
+from quotelake.sources.folders import DEFAULT_SHARDS, PartitionedFolder, shard
 
 _DESCRIPTION = {"company_name": "longName", "sector": "sector", "quote_type": "quoteType"}
 _SCHEMA = layout(
@@ -22,7 +22,8 @@ _SCHEMA = layout(
 class CompanyHistory:
     """One row per ticker and version. ``valid_to`` is exclusive, and null for the current one."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, shards: int = DEFAULT_SHARDS):
+        self._shard = shard("ticker", shards)
         self._table = PartitionedFolder(spark, location, _SCHEMA, ["shard"])
 
     def read(self) -> DataFrame:
@@ -38,7 +39,7 @@ class CompanyHistory:
         current = self._table.read().where(F.col("valid_to").isNull())
         description = [F.col(attribute).alias(name) for name, attribute in _DESCRIPTION.items()]
         versions = _continue_versions(current, daily_quotes(raw, *description))
-        self._table.upsert(versions.withColumn("shard", shard("ticker")), ["ticker", "version"])
+        self._table.upsert(versions.withColumn("shard", self._shard), ["ticker", "version"])
 
 
 def _continue_versions(current: DataFrame, quotes: DataFrame) -> DataFrame:

@@ -109,7 +109,7 @@ def with_previous(rows: DataFrame, group: Sequence[str], order: Order, value: Co
 def with_greatest_before(
     rows: DataFrame, group: Sequence[str], order: Order, value: Column
 ) -> DataFrame:
-    """Add ``greatest_before``: the greatest ``value`` among the earlier rows of each row's group."""
+    """Add ``greatest_before``: the greatest ``value`` in the earlier rows of each row's group."""
     keys = [*group, "_slice"]
     sliced = _slice(rows, group, order)
     handed_over = (

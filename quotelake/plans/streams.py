@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.plans.workspace import Workspace, price_report, published_rows
 from quotelake.schema import CAPTURE_ORDER
 from quotelake.sources.tables import stream_table, table_path
-from quotelake.streaming import refine
+from quotelake.streaming import refine, requests
 from quotelake.streaming.arrivals import LandingSessions, NewObjects, ProviderHealth, TriggerLatency
 from quotelake.streaming.live_table import LiveTable
 from quotelake.streaming.quotes import CurrentQuotes, HourlyBars, PriceAlerts, SectorTotals
@@ -19,15 +19,15 @@ def _catch_up(kind: type[LiveTable], spark: SparkSession, data_dir: str, *inputs
 def dispatch_refine_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refine run that each delivered message asks for."""
     workspace = Workspace(spark, "dispatch")
-    refine.dispatch_refine_runs(
+    requests.dispatch_refine_runs(
         stream_table(spark, data_dir, "notifications"),
         workspace.database,
         workspace.table_name,
         workspace.path("requests"),
         workspace.path("checkpoint"),
     ).awaitTermination()
-    requests = spark.read.schema(refine.RUN_REQUESTS).parquet(workspace.path("requests"))
-    return requests.select("delivery_id", "status", "object_uri", "dt_ref")
+    written = spark.read.schema(requests.RUN_REQUESTS).parquet(workspace.path("requests"))
+    return written.select("delivery_id", "status", "object_uri", "dt_ref")
 
 
 def stream_refine(

@@ -8,6 +8,7 @@ from quotelake.jobs import partitions
 from quotelake.jobs.compact import compact_raw, compact_refined
 from quotelake.jobs.company_history import CompanyHistory
 from quotelake.jobs.load import repair_changes
+from quotelake.jobs.price_versions import PriceVersions
 from quotelake.operators import snapshots
 from quotelake.plans.workspace import Workspace, published_rows
 from quotelake.quality import stored_table
@@ -69,7 +70,7 @@ def positional_layout_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame
     refined = read_table(spark, data_dir, "refined_quotes")
     day, root = snapshots.latest_day(refined), workspace.path("daily")
     write_positional(refined.where(snapshots.on_day(day)), root, workspace.path("rejected"))
-    return read_positional(spark, root, day)
+    return read_positional(spark, root, day) if day else read_positional(spark, root)
 
 
 def compact_refined_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +100,14 @@ def company_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history.merge(raw.where(capture_date() < last_date))
     history.merge(raw.where(capture_date() == last_date))
     return history.read()
+
+
+def point_in_time_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each daily price with the period in which it was current: a first load, then a merge."""
+    raw, files = (read_table(spark, data_dir, name) for name in ("raw_quotes", "landed_files"))
+    landed_on = F.col("landed_at").cast("date")
+    last_date = raw.agg(F.max(capture_date())).first()[0]
+    versions = PriceVersions(spark, Workspace(spark, "versions").path("price_versions"))
+    versions.merge(raw, files.where(landed_on < last_date))
+    versions.merge(raw, files.where(landed_on >= last_date))
+    return versions.read()

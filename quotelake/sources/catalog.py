@@ -93,6 +93,15 @@ class CatalogTable:
             f"TBLPROPERTIES ({', '.join(settings)})"
         )
 
+    def publish_as(self, view: "CatalogTable") -> None:
+        """Unless it exists, create a view of this table with the published columns in order."""
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {view.sql_name} AS {self._selection()}")
+
+    def set_property(self, key: str, value: str) -> None:
+        """Set one of the table's properties."""
+        assignment = f"{_literal(key)} = {_literal(value)}"
+        self.spark.sql(f"ALTER TABLE {self.sql_name} SET TBLPROPERTIES ({assignment})")
+
     def describe(self) -> dict:
         """The catalog's record of the table, with its ``location`` and ``table_properties``."""
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.sql_name} AS JSON").first()[0])
@@ -111,4 +120,7 @@ class CatalogTable:
 
     def query(self) -> DataFrame:
         """The table as SQL users see it: the published columns of the registered partitions."""
-        return self.spark.sql(f"SELECT {', '.join(PUBLISHED_NAMES)} FROM {self.sql_name}")
+        return self.spark.sql(self._selection())
+
+    def _selection(self) -> str:
+        return f"SELECT {', '.join(PUBLISHED_NAMES)} FROM {self.sql_name}"

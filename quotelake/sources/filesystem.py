@@ -1,8 +1,9 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import Self
 from uuid import uuid4
 
 from pyarrow import fs as arrow_fs
@@ -11,13 +12,32 @@ from pyspark.sql import SparkSession
 # Marks a staging folder whose content is complete.
 READY_MARKER = "_READY"
 
+_MOUNT = r"fs\.viewfs\.mounttable\.(.+?)\.link\.(/.*)"
+# Hadoop's settings for S3, and Arrow's names for them.
+_S3_OPTIONS = {
+    "fs.s3a.access.key": "access_key",
+    "fs.s3a.secret.key": "secret_key",
+    "fs.s3a.session.token": "session_token",
+    "fs.s3a.endpoint": "endpoint_override",
+    "fs.s3a.endpoint.region": "region",
+}
+
+
+def literal_glob(path: str) -> str:
+    """A path in the form that keeps Spark's readers from taking any of it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _hadoop_settings(spark: SparkSession):
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
 
 class FileSystem:
     """The Hadoop file system that holds ``location``, with the session's own settings."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = self._path(location).getFileSystem(_hadoop_settings(spark))
 
     def qualified(self, path: str) -> str:
         """The absolute form of ``path``, with its scheme."""
@@ -33,15 +53,19 @@ class FileSystem:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path(folder))]
 
-    def holds_data(self, folder: str) -> bool:
-        """Whether a folder holds anything besides markers and hidden files."""
+    def first_data_name(self, folder: str) -> str | None:
+        """The name of anything in a folder that is not a marker or hidden, if there is any."""
         if not self.exists(folder):
-            return False
+            return None
         entries = self._fs.listStatusIterator(self._path(folder))
         while entries.hasNext():
-            if not entries.next().getPath().getName().startswith(("_", ".")):
-                return True
-        return False
+            if not (name := entries.next().getPath().getName()).startswith(("_", ".")):
+                return name
+        return None
+
+    def holds_data(self, folder: str) -> bool:
+        """Whether a folder holds anything besides markers and hidden files."""
+        return self.first_data_name(folder) is not None
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, unless they exist."""
@@ -61,11 +85,45 @@ class FileSystem:
         self._fs.delete(self._path(folder), True)
 
 
-def task_filesystem(location: str) -> tuple[arrow_fs.FileSystem, str]:
-    """The Arrow file system and path through which a Python task reaches a Spark location."""
-    remote = re.match(r"(?!file:)(\w+)://([^/]*)(.*)", location)
-    if remote is None:
-        return arrow_fs.LocalFileSystem(), re.sub("^file:/+", "/", location)
-    scheme, authority, path = remote.groups()
-    filesystem, root = arrow_fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{authority}")
-    return filesystem, root + path
+class TaskFiles:
+    """How Python tasks, which have no JVM, reach the locations that Spark's readers do.
+
+    They use Arrow's file systems, with the session's default file system, its ``viewfs`` mounts
+    and its S3 endpoint and credentials.
+    """
+
+    def __init__(self, settings: Mapping[str, str]):
+        self._settings, self._opened = settings, {}
+        links = filter(None, (re.fullmatch(_MOUNT, key) for key in settings))
+        self._mounts = {f"viewfs://{link[1]}{link[2]}/": settings[link[0]] for link in links}
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> Self:
+        """Take the settings from a session, to be sent along with a task."""
+        names = [r"fs\.defaultFS", _MOUNT, *map(re.escape, _S3_OPTIONS)]
+        return cls(dict(_hadoop_settings(spark).getValByRegex(f"^({'|'.join(names)})$")))
+
+    def resolve(self, location: str) -> tuple[arrow_fs.FileSystem, str]:
+        """The file system that holds an absolute location, and the path there."""
+        if location.startswith("/"):
+            location = self._settings.get("fs.defaultFS", "file:///").removesuffix("/") + location
+        for mount, target in self._mounts.items():
+            if f"{location}/".startswith(mount):
+                location = target.removesuffix("/") + location[len(mount) - 1 :]
+        parts = re.fullmatch(r"(?s)(\w+):(?://([^/]*))?(.*)", location)
+        if parts is None:
+            raise ValueError(f"{location} is not an absolute location")
+        scheme, authority, path = parts.groups("")
+        if (scheme, authority) not in self._opened:
+            self._opened[scheme, authority] = self._open(scheme, authority)
+        filesystem, root = self._opened[scheme, authority]
+        return filesystem, root + path
+
+    def _open(self, scheme: str, authority: str) -> tuple[arrow_fs.FileSystem, str]:
+        if scheme == "file":
+            return arrow_fs.LocalFileSystem(), ""
+        keys = _S3_OPTIONS.keys() & self._settings.keys()
+        given = {_S3_OPTIONS[key]: self._settings[key] for key in keys}
+        if scheme in ("s3", "s3a") and given:
+            return arrow_fs.S3FileSystem(**given), authority
+        return arrow_fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{authority}")

@@ -19,12 +19,12 @@ Partition = tuple[str, ...]
 # Spark's folder name for an empty partition value, which it reads back as null.
 EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
-SHARDS = 8
+DEFAULT_SHARDS = 8
 
 
-def shard(key: str) -> Column:
+def shard(key: str, shards: int) -> Column:
     """A partition column for tables that have no date to be partitioned by."""
-    return F.pmod(F.xxhash64(key), F.lit(SHARDS)).cast("int")
+    return F.pmod(F.xxhash64(key), F.lit(shards)).cast("int")
 
 
 def parse_partition(path: str) -> Partition:
@@ -41,15 +41,26 @@ class PartitionedFolder:
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: StructType, partition_by: Sequence[str]
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType,
+        partition_by: Sequence[str],
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.location = location.removesuffix("/")
         self.schema = schema.toNullable()
         self.partition_by = tuple(partition_by)
+        self._file_order = list(dict.fromkeys([*partition_by, *sort_by]))
         self._files = FileSystem(spark, self.location)
         self._staging = f"{self.location}/_staging"
 
+    def is_partitioned(self) -> bool:
+        """Whether the location holds partition folders, and not plain files or nothing."""
+        name = self._files.first_data_name(self.location) or ""
+        return name.startswith(f"{self.partition_by[0]}=")
+
     def partitions(self) -> list[Partition]:
         """The partitions that hold data, in text order. No data file is opened."""
         return sorted(self._folders())
@@ -136,6 +147,7 @@ class PartitionedFolder:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             .hint("rebalance", *self.partition_by)
             .observe(written, F.collect_set(F.struct(self._partition_values())).alias("partitions"))
+            .sortWithinPartitions(self._file_order)
             .write.mode(mode)
             .options(partitionOverwriteMode="dynamic", compression="snappy")
             .partitionBy(*self.partition_by)

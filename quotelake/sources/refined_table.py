@@ -23,6 +23,7 @@ OPTIONAL_COLUMNS = layout(
     delivery_id=LONG,
 )
 _KEPT_COLUMNS = "quotelake.kept_columns"
+_BY_DAY = "_by_day"
 
 
 def day_of(snapshot_date: date) -> Day:
@@ -35,11 +36,16 @@ class RefinedTable:
 
     Writing a day and registering it are separate steps. Jobs work on the *stored* rows, in the
     files; SQL users see the *published* ones, whose day is registered.
+
+    Spark lists partition columns last, which would put the day after the ticker. So the name is
+    that of a view with the published order, over the external table ``<name>_by_day``.
     """
 
     def __init__(self, spark: SparkSession, database: str, name: str):
         self.spark = spark
-        self.catalog = CatalogTable(spark, database, name)
+        self.view = CatalogTable(spark, database, name)
+        by_day = CatalogTable(spark, database, name + _BY_DAY)
+        self.catalog = by_day if by_day.exists() else self.view
         details = self.catalog.describe()
         if tuple(details.get("partition_columns", ())) != REFINED_DAY:
             raise ValueError(f"{self.catalog.sql_name} is not partitioned by day alone")
@@ -58,15 +64,23 @@ class RefinedTable:
         """
         if not set(keep) <= set(OPTIONAL_COLUMNS.names):
             raise ValueError(f"a table can only keep {', '.join(OPTIONAL_COLUMNS.names)}")
-        definition = CatalogTable(spark, database, name)
-        if definition.exists():
+        view, by_day = (CatalogTable(spark, database, each) for each in (name, name + _BY_DAY))
+        if view.exists():
             return cls(spark, database, name)
-        definition.create(location, REFINED_DAY, {_KEPT_COLUMNS: " ".join(keep)})
+        by_day.create(location, REFINED_DAY, {_KEPT_COLUMNS: " ".join(keep)})
+        by_day.publish_as(view)
         table = cls(spark, database, name)
         if days := table.stored_days():
             table.register(days)
         return table
 
+    def keeping(self, column: str) -> Self:
+        """The table, from now on storing one more optional column. Older files give null for it."""
+        wanted = *self.files.schema.names, column
+        kept = [name for name in OPTIONAL_COLUMNS.names if name in wanted]
+        self.catalog.set_property(_KEPT_COLUMNS, " ".join(kept))
+        return type(self)(self.spark, self.view.database, self.view.name)
+
     def stored_days(self) -> list[Day]:
         """The days that have rows, registered or not, earliest first."""
         return self.files.partitions()
@@ -81,7 +95,7 @@ class RefinedTable:
 
     def published(self) -> DataFrame:
         """The rows that SQL users see, read by the table's name."""
-        return self.catalog.query().fillna("", REFINED_DAY)
+        return self.view.query().fillna("", REFINED_DAY)
 
     def register(self, days: Iterable[Day]) -> list[Day]:
         """Show the current files of ``days`` to SQL users, and return the days that were new.

@@ -12,6 +12,9 @@ from quotelake.schema import TABLES
 # Keeps a micro-batch to a size that is cheap to redo when a stream works off a backlog.
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
+# By default, a file stream silently skips files that are a week older than its newest.
+ANY_FILE_AGE = {"maxFileAge": "365000d"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """The Parquet file, or folder of files, that holds a table."""
@@ -27,13 +30,20 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table as a stream of the files that it has or later gets."""
-    reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", True)
+    # A file stream refuses the path of a single file, but takes a glob that matches one.
+    return stream_files(spark, table_path(data_dir, f"{{{name}}}"), TABLES[name], files_per_batch)
+
+
+def stream_files(
+    spark: SparkSession, location: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """Read the Parquet files below a location as a stream, however old a new one says it is."""
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **ANY_FILE_AGE)
     if files_per_batch is None:
         reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream refuses the path of a single file, but takes a glob that matches one.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(location)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -1,6 +1,6 @@
 """Structured Streaming jobs: refinement on arrival, and live tables about quotes and arrivals.
 
-Files can come days late and no row may be lost, so none of these jobs has a watermark. Whatever
-grows with the data is kept in date-partitioned Parquet rather than in the state store, and a
-batch reads only the dates that it touches. Every batch can be replayed without effect.
+Files can come days late and no row may be lost, so none of these jobs has a watermark. Keyed state
+lies in RocksDB, where a batch touches only its own keys, and live tables store only the rows that
+a batch changes. Every batch can be replayed without effect.
 """

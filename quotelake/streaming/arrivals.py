@@ -2,20 +2,21 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.dates import parse_date, seconds_between
+from quotelake.functions.dates import period_number, seconds_between
 from quotelake.functions.paths import bucket_of
 from quotelake.functions.payloads import json_object
 from quotelake.operators.arrivals import announced_objects, triggered_objects
+from quotelake.operators.joins import look_up
 from quotelake.operators.ordering import with_previous
-from quotelake.schema import DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, layout
-from quotelake.sources.folders import shard
-from quotelake.streaming.live_table import DailyLiveTable, WindowedLiveTable
+from quotelake.schema import DATE, DOUBLE, LONG, TEXT, TIMESTAMP, layout
+from quotelake.sources.scratch import cached
+from quotelake.streaming.live_table import KeyedSink, LiveTable, calendar_values
 
 
-class NewObjects(DailyLiveTable):
+class NewObjects(LiveTable):
     """One event per object write, however often its message was delivered."""
 
     schema = layout(
@@ -25,52 +26,63 @@ class NewObjects(DailyLiveTable):
         deliveries=LONG,
         ref_date=DATE,
     )
+    keys = ("event_time", "object_uri")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        # Redeliveries can come on any later day, so events are filed under their own date, and
-        # those without a readable one under the first day of 1970.
-        event_date = parse_date(F.substring_index("event_time", "T", 1))
-        ref_date = F.coalesce(event_date, F.date_from_unix_date(F.lit(0))).alias("ref_date")
-        return announced_objects(messages).select(
-            "object_uri", "event_time", "delivery_id", "received_at", ref_date
-        )
-
-    def summarise(self, rows: DataFrame) -> DataFrame:
-        events = rows.dropna().groupBy("object_uri", "event_time", "ref_date")
-        return events.agg(
-            F.min("received_at").alias("first_received_at"),
-            F.count_distinct("delivery_id").alias("deliveries"),
+        records = announced_objects(messages).select(*self.keys, "delivery_id", "received_at")
+        deliveries = records.dropna().dropDuplicates(["delivery_id", *self.keys])
+        events = deliveries.groupBy(*self.keys).agg(
+            F.min("received_at").alias("first_received_at"), F.count("*").alias("deliveries")
         )
+        return events.withColumn("ref_date", F.col("first_received_at").cast("date"))
 
 
-class TriggerLatency(DailyLiveTable):
+class TriggerLatency(LiveTable):
     """For each landed file, the first message that triggered its load within ``deadline``.
 
     A stream-stream join would drop late rows, and hold back the newest unmatched files for ever.
-    So both streams go into one journal, under the landing dates that each row can bear on.
+    So both streams are stored under the slots of landing times that each row can bear on, and a
+    batch matches just its own addresses and slots again.
     """
 
     schema = layout(
         file_id=LONG, landed_at=TIMESTAMP, delivery_id=LONG, latency_seconds=DOUBLE, ref_date=DATE
     )
+    keys = ("file_id",)
     deadline = timedelta(minutes=15)
 
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        events = layout(
+            slot=LONG, uri=TEXT, file_id=LONG, delivery_id=LONG, at=TIMESTAMP, ref_date=DATE
+        )
+        self._events = KeyedSink(spark, f"{self.root}/events", events, events.names[:4])
+
     def prepare(self, landed_files: DataFrame, messages: DataFrame) -> DataFrame:
         at = F.col("at")
         landings = landed_files.select("uri", F.col("landed_at").alias("at"), "file_id")
         triggers = triggered_objects(messages)
         triggers = triggers.withColumnsRenamed({"object_uri": "uri", "received_at": "at"})
-        earliest_landing = F.when(F.col("file_id").isNull(), at - self.deadline).otherwise(at)
-        landing_dates = F.sequence(earliest_landing.cast("date"), at.cast("date"))
+        is_message = F.col("file_id").isNull()
+        landing_times = F.when(is_message, F.array(at - self.deadline, at)).otherwise(F.array(at))
         events = landings.unionByName(triggers, allowMissingColumns=True)
-        return events.withColumn("ref_date", F.explode(landing_dates))
+        landing = F.col("landing")
+        filed = {"slot": period_number(landing, self.deadline), "ref_date": landing.cast("date")}
+        return events.withColumn("landing", F.explode(landing_times)).withColumns(filed)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.dropna(subset="uri")) as arrived:
+            self._events.write(arrived, batch_id)
+            nearby = self._events.read(**calendar_values(arrived, "ref_date", "slot"))
+            touched = arrived.select("slot", "uri").distinct()
+            self.table.write(self._match(look_up(nearby, touched, touched.columns)), batch_id)
 
-    def summarise(self, rows: DataFrame) -> DataFrame:
+    def _match(self, rows: DataFrame) -> DataFrame:
         # Going back in time, the last message passed is a file's first. This as-of match never
         # pairs every landing of an address with every message about it.
         backwards = [F.desc("at"), F.desc_nulls_last("delivery_id"), F.desc("file_id")]
         message = F.when(F.col("file_id").isNull(), F.struct("at", "delivery_id"))
-        events = with_previous(rows.dropna(subset="uri"), ["ref_date", "uri"], backwards, message)
+        events = with_previous(rows, ["slot", "uri"], backwards, message)
         trigger = F.when(F.col("previous.at") <= F.col("at") + self.deadline, F.col("previous"))
         return events.where(F.col("file_id").isNotNull()).select(
             "file_id",
@@ -81,7 +93,7 @@ class TriggerLatency(DailyLiveTable):
         )
 
 
-class ProviderHealth(WindowedLiveTable):
+class ProviderHealth(LiveTable):
     """The provider's failure rate in five-minute windows that start on every minute.
 
     The state store holds one row per minute, whatever the number of replies.
@@ -95,7 +107,7 @@ class ProviderHealth(WindowedLiveTable):
         failure_rate=DOUBLE,
         ref_date=DATE,
     )
-    output_mode = "update"
+    keys = ("window_start",)
 
     def prepare(self, replies: DataFrame) -> DataFrame:
         return (
@@ -111,16 +123,13 @@ class ProviderHealth(WindowedLiveTable):
             .withColumn("ref_date", F.col("window_start").cast("date"))
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, ["window_start"])
-
 
-class LandingSessions(WindowedLiveTable):
+class LandingSessions(LiveTable):
     """Waves of arrivals per bucket: runs of files with at most ``gap`` between one and the next.
 
     The stream adds files up per bucket and slot of that length, so a busy bucket is spread over
-    all tasks and the state does not grow with the number of files. Files of one slot are always
-    in one wave, which leaves only neighbouring slots to be joined up after each batch.
+    all tasks and a batch stores only the slots that it changes. Files of one slot are always in
+    one wave, which leaves only neighbouring slots to be joined up when the table is read.
     """
 
     schema = layout(
@@ -129,27 +138,28 @@ class LandingSessions(WindowedLiveTable):
         last_landed_at=TIMESTAMP,
         files=LONG,
         total_bytes=LONG,
-        shard=INT,
+        slot=LONG,
+        ref_date=DATE,
     )
-    partition_column = "shard"
-    internal_columns = ("shard",)
-    output_mode = "complete"
+    keys = ("slot", "bucket")
     gap = timedelta(minutes=10)
 
     def prepare(self, landed_files: DataFrame) -> DataFrame:
-        slot = F.window("landed_at", f"{self.gap.total_seconds():.0f} seconds")
+        slot = period_number(F.col("landed_at"), self.gap).alias("slot")
         return landed_files.groupBy(bucket_of(F.col("uri")).alias("bucket"), slot).agg(
+            F.min("landed_at").cast("date").alias("ref_date"),
             F.min("landed_at").alias("first_landed_at"),
             F.max("landed_at").alias("last_landed_at"),
             F.count("*").alias("files"),
             F.sum(F.coalesce("size_bytes", F.lit(0))).alias("total_bytes"),
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def read(self) -> DataFrame:
         slots = Window.partitionBy("bucket").orderBy("first_landed_at")
         after_pause = F.col("first_landed_at") > F.lag("last_landed_at").over(slots) + self.gap
-        sessions = (
-            batch.withColumn("after_pause", after_pause)
+        return (
+            self.table.read()
+            .withColumn("after_pause", after_pause)
             .withColumn("session_no", F.count_if("after_pause").over(slots))
             .groupBy("bucket", "session_no")
             .agg(
@@ -158,5 +168,5 @@ class LandingSessions(WindowedLiveTable):
                 F.sum("files").alias("files"),
                 F.sum("total_bytes").alias("total_bytes"),
             )
+            .drop("session_no")
         )
-        self.table.replace(sessions.withColumn("shard", shard("bucket")))

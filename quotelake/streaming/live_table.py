@@ -1,16 +1,28 @@
 """Stored tables that a stream keeps current."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from quotelake.operators.dedupe import keep_last
 from quotelake.schema import LONG, layout
 from quotelake.session import setting
+from quotelake.sources.filesystem import FileSystem
 from quotelake.sources.folders import PartitionedFolder
+from quotelake.sources.tables import empty_table
+
+# State without a watermark outgrows the heap, and should not be copied whole with each batch.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start_stream(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
@@ -22,88 +34,113 @@ def start_stream(writer: DataStreamWriter, checkpoint: str, interval: str | None
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-class Journal:
-    """The rows that a stream has seen, filed by their ``ref_date`` and their batch.
+class KeyedSink:
+    """Parquet rows of which, for each key, the greatest in ``order`` counts: by default the last.
 
-    A replayed batch replaces its own folders, so every row is in the journal exactly once.
+    A batch writes only its own rows, into one of a few folders that are used in turn. Before the
+    turn starts again, they are compacted into the partitions that they fall in. A replayed batch
+    overwrites its own folder, and compacting twice changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType):
-        schema = StructType([*schema, *layout(batch_id=LONG)])
-        self._folder = PartitionedFolder(spark, location, schema, ["ref_date", "batch_id"])
-
-    def record(self, batch: DataFrame, batch_id: int) -> list[str]:
-        """File a batch, and return the dates that it touches."""
-        written = self._folder.replace(batch.withColumn("batch_id", F.lit(batch_id)))
-        return [ref_date for ref_date, _ in written]
-
-    def read(self, dates: Iterable[str]) -> DataFrame:
-        """All rows seen so far for these dates."""
-        return self._folder.read((ref_date,) for ref_date in dates).drop("batch_id")
+    BATCHES_PER_COMPACTION = 16
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType,
+        keys: Sequence[str],
+        partition_column: str = "ref_date",
+        order: Sequence[str] = ("batch_id",),
+    ):
+        self._spark, self._keys, self._order = spark, keys, order
+        self._schema = StructType([*schema, *layout(batch_id=LONG)])
+        self._recent = f"{location}/recent"
+        self._compacted = PartitionedFolder(
+            spark, f"{location}/compacted", self._schema, [partition_column], sort_by=keys
+        )
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows. Every batch of the stream must call this, even if it has none."""
+        turn = batch_id % self.BATCHES_PER_COMPACTION
+        if batch_id and not turn:
+            self._compacted.merge(self._read_recent(), self._latest)
+        stamped = rows.withColumn("batch_id", F.lit(batch_id)).to(self._schema)
+        stamped.write.mode("overwrite").parquet(f"{self._recent}/{turn}")
+
+    def recover(self) -> None:
+        """Finish a compaction that was stopped. A batch calls this if it reads before it writes."""
+        self._compacted.recover()
+
+    def read(self, **wanted: Sequence) -> DataFrame:
+        """Each key's row, or only of those keys whose named columns have the ``wanted`` values.
+
+        Those reach the scans, and compacted files are sorted by key, so other rows are skipped.
+        """
+        values = wanted.get(self._compacted.partition_by[0])
+        partitions = None if values is None else [(str(value),) for value in values]
+        sides = self._compacted.read(partitions), self._read_recent()
+        for name, values in wanted.items():
+            sides = [side.where(F.col(name).isin(*values)) for side in sides]
+        return self._latest(*sides).drop("batch_id")
+
+    def _latest(self, compacted: DataFrame, recent: DataFrame) -> DataFrame:
+        return keep_last(compacted.unionByName(recent), self._keys, self._order)
+
+    def _read_recent(self) -> DataFrame:
+        if not FileSystem(self._spark, self._recent).exists(self._recent):
+            return empty_table(self._spark, self._schema)
+        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
+        return reader.parquet(self._recent)
+
+
+def calendar_values(rows: DataFrame, *columns: str) -> dict[str, list]:
+    """The distinct values of some columns of dates or times of day, which the calendar bounds."""
+    return rows.agg(*(F.collect_set(name).alias(name) for name in columns)).first().asDict()
 
 
 class LiveTable(ABC):
     """A table below ``root``, with the checkpoint of the stream that keeps it current."""
 
     schema: StructType
+    keys: tuple[str, ...]
+    order: tuple[str, ...] = ("batch_id",)
     partition_column = "ref_date"
-    internal_columns: tuple[str, ...] = ("ref_date",)
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.removesuffix("/")
-        location = f"{self.root}/table"
-        self.table = PartitionedFolder(spark, location, self.schema, [self.partition_column])
+        self.table = KeyedSink(
+            spark, f"{self.root}/table", self.schema, self.keys, self.partition_column, self.order
+        )
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        """Turn the input streams into the stream whose batches ``apply`` takes."""
+        """Turn the input streams into the stream of updates whose batches ``apply`` takes."""
 
-    @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the table up to date with a batch. Doing so twice must equal doing so once."""
-
-    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start the stream, or resume it where it stopped."""
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)
-        return start_stream(writer.foreachBatch(self.apply), f"{self.root}/checkpoint", interval)
+        self.table.write(batch, batch_id)
+
+    def start(
+        self, *streams: DataFrame, interval: str | None = None, state_stores: int | None = None
+    ) -> StreamingQuery:
+        """Start the stream, or resume it where it stopped.
+
+        The first start fixes the number of ``state_stores``, by default one for each core.
+        """
+        stores = str(state_stores or self.spark.sparkContext.defaultParallelism)
+        writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self.apply)
+        with ExitStack() as stack:
+            for name, value in {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": stores}.items():
+                stack.enter_context(setting(self.spark, name, value))
+            return start_stream(writer, f"{self.root}/checkpoint", interval)
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        return self.table.read().drop(*self.internal_columns)
+        return self.table.read().drop(self.partition_column)
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Work off everything that has arrived, and return the table."""
         self.start(*streams).awaitTermination()
         return self.read()
-
-
-class WindowedLiveTable(LiveTable):
-    """A live table fed by a streaming aggregation over time windows.
-
-    Its state grows with the clock and not with the data, so it gets a few state stores instead of
-    one for each of the cluster's shuffle partitions.
-    """
-
-    state_stores = 8
-
-    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
-        with setting(self.spark, "spark.sql.shuffle.partitions", str(self.state_stores)):
-            return super().start(*streams, interval=interval)
-
-
-class DailyLiveTable(LiveTable):
-    """A live table in which each date's rows follow from that date's input alone.
-
-    Each batch is journaled, and the dates it touches are summarised afresh from the journal.
-    """
-
-    @abstractmethod
-    def summarise(self, rows: DataFrame) -> DataFrame:
-        """The table's rows for some dates, given all prepared rows of those dates."""
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        journal = Journal(self.spark, f"{self.root}/journal", batch.schema)
-        if dates := journal.record(batch, batch_id):
-            self.table.replace(self.summarise(journal.read(dates)))

@@ -1,13 +1,13 @@
 """Live tables over the stream of raw quotes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from quotelake.functions.dates import capture_date, start_of_hour
+from quotelake.functions.dates import capture_date, period_number, start_of_hour
 from quotelake.functions.numeric import finite, is_positive, positive
 from quotelake.functions.text import or_unknown
-from quotelake.operators.daily import ticker_history
 from quotelake.operators.dedupe import keep_last
 from quotelake.operators.ordering import with_previous
 from quotelake.schema import (
@@ -21,9 +21,9 @@ from quotelake.schema import (
     TIMESTAMP,
     layout,
 )
-from quotelake.sources.folders import PartitionedFolder, shard
-from quotelake.sources.scratch import cached
-from quotelake.streaming.live_table import DailyLiveTable, Journal, LiveTable
+from quotelake.sources.folders import DEFAULT_SHARDS, PartitionedFolder, shard
+from quotelake.sources.scratch import cached, materialize
+from quotelake.streaming.live_table import KeyedSink, LiveTable, calendar_values
 
 
 def _priced(raw: DataFrame) -> DataFrame:
@@ -47,25 +47,27 @@ class CurrentQuotes(LiveTable):
         volume=LONG,
         shard=INT,
     )
+    keys = ("ticker",)
+    order = CAPTURE_ORDER
     partition_column = "shard"
-    internal_columns = ("shard",)
+
+    def __init__(self, spark: SparkSession, root: str, shards: int = DEFAULT_SHARDS):
+        super().__init__(spark, root)
+        self.shards = shards
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         derived = {
             "company_name": F.col("longName"),
             "day_range": finite(F.col("dayHigh")) - finite(F.col("dayLow")),
-            "shard": shard("ticker"),
+            "shard": shard("ticker", self.shards),
         }
         return _priced(raw).withColumns(derived).select(self.schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def newest(quotes: DataFrame) -> DataFrame:
-            return keep_last(quotes, ["ticker"], CAPTURE_ORDER)
+        self.table.write(keep_last(batch, self.keys, self.order), batch_id)
 
-        self.table.merge(newest(batch), lambda stored, new: newest(stored.unionByName(new)))
 
-
-class HourlyBars(DailyLiveTable):
+class HourlyBars(LiveTable):
     """Open, high, low and close of each ticker's captured prices per clock hour."""
 
     schema = layout(
@@ -78,13 +80,12 @@ class HourlyBars(DailyLiveTable):
         close_price=DOUBLE,
         ref_date=DATE,
     )
+    keys = ("hour_start", "ticker")
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        return _priced_captures(raw)
-
-    def summarise(self, rows: DataFrame) -> DataFrame:
         hour_start = start_of_hour(F.col("captured_at")).alias("hour_start")
-        hours = rows.distinct().groupBy("ticker", hour_start, "ref_date")
+        captures = _priced_captures(raw).dropDuplicates(["file_id", "ticker"])
+        hours = captures.groupBy("ticker", hour_start, "ref_date")
         return hours.agg(
             F.count("*").alias("captures"),
             F.min_by("price", F.struct(*CAPTURE_ORDER)).alias("open_price"),
@@ -94,13 +95,31 @@ class HourlyBars(DailyLiveTable):
         )
 
 
-class SectorTotals(DailyLiveTable):
-    """Each day's tickers, market cap and traded value per sector, from the last captures so far."""
+class SectorTotals(LiveTable):
+    """Each day's tickers, market cap and traded value per sector, from the last captures so far.
+
+    Taking a replaced capture out of a floating-point sum would leave a trace. So each ticker's
+    last capture is stored, and the dates that a batch touches are added up again from those.
+    """
 
     schema = layout(
-        ref_date=DATE, sector=TEXT, tickers=LONG, market_cap=DOUBLE, traded_value=DOUBLE
+        ref_date=DATE,
+        ticker=TEXT,
+        captured_at=TIMESTAMP,
+        file_id=LONG,
+        sector=TEXT,
+        market_cap=DOUBLE,
+        traded_value=DOUBLE,
     )
-    internal_columns = ()
+    keys = ("ref_date", "ticker")
+    order = CAPTURE_ORDER
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        totals = layout(
+            ref_date=DATE, sector=TEXT, tickers=LONG, market_cap=DOUBLE, traded_value=DOUBLE
+        )
+        self._totals = PartitionedFolder(spark, f"{self.root}/totals", totals, ["ref_date"])
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         traded_value = positive(F.col("regularMarketPrice")) * positive(F.col("volume"))
@@ -113,22 +132,27 @@ class SectorTotals(DailyLiveTable):
             capture_date().alias("ref_date"),
         )
 
-    def summarise(self, rows: DataFrame) -> DataFrame:
-        quotes = keep_last(rows, ["ticker", "ref_date"], CAPTURE_ORDER)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(keep_last(batch, self.keys, self.order)) as latest:
+            self.table.write(latest, batch_id)
+            quotes = self.table.read(**calendar_values(latest, "ref_date"))
         totals = quotes.groupBy("ref_date", "sector").agg(
             F.count("*").alias("tickers"),
             F.sum("market_cap").alias("market_cap"),
             F.sum("traded_value").alias("traded_value"),
         )
-        return totals.fillna(0.0)
+        self._totals.replace(totals.fillna(0.0))
+
+    def read(self) -> DataFrame:
+        return self._totals.read()
 
 
 class PriceAlerts(LiveTable):
     """The captures whose price is at least ``min_move`` away from the ticker's previous capture.
 
     A late capture takes its place in the order, and may add, change or withdraw the next one's
-    alert. That next capture, like the previous one, can lie on any date. An index of the dates on
-    which each ticker was captured tells which dates of the journal a batch has to read.
+    alert. That next capture, like the previous one, can lie on any date. The stream's state holds
+    the hours in which each ticker was captured, which tell the few that a batch has to read again.
     """
 
     schema = layout(
@@ -142,33 +166,37 @@ class PriceAlerts(LiveTable):
         withdrawn=BOOLEAN,
         ref_date=DATE,
     )
+    keys = ("file_id", "ticker")
 
     def __init__(self, spark: SparkSession, root: str, min_move: float = 0.1):
         super().__init__(spark, root)
         self.min_move = min_move
-        index_schema = layout(ticker=TEXT, dates=ArrayType(DATE), shard=INT)
-        self._index = PartitionedFolder(spark, f"{self.root}/index", index_schema, ["shard"])
+        captures = layout(
+            ticker=TEXT, captured_at=TIMESTAMP, file_id=LONG, price=DOUBLE, ref_date=DATE, hour=LONG
+        )
+        self._captures = KeyedSink(spark, f"{self.root}/captures", captures, ["hour", *self.keys])
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        return _priced_captures(raw)
+        hour = period_number(F.col("captured_at"), timedelta(hours=1))
+        captures = _priced_captures(raw).withColumn("hour", hour)
+        history = captures.groupBy("ticker").agg(F.collect_set("hour").alias("all_hours"))
+        return captures.unionByName(history, allowMissingColumns=True)
 
     def read(self) -> DataFrame:
         """The standing alerts. Withdrawn ones stay in the files for those who acted on them."""
         return super().read().where(~F.col("withdrawn")).drop("withdrawn")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        journal = Journal(self.spark, f"{self.root}/journal", batch.schema)
-        if not journal.record(batch, batch_id):
-            return
+        with cached(batch):
+            is_capture = F.col("all_hours").isNull()
+            self._captures.write(batch.where(is_capture), batch_id)
+            hours = materialize(_hours_to_check(batch.where(~is_capture), batch.where(is_capture)))
+        wanted = calendar_values(hours, "ref_date", "hour")
+        captures = self._captures.read(**wanted).join(hours, ["ticker", "hour", "ref_date"])
         self.table.recover()
-        arrived = batch.groupBy("ticker").agg(F.collect_set("ref_date").alias("dates"))
-        with cached(arrived):
-            self._index.merge(arrived.withColumn("shard", shard("ticker")), _all_dates)
-            with cached(_days_to_check(self._index.read(), arrived)) as days:
-                dates = [str(row[0]) for row in days.select("ref_date").distinct().collect()]
-                captures = journal.read(dates).distinct().join(days, ["ticker", "ref_date"])
-                raised = self.table.read((ref_date,) for ref_date in dates)
-                self.table.upsert(self._alerts(captures, raised), ["ticker", "file_id"])
+        raised = self.table.read(ref_date=wanted["ref_date"])
+        # The write may replace files that ``raised`` comes from.
+        self.table.write(materialize(self._alerts(captures, raised)), batch_id)
 
     def _alerts(self, captures: DataFrame, raised: DataFrame) -> DataFrame:
         """The alerts of the affected captures, and the withdrawals of those ``raised`` earlier."""
@@ -186,24 +214,21 @@ class PriceAlerts(LiveTable):
         )
 
 
-def _all_dates(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    dates = F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates")
-    return stored.unionByName(arrived).groupBy("ticker", "shard").agg(dates)
-
-
-def _days_to_check(index: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The ``(ticker, ref_date)`` days whose captures a batch needs.
+def _hours_to_check(history: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The ``(ticker, hour)`` pairs whose captures a batch needs.
 
-    A day is ``affected`` if it has new captures or is the ticker's next day after one that has.
-    The day before a new one is needed only for its last price.
+    An hour is ``affected`` if it has new captures or is the ticker's next after one that has. The
+    hour before a new one is needed only for its last price.
     """
-    is_new, history = F.col("is_new"), ticker_history()
+    is_new, in_order = F.col("is_new"), Window.partitionBy("ticker").orderBy("hour")
+    new_hours = arrived.groupBy("ticker").agg(F.collect_set("hour").alias("new_hours"))
+    ref_date = F.date_from_unix_date(F.floor(F.col("hour") / 24).cast("int")).alias("ref_date")
     return (
-        index.join(arrived.withColumnRenamed("dates", "new_dates"), "ticker")
-        .select("ticker", "new_dates", F.explode("dates").alias("ref_date"))
-        .withColumn("is_new", F.array_contains("new_dates", F.col("ref_date")))
-        .withColumn("affected", is_new | F.lag(is_new, 1, False).over(history))
-        .withColumn("precedes_new", F.lead(is_new, 1, False).over(history))
+        history.join(new_hours, "ticker")
+        .select("ticker", "new_hours", F.explode("all_hours").alias("hour"))
+        .withColumn("is_new", F.array_contains("new_hours", F.col("hour")))
+        .withColumn("affected", is_new | F.lag(is_new, 1, False).over(in_order))
+        .withColumn("precedes_new", F.lead(is_new, 1, False).over(in_order))
         .where(F.col("affected") | F.col("precedes_new"))
-        .select("ticker", "ref_date", "affected")
+        .select("ticker", "hour", ref_date, "affected")
     )

@@ -1,57 +1,29 @@
 """Refinement driven by arrivals: of raw files, or of the messages that announce them."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.jobs.load import load_files
-from quotelake.jobs.refine import rebuild, refine_files
+from quotelake.jobs.load import load, load_files
+from quotelake.jobs.refine import FILE_ORDER, rebuild, snapshot_date
 from quotelake.operators.arrivals import triggered_objects
 from quotelake.operators.dedupe import keep_last
 from quotelake.operators.joins import look_up
-from quotelake.schema import CAPTURE_ORDER, LONG, RAW_QUOTES, TABLES, TEXT, layout, require_columns
-from quotelake.sources.filesystem import FileSystem
+from quotelake.schema import CAPTURE_ORDER, RAW_QUOTES, TABLES, require_columns
+from quotelake.sources.filesystem import FileSystem, literal_glob
+from quotelake.sources.raw_files import decode_files, has_failed
 from quotelake.sources.refined_table import RefinedTable
 from quotelake.sources.rejects import report_rejects
 from quotelake.sources.scratch import cached
+from quotelake.sources.tables import ANY_FILE_AGE
 from quotelake.streaming.live_table import start_stream
 
 # Of two loads of a ticker on one day, the one that is greater in these columns is the later.
 DELIVERY_ORDER = ("received_at", "delivery_id", "file_id")
 
-RUN_REQUESTS = layout(
-    delivery_id=LONG,
-    status=TEXT,
-    object_uri=TEXT,
-    dt_ref=TEXT,
-    output_database=TEXT,
-    output_table=TEXT,
-)
-
-
-def dispatch_refine_runs(
-    messages: DataFrame,
-    database: str,
-    table_name: str,
-    requests_location: str,
-    checkpoint: str,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Write the arguments of one refine run for each delivered message, exactly once.
-
-    A message whose first record names no object is recorded with the status "failed".
-    """
-    readable = F.col("object_uri").isNotNull()
-    arguments = {
-        "status": F.when(readable, "started").otherwise("failed"),
-        "dt_ref": F.when(readable, "AUTO"),
-        "output_database": F.lit(database),
-        "output_table": F.lit(table_name),
-    }
-    requests = triggered_objects(messages).withColumns(arguments).select(RUN_REQUESTS.names)
-    writer = requests.writeStream.format("parquet").option("path", requests_location)
-    return start_stream(writer, checkpoint, interval)
-
 
 def refine_arriving_files(
     raw: DataFrame, table: RefinedTable, checkpoint: str, interval: str | None = None
@@ -64,7 +36,8 @@ def refine_arriving_files(
     require_columns(table.files.schema.names, CAPTURE_ORDER, table.catalog.sql_name)
 
     def refine(batch: DataFrame, batch_id: int) -> None:
-        rebuild(table, batch)
+        with cached(batch):
+            rebuild(table, batch)
 
     return start_stream(raw.writeStream.foreachBatch(refine), checkpoint, interval)
 
@@ -72,32 +45,37 @@ def refine_arriving_files(
 def watch_raw_folder(
     raw_location: str,
     table: RefinedTable,
+    rejects_location: str,
     checkpoint: str,
     date_mode: str = "path",
     interval: str | None = None,
     files_per_batch: int = 10_000,
 ) -> StreamingQuery:
-    """Run ``refine_files`` on the Parquet files that appear below ``raw_location``.
+    """Refine the Parquet files that appear below ``raw_location``, under their ``snapshot_date``.
 
-    The stream carries only the files' names, so unlike ``refine_arriving_files`` it takes files
-    of any column types, from any writer. The table must keep the ``CAPTURE_ORDER`` columns.
+    Unlike ``refine_arriving_files``, it takes files of any column types, from any writer. A file
+    that is corrupt, short of a column or undated is reported below ``rejects_location`` by batch,
+    and the others go on. The table must keep the ``CAPTURE_ORDER`` columns.
     """
     require_columns(table.files.schema.names, CAPTURE_ORDER, table.catalog.sql_name)
-    spark = table.spark
     new_files = (
-        spark.readStream.format("binaryFile")
+        table.spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        .options(recursiveFileLookup=True, pathGlobFilter="*.parquet", **ANY_FILE_AGE)
         .option("maxFilesPerTrigger", files_per_batch)
-        .load(raw_location)
-        .select("path")
+        .load(literal_glob(raw_location))
     )
 
     def refine(batch: DataFrame, batch_id: int) -> None:
-        paths = [row.path for row in batch.collect()]
-        refine_files(spark, paths, table.catalog.database, table.catalog.name, date_mode)
-
-    return start_stream(new_files.writeStream.foreachBatch(refine), checkpoint, interval)
+        problem = F.coalesce("problem", F.when(F.col("ref_date").isNull(), "undated"))
+        dated = batch.withColumn("ref_date", snapshot_date(date_mode))
+        with cached(dated.withColumn("problem", problem)) as rows:
+            failed = rows.where(has_failed()).select("file_path", "problem", "reason").distinct()
+            _report_once(failed, rejects_location, batch_id, "files could not be refined")
+            load(table, rows.where(~has_failed()), FILE_ORDER)
+
+    writer = decode_files(new_files).writeStream.foreachBatch(refine)
+    return start_stream(writer, checkpoint, interval)
 
 
 def refine_announced_files(
@@ -120,22 +98,35 @@ def refine_announced_files(
     def refine(deliveries: DataFrame, batch_id: int) -> None:
         # Both inputs are opened anew for each batch, so that it sees what has landed since.
         landed = spark.read.schema(TABLES["landed_files"]).parquet(landing_log_location)
-        files = landed.select(F.col("uri").alias("object_uri"), "file_id")
+        files = landed.select(F.col("uri").alias("object_uri"), "file_id", "landed_at")
         raw = spark.read.schema(RAW_QUOTES).parquet(raw_location)
-        with cached(deliveries):
-            report = f"{rejects_location}/batch_id={batch_id}"
-            if not FileSystem(spark, report).exists(f"{report}/_SUCCESS"):
-                report_rejects(_undeliverable(deliveries, files), report, "messages name no file")
-            with cached(_file_loads(deliveries, files)) as loads:
-                # File ids rise with time, so their span lets the scan skip most of the raw zone.
-                first_id, last_id = loads.agg(F.min("file_id"), F.max("file_id")).first()
-                nearby = raw.where(F.col("file_id").between(first_id, last_id))
-                load_files(table, nearby, loads, DELIVERY_ORDER)
+        with cached(deliveries), cached(_file_loads(deliveries, files)) as loads:
+            undeliverable = _undeliverable(deliveries, loads)
+            _report_once(undeliverable, rejects_location, batch_id, "messages name no file")
+            load_files(table, raw.where(_near(loads)), loads.drop("object_uri"), DELIVERY_ORDER)
 
     writer = triggered_objects(messages).writeStream.foreachBatch(refine)
     return start_stream(writer, checkpoint, interval)
 
 
+def _report_once(rows: DataFrame, location: str, batch_id: int, description: str) -> None:
+    report = f"{location}/batch_id={batch_id}"
+    if not FileSystem(rows.sparkSession, report).exists(f"{report}/_SUCCESS"):
+        report_rejects(rows, report, description)
+
+
+def _near(files: DataFrame) -> Column:
+    """A filter that lets a scan skip most other files: one span of ids for each landing date.
+
+    File ids rise with time, so a late message adds a narrow span instead of widening another.
+    """
+    by_date = files.groupBy(F.col("landed_at").cast("date")).agg(F.min("file_id"), F.max("file_id"))
+    spans = [F.col("file_id").between(first, last) for _, first, last in by_date.collect()]
+    while len(spans) > 1:
+        spans = [reduce(or_, spans[at : at + 2]) for at in range(0, len(spans), 2)]
+    return spans[0] if spans else F.lit(False)
+
+
 def _undeliverable(deliveries: DataFrame, files: DataFrame) -> DataFrame:
     problem = F.when(F.col("object_uri").isNull(), "unreadable").otherwise("unknown_object")
     known = files.select("object_uri").distinct()
@@ -146,4 +137,4 @@ def _file_loads(deliveries: DataFrame, files: DataFrame) -> DataFrame:
     """Each file to load per day. Only a day's last delivery can win, so repeats go first."""
     dated = deliveries.withColumn("ref_date", F.col("received_at").cast("date"))
     last = keep_last(dated, ["object_uri", "ref_date"], ["received_at", "delivery_id"])
-    return look_up(files, last, ["object_uri"]).drop("object_uri")
+    return look_up(files, last, ["object_uri"])

@@ -1,7 +1,9 @@
 """The command line, from a provider to SQL results."""
 
 from quotelake.cli import main
+from quotelake.jobs.positional import PositionalTable
 from quotelake.plans.registry import PLANS
+from tests.builders import at, foreign_file, message, write_file
 from tests.comparison import assert_matches_statement, assert_rows
 
 
@@ -34,9 +36,25 @@ def test_from_provider_to_sql_and_through_the_positional_layout(spark, tmp_path)
     assert_rows(totals, [(day, 11.0) for day in ("03", "04", "07", "08")])
 
     layout = f"{tmp_path}/positional --rejects {tmp_path}/rejects"
-    assert run(f"export-positional {layout} --date 2025-01-07 {table} --register-as cli.old") == 0
+    assert run(f"export-positional {layout} --date 2025-01-07 {table}") == 0
     assert run(f"import-positional {layout} --table cli.copy --location {tmp_path}/copy") == 0
-    assert spark.table("cli.old").count() == spark.table("cli.copy").count() == 2
+    assert spark.table("cli.copy").count() == 2
+    assert run(f"fill-volume {tmp_path}/raw/quotes --own-files --table cli.copy") == 0
+
+    in_place = f"--date-mode 2025-01-08 --own-files --table cli.old --location {layout}"
+    assert run(f"refine-positional {tmp_path}/raw/quotes {in_place}") == 0
+    listed = PositionalTable(spark, "cli", "old").partitions.read()
+    assert_rows(listed.select("dat_dia_rffc"), [("07",), ("07",), ("08",), ("08",)])
+
+
+def test_following_messages(spark, tmp_path):
+    foreign_file(tmp_path / "raw/a.parquet", ticker="A3", regularMarketPrice=2)
+    delivery = {"delivery_id": 1, "received_at": at("2025-01-07"), "body": message("a.parquet")}
+    write_file(tmp_path / "inbox/0.parquet", "notifications", [delivery])
+    folders = f"--buckets {tmp_path} --run-log {tmp_path}/runs --checkpoint {tmp_path}/checkpoint"
+    table = f"--table cli.announced --location {tmp_path}/quotes"
+    assert run(f"follow-messages {tmp_path}/inbox {folders} {table}") == 0
+    assert_rows(spark.table("cli.announced").select("dat_dia_rffc", "preco_mercado"), [("07", 2.0)])
 
 
 def test_an_extraction_without_data_fails(spark, tmp_path):

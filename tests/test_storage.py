@@ -4,16 +4,15 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
-from quotelake.jobs.partitions import export_positional
-from quotelake.schema import LONG, PRICE, TEXT, MissingColumnsError, layout
+from quotelake.jobs.positional import PositionalTable, import_positional, refine_positional
+from quotelake.schema import LONG, PRICE, PRICE_CHANGE, TEXT, MissingColumnsError, layout
 from quotelake.session import setting
-from quotelake.sources.catalog import PUBLISHED_NAMES, CatalogTable
 from quotelake.sources.folders import PartitionedFolder
 from quotelake.sources.positional import read_positional, write_positional
+from quotelake.sources.raw_files import read_raw_files
 from quotelake.sources.scratch import new_folder, shared_folder
-from tests.builders import data_files, frame, refined_row
+from tests.builders import data_files, foreign_file, frame, refined_row
 from tests.comparison import assert_rows
 
 SCHEMA = layout(key=TEXT, value=LONG, day=TEXT)
@@ -93,15 +92,39 @@ def test_positional_writes_replace_touched_folders_and_report_unsafe_keys(spark,
     assert (stored.num_columns, stored.row_group(0).column(0).compression) == (10, "SNAPPY")
 
 
-def test_one_entry_that_the_catalog_refuses_does_not_stop_the_others(spark, tmp_path, caplog):
-    class PickyTable(CatalogTable):
-        def add_partitions(self, clauses):
-            super().add_partitions([text.replace("ticker = 'BAD3'", "x = 1") for text in clauses])
-
-    table = PickyTable(spark, "lake", "positional")
-    rows = refined(spark, *(("2025/01/04", ticker, 1.0) for ticker in ("A3", "BAD3", "C3")))
-    assert export_positional(rows, str(tmp_path / "daily"), str(tmp_path / "rejects"), table) == 1
-    published = spark.table(table.sql_name)
-    assert tuple(published.columns) == PUBLISHED_NAMES
-    assert_rows(published.where(F.col(PRICE) == 1).select("ticker"), [("A3",), ("C3",)])
-    assert "2025/01/04/BAD3/" in caplog.text
+def test_daily_loads_into_a_positional_table(spark, tmp_path):
+    root, rejects = tmp_path / "daily", str(tmp_path / "rejects")
+    table = PositionalTable.create(spark, "lake", "positional", str(root))
+
+    def load_day(day, **prices):
+        folder = tmp_path / f"raw/year=2025/month=1/day={day}"
+        for number, (ticker, price) in enumerate(prices.items()):
+            foreign_file(folder / f"{number}.parquet", ticker=ticker, regularMarketPrice=price)
+        return refine_positional(spark, [str(folder)], "lake", "positional", rejects, "path")
+
+    assert load_day(3, A3=10.0) == 1
+    untouched = data_files(root / "2025/01/03")
+    assert load_day(4, A3="10.5", B3=7, NOT_PLAIN=1.0) == 2
+    rows = read_positional(spark, table.root).select("folder", PRICE_CHANGE)
+    assert_rows(rows, [("2025/01/03/A3/", 0.0), ("2025/01/04/A3/", 0.5), ("2025/01/04/B3/", 0.0)])
+    assert data_files(root / "2025/01/03") == untouched and table.partitions.read().count() == 3
+    assert_rows(spark.read.parquet(rejects).select("ticker"), [("NOT_PLAIN",)])
+
+
+def test_a_positional_history_is_imported_a_date_at_a_time(spark, table, tmp_path):
+    root, aside = str(tmp_path / "daily"), str(tmp_path / "aside")
+    rows = [("2025/01/05", "A3", 1.0), ("2025/1/5", "A3", 2.0), ("2025/1/5", "B3", 3.0)]
+    write_positional(refined(spark, *rows, ("2025/01/07", "A3", 4.0)), root, f"{aside}-first")
+    assert import_positional(root, table, aside) == [("2025", "01", "05"), ("2025", "01", "07")]
+    assert_rows(table.published().select(PRICE), [(1.0,), (3.0,), (4.0,)])
+
+
+def test_files_are_reached_through_the_sessions_mounts(spark, tmp_path):
+    with setting(spark, "fs.viewfs.mounttable.made-up.link./lake", tmp_path.as_uri()):
+        for count in (4, 5):
+            for number in range(count):
+                foreign_file(tmp_path / f"raw{count}/{number}.parquet", ticker="A3")
+            assert read_raw_files(spark, f"viewfs://made-up/lake/raw{count}").count() == count
+        root = "viewfs://made-up/lake/daily"
+        write_positional(refined(spark, ("2025/01/04", "A3", 1.0)), root, str(tmp_path / "rejects"))
+        assert_rows(read_positional(spark, root).select("folder"), [("2025/01/04/A3/",)])

@@ -9,12 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quotelake.plans.workspace import price_report, published_rows
-from quotelake.schema import CAPTURE_ORDER, PRICE, PRICE_CHANGE, MissingColumnsError
+from quotelake.schema import CAPTURE_ORDER, LONG, PRICE, PRICE_CHANGE, MissingColumnsError, layout
 from quotelake.sources.tables import stream_table, table_path
-from quotelake.streaming import refine
+from quotelake.streaming import refine, requests
 from quotelake.streaming.arrivals import LandingSessions, NewObjects, ProviderHealth, TriggerLatency
+from quotelake.streaming.live_table import KeyedSink
 from quotelake.streaming.quotes import CurrentQuotes, HourlyBars, PriceAlerts, SectorTotals
-from tests.builders import at, data_files, foreign_file, quote, write_file
+from tests.builders import at, backdate, broken_files, data_files, foreign_file, quote, write_file
 from tests.comparison import assert_matches_statement, assert_rows
 
 WAVES = 3
@@ -26,7 +27,10 @@ TIME_COLUMNS = {
 
 
 class Inbox:
-    """A data folder in which the odd lake's January arrives in waves, in no order of time."""
+    """A data folder in which the odd lake's January arrives in waves, in no order of time.
+
+    Each file looks a month older than the one before it.
+    """
 
     def __init__(self, lake, folder):
         self.lake, self.folder = lake, str(folder)
@@ -40,7 +44,8 @@ class Inbox:
 
     def add(self, name, rows):
         folder = Path(table_path(self.folder, name))
-        write_file(folder / f"{len(data_files(folder))}.parquet", name, rows)
+        number = len(data_files(folder))
+        backdate(write_file(folder / f"{number}.parquet", name, rows), days=30 * number)
 
 
 @pytest.fixture
@@ -75,6 +80,7 @@ LIVE_TABLES = {
 
 @pytest.mark.parametrize("name", LIVE_TABLES)
 def test_live_tables(spark, inbox, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(KeyedSink, "BATCHES_PER_COMPACTION", 2)
     kind, inputs = LIVE_TABLES[name]
     live = kind(spark, str(tmp_path / "live"))
 
@@ -106,14 +112,19 @@ def test_refining_arriving_files(spark, inbox, new_table, tmp_path, monkeypatch)
     assert data_files(table.files.location) == files
 
 
-def test_watching_a_folder_of_files_from_other_writers(new_table, tmp_path):
+def test_watching_a_folder_of_files_from_other_writers(spark, new_table, tmp_path):
     table, raw = new_table(keep=CAPTURE_ORDER), tmp_path / "mesa três 100%"
+    rejects, checkpoint = str(tmp_path / "rejects"), str(tmp_path / "checkpoint")
+    foreign_file(raw / "undated.parquet", ticker="B3")
+    broken_files(raw / "year=2025/month=1/day=7")
     # Day, hour and price: a whole number, then a late day as text, then a late, older capture.
-    for day, hour, price in [(7, 15, 12), (4, 12, "10.5"), (7, 12, 99.5)]:
+    for number, (day, hour, price) in enumerate([(7, 15, 12), (4, 12, "10.5"), (7, 12, 99.5)]):
         name = f"year=2025/month=1/day={day}/tickers_data_2025010{day}_{hour}0000.parquet"
-        foreign_file(raw / name, ticker="A3", regularMarketPrice=price)
+        backdate(foreign_file(raw / name, ticker="A3", regularMarketPrice=price), 30 * number)
         (raw / "read me.txt").write_text("not a quote")
-        refine.watch_raw_folder(str(raw), table, str(tmp_path / "checkpoint")).awaitTermination()
+        refine.watch_raw_folder(str(raw), table, rejects, checkpoint).awaitTermination()
+    problems = spark.read.parquet(rejects).select("problem")
+    assert_rows(problems, [("undated",), ("unreadable",), ("incomplete",)])
     prices = table.published().select("dat_dia_rffc", PRICE, PRICE_CHANGE)
     assert_rows(prices, [("04", 10.5, 0.0), ("07", 12.0, 1.5)])
 
@@ -151,10 +162,11 @@ def test_every_delivery_is_dispatched_once_across_restarts(spark, inbox, tmp_pat
     for wave in range(WAVES):
         inbox.deliver(wave, "notifications")
         messages = stream_table(spark, inbox.folder, "notifications")
-        refine.dispatch_refine_runs(messages, "lake", "quotes", *locations).awaitTermination()
-    requests, target = spark.read.parquet(locations[0]), ["output_database", "output_table"]
-    assert_matches_statement(requests.drop(*target), "dispatch_refine_runs", inbox.folder)
-    assert_rows(requests.select(target).distinct(), [("lake", "quotes")])
+        requests.dispatch_refine_runs(messages, "lake", "quotes", *locations).awaitTermination()
+    written, target = spark.read.parquet(locations[0]), ["output_database", "output_table"]
+    arguments = written.drop(*target, "received_at")
+    assert_matches_statement(arguments, "dispatch_refine_runs", inbox.folder)
+    assert_rows(written.select(target).distinct(), [("lake", "quotes")])
 
 
 def test_a_late_capture_withdraws_an_alert_on_a_much_later_date(spark, inbox, tmp_path):
@@ -176,3 +188,48 @@ def test_a_sector_disappears_with_its_last_quote(spark, inbox, tmp_path):
     raw = stream_table(spark, inbox.folder, "raw_quotes", files_per_batch=1)
     totals = SectorTotals(spark, str(tmp_path / "live")).catch_up(raw)
     assert_rows(totals, [(date(2025, 1, 3), "Grids", 1, 0.0, 10.0)])
+
+
+def test_a_sink_writes_only_its_batch_and_survives_a_stop_in_a_compaction(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(KeyedSink, "BATCHES_PER_COMPACTION", 2)
+    schema = layout(key=LONG, value=LONG, day=LONG)
+    sink = KeyedSink(spark, str(tmp_path), schema, ["key"], "day")
+
+    def write(batch_id):
+        rows = [(batch_id, 0, batch_id % 2), (99, batch_id, 0)]
+        sink.write(spark.createDataFrame(rows, schema), batch_id)
+
+    def stop_halfway(rows, replace=sink._compacted.replace):
+        replace(rows.where("key = 2"))
+        raise OSError("stopped")
+
+    for batch_id in range(4):
+        write(batch_id)
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(sink._compacted, "replace", stop_halfway)
+        write(4)
+    write(4)
+    assert_rows(sink.read(day=[0]), [(0, 0, 0), (2, 0, 0), (4, 0, 0), (99, 4, 0)])
+    assert sink.read().count() == 6 and pq.read_table(tmp_path / "recent").num_rows == 4
+
+
+def test_waves_of_landings_are_joined_by_a_late_file(spark, inbox, tmp_path):
+    for clocks in (["12:00", "12:20", "12:30:01"], ["12:10"]):
+        times = [{"landed_at": at(f"2025-01-03 {clock}")} for clock in clocks]
+        inbox.add("landed_files", [{"uri": "s3://b/k", "size_bytes": 5, **time} for time in times])
+    files = stream_table(spark, inbox.folder, "landed_files", files_per_batch=1)
+    noon, last = at("2025-01-03 12:00"), at("2025-01-03 12:30:01")
+    expected = [("b", noon, at("2025-01-03 12:20"), 3, 15), ("b", last, last, 1, 5)]
+    assert_rows(LandingSessions(spark, str(tmp_path / "live")).catch_up(files), expected)
+
+
+def test_each_reply_counts_in_five_windows(spark, inbox, tmp_path):
+    sound = {"received_at": at("2025-01-03 12:10:59"), "body": "{}"}
+    throttled = {"received_at": at("2025-01-03 12:14"), "body": "<html>", "error": "429 slow down"}
+    inbox.add("provider_replies", [sound, throttled])
+    replies = stream_table(spark, inbox.folder, "provider_replies")
+    counts = [(1, 0, 0, 0.0)] * 4 + [(2, 1, 1, 0.5)] + [(1, 1, 1, 1.0)] * 4
+    expected = [(at(f"2025-01-03 12:{minute:02d}"), *row) for minute, row in enumerate(counts, 6)]
+    assert_rows(ProviderHealth(spark, str(tmp_path / "live")).catch_up(replies), expected)

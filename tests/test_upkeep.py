@@ -1,5 +1,6 @@
 """Registration, publication, compaction, validation and the company dimension."""
 
+import math
 from datetime import date
 
 import pytest
@@ -8,12 +9,17 @@ from pyspark.sql import functions as F
 from quotelake.functions.dates import capture_date
 from quotelake.jobs.compact import CompactionError, compact_raw, compact_refined
 from quotelake.jobs.company_history import CompanyHistory
+from quotelake.jobs.load import repair_changes
 from quotelake.jobs.partitions import publish_registered, register_partitions
+from quotelake.jobs.price_versions import PriceVersions
+from quotelake.jobs.volume import fill_volume
 from quotelake.quality.quotes import validate_quotes
-from quotelake.schema import PRICE, RAW_QUOTES
+from quotelake.quality.stored_table import stored_change_audit
+from quotelake.schema import PRICE, PRICE_CHANGE, RAW_QUOTES
+from quotelake.sources.catalog import PUBLISHED_NAMES
 from quotelake.sources.partition_list import PartitionList
 from quotelake.sources.tables import read_table
-from tests.builders import data_files, frame, quote, refined_row
+from tests.builders import at, data_files, frame, quote, refined_row, write_file
 from tests.comparison import assert_matches_statement, assert_rows
 
 
@@ -32,7 +38,8 @@ def test_publishing_again_changes_nothing(spark, odd_lake, tmp_path):
     publish_registered(*inputs, "analysts", "quotes", str(tmp_path / "first"))
     table = publish_registered(*inputs, "analysts", "quotes", str(tmp_path / "second"))
     assert_matches_statement(table.published(), "publish_catalog_table", odd_lake)
-    assert spark.catalog.getTable("analysts.quotes").tableType == "EXTERNAL"
+    assert tuple(spark.sql("SELECT * FROM analysts.quotes").columns) == PUBLISHED_NAMES
+    assert spark.catalog.getTable("analysts.quotes_by_day").tableType == "EXTERNAL"
     assert not (tmp_path / "second").exists()
 
 
@@ -85,3 +92,53 @@ def test_successive_and_repeated_merges_give_one_company_history(spark, odd_lake
     for part in (first_part, first_part, capture_date() < date(2025, 4, 1), ~first_part):
         history.merge(raw.where(part))
     assert_matches_statement(history.read(), "company_history", odd_lake)
+
+
+def test_a_company_version_ends_with_a_change_but_not_with_a_gap_in_the_data(spark, tmp_path):
+    names = {3: "Old", 4: None, 7: "New", 8: "Old"}
+    raw = [quote("A3", f"2025-01-0{day}", 1.0, longName=name) for day, name in names.items()]
+    history = CompanyHistory(spark, str(tmp_path / "history"), shards=2)
+    history.merge(frame(spark, "raw_quotes", raw))
+    days = F.day("valid_from"), F.day("valid_to")
+    versions = history.read().select("version", "company_name", *days)
+    assert_rows(versions, [(1, "Old", 3, 7), (2, "New", 7, 8), (3, "Old", 8, None)])
+
+
+def test_the_audit_finds_nothing_after_a_repair_with_infinite_prices(spark, table):
+    rows = [("03", "A3", 1.0, 0.0), ("03", "B3", 2.0, 0.0), ("03", "C3", math.inf, 0.0)]
+    rows += [("04", "A3", 1.5, 9.0), ("04", "B3", math.inf, 0.0), ("04", "C3", 3.0, 0.0)]
+    stored = [refined_row(f"2025/01/{day}", *values) for day, *values in rows]
+    table.publish(frame(spark, "refined_quotes", stored))
+    assert_rows(stored_change_audit(table.stored()).select("ticker"), [("A3",)])
+    repair_changes(table, [("2025", "01", "04")])
+    assert stored_change_audit(table.stored()).isEmpty()
+    assert_rows(table.stored().select(PRICE_CHANGE), [(0.5,), *[(0.0,)] * 5])
+
+
+def test_volumes_are_filled_on_the_days_that_have_captures(spark, table, tmp_path):
+    keys = [("03", "A3"), ("04", "A3"), ("04", "B3"), ("4", "A3")]
+    stored = [refined_row(f"2025/01/{day}", ticker, 1.0, 7.0) for day, ticker in keys]
+    table.publish(frame(spark, "refined_quotes", stored))
+    before = data_files(table.files.location)
+    captures = [("A3", "04 12:00", 5), ("A3", "04 13:00", -6), ("C3", "04", 1), ("A3", "07", 2)]
+    raw = [quote(ticker, f"2025-01-{time}", 2.0, volume=n) for ticker, time, n in captures]
+    raw = write_file(tmp_path / "raw/a.parquet", "raw_quotes", raw)
+    for _ in range(2):
+        assert fill_volume(spark, [raw], "lake", table.view.name) == [("2025", "01", "04")]
+    filled = table.published().select("dat_dia_rffc", "ticker", PRICE, PRICE_CHANGE, "volume")
+    assert_rows(filled, [(*key, 1.0, 7.0, "-6" if key == ("04", "A3") else None) for key in keys])
+    assert len(before.items() & data_files(table.files.location).items()) == 2
+
+
+def test_a_late_merge_can_end_a_price_version_or_show_that_it_never_was_one(spark, tmp_path):
+    # The hour of capture, which is also the file's id and price, and the hour of landing.
+    landings = {10: 11, 12: 15, 13: 14, 16: 17, 9: 18}
+    raw = frame(spark, "raw_quotes", [quote("A3", f"2025-01-03 {n:02d}", n, n) for n in landings])
+    log = [{"file_id": n, "landed_at": at(f"2025-01-03 {hour}")} for n, hour in landings.items()]
+    versions = PriceVersions(spark, str(tmp_path / "versions"))
+    for files in (log[:2], log[1:]):
+        versions.merge(raw, frame(spark, "landed_files", files))
+    periods = versions.read().select("version", "price", F.hour("known_from"), F.hour("known_to"))
+    assert_rows(periods, [(1, 10.0, 11, 14), (2, 13.0, 14, 17), (3, 16.0, 17, None)])
+    for hour, prices in {10: [], 14: [(13.0,)], 23: [(16.0,)]}.items():
+        assert_rows(versions.as_of(at(f"2025-01-03 {hour}")).select("price"), prices)

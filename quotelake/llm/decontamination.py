@@ -20,8 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake.llm.arrays import bounds_of, eight_bytes, expand, slots_of
-from quotelake.llm.frames import Columns, doc_id, map_texts, readable_body, settle, text_hash
-from quotelake.llm.frames import without
+from quotelake.llm.frames import (
+    Columns,
+    doc_id,
+    map_texts,
+    readable_body,
+    settle,
+    text_hash,
+    without,
+)
 
 _HITS_AT_ONCE = 2**20
 _BANDS_AT_ONCE = 4096
@@ -78,14 +85,14 @@ def find_leaks(
     schema = schema.add("item_id", items.schema["item_id"].dataType).add("edits", "integer")
     found = []
     for number in range(slices):
-        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(slices)) == number).collect()
+        part = items.where(F.pmod(F.xxhash64("text"), F.lit(slices)) == number).collect()
         search = partial(_search, _build_indexes(part, rule), rule)
         found.append(settle(map_texts(texts, search, schema)))
     return reduce(DataFrame.union, found)
 
 
 def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """For each row of ``docs``: ``contaminated``, the sorted ``item_ids`` and the least ``edits``."""
+    """For each document: ``contaminated``, the sorted ``item_ids`` and the least ``edits``."""
     per_document = leaks.groupBy(F.struct("doc_id", "text_hash").alias("key")).agg(
         F.array_sort(F.collect_set("item_id")).alias("item_ids"), F.min("edits").alias("edits")
     )

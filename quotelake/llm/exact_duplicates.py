@@ -21,8 +21,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm.arrays import chunks
-from quotelake.llm.frames import Columns, arrow_schema, body, broadcast_if_small, doc_id, map_batches
-from quotelake.llm.frames import settle, text_hash, without, write_table
+from quotelake.llm.frames import (
+    Columns,
+    arrow_schema,
+    body,
+    broadcast_if_small,
+    doc_id,
+    map_batches,
+    settle,
+    text_hash,
+    without,
+    write_table,
+)
 from quotelake.sources.scratch import new_folder
 
 # The directory has at most 2**MAX_DEPTH slots. Buckets at that depth grow instead of splitting.
@@ -117,8 +127,8 @@ def exact_duplicate_groups(docs: DataFrame, index: HashIndex | None = None) -> D
     """Group the rows whose texts are identical. An ``index`` must have been built from ``docs``.
 
     Returns, for each row, ``doc_id``, ``text_hash``, ``keep_id`` (its group's greatest id),
-    ``group_size``, ``kept`` (whether ``keep_id`` is its own) and ``text_sha256``. A null text equals
-    an empty one. Repeated rows all count and get the same answer. A null id is below all others.
+    ``group_size``, ``kept`` (whether ``keep_id`` is its own) and ``text_sha256``. A null text
+    equals an empty one. Repeated rows all count and get one answer. A null id is below all others.
     """
     index = index or HashIndex.build(docs)
     # The owners have compared all bytes, so a row's text is needed again only to tell it from the
@@ -143,7 +153,7 @@ def _hashed(docs: DataFrame, hash_function: HashFunction) -> DataFrame:
 
 
 def _load_by_prefix(rows: DataFrame, bucket_bytes: int) -> np.ndarray:
-    """The bytes of distinct texts under each hash prefix, three bits finer than even buckets need."""
+    """The bytes of distinct texts under each hash prefix, three bits finer than mean buckets."""
     texts = settle(rows.select("hash", F.octet_length("text").alias("bytes")).distinct())
     total = texts.agg(F.sum("bytes")).first()[0] or 0
     depth = min((total // bucket_bytes).bit_length() + 3, MAX_DEPTH)
@@ -165,7 +175,8 @@ def _chain_entries(schema: pa.Schema) -> Callable:
                     chain.append(row)
                 else:
                     entry["group_size"] += row["group_size"]
-                    entry["keep_id"] = max({entry["keep_id"], row["keep_id"]} - {None}, default=None)
+                    ids = {entry["keep_id"], row["keep_id"]} - {None}
+                    entry["keep_id"] = max(ids, default=None)
             for link, entry in enumerate(sorted(chain, key=itemgetter("text"))):
                 yield {**entry, "link": link}
 

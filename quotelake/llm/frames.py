@@ -42,7 +42,7 @@ def text_hash() -> Column:
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose ``doc_id`` and ``text_hash`` are not in ``dropped``."""
+    """The rows of ``docs``, unchanged, whose ``doc_id`` and ``text_hash`` are not ``dropped``."""
     keys = settle(dropped.select(F.struct("doc_id", "text_hash").alias("key")).distinct())
     wrapped = docs.select(F.struct(doc_id(), text_hash()).alias("key"), F.struct("*").alias("row"))
     return wrapped.join(broadcast_if_small(keys, 48 * keys.count()), "key", "anti").select("row.*")

@@ -21,7 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.arrays import chunks, eight_bytes, flat_bytes, list_column, owners_of, slots_of
-from quotelake.llm.frames import Columns, doc_id, map_texts, readable_body, settle, text_hash, without
+from quotelake.llm.frames import (
+    Columns,
+    doc_id,
+    map_texts,
+    readable_body,
+    settle,
+    text_hash,
+    without,
+)
 from quotelake.operators.joins import look_up
 
 UNDETERMINED = "und"
@@ -67,10 +75,10 @@ class LanguageModel:
     def weigh(self, batch: pa.RecordBatch) -> Columns:
         """For each ``text``, the log-likelihood of each language against random bytes."""
         buckets, bounds = _trigrams(batch["text"])
-        filled = np.diff(bounds) > 0
+        filled = np.flatnonzero(np.diff(bounds))
         logs = np.zeros((len(batch), len(self.languages)))
         for language, ratios in enumerate(self.log_ratios):
-            logs[filled, language] = np.add.reduceat(ratios[buckets], bounds[:-1][filled], dtype=float)
+            logs[filled, language] = np.add.reduceat(ratios[buckets], bounds[filled], dtype=float)
         each_row = np.arange(len(batch) + 1) * len(self.languages)
         return {"likelihoods": list_column(logs.ravel() / _OVERLAP, each_row)}
 
@@ -110,7 +118,8 @@ def identify_languages(
     given = {"declared": declared, "host": host}
     named = (F.lower(F.col(c) if c else F.lit(None)).alias(name) for name, c in given.items())
     schema = "doc_id long, text_hash long, declared string, host string, likelihoods array<double>"
-    rows = map_texts(docs.select(doc_id(), text_hash(), readable_body(), *named), model.weigh, schema)
+    texts = docs.select(doc_id(), text_hash(), readable_body(), *named)
+    rows = map_texts(texts, model.weigh, schema)
     readable = F.coalesce(F.array_max("likelihoods") > 0, F.lit(False))
     ancestors = {"suffix": F.substring_index("host", ".", -1), "domain": _domain(F.col("host"))}
     rows = settle(_with_shares(rows, "likelihoods", "own").withColumns(ancestors))
@@ -127,9 +136,10 @@ def identify_languages(
 
     def smoothed(key: str, parent: Column) -> Column:
         tally = F.col(f"{key}_tally")
-        others = F.zip_with(tally["votes"], "own", lambda all_, own: F.greatest(all_ - own, F.lit(0)))
+        others = F.zip_with(tally["votes"], "own", lambda n, own: F.greatest(n - own, F.lit(0)))
         size = tally["rows"] - 1 + strength
-        return F.coalesce(F.zip_with(others, parent, lambda n, p: (n + strength * p) / size), parent)
+        shares = F.zip_with(others, parent, lambda n, p: (n + strength * p) / size)
+        return F.coalesce(shares, parent)
 
     prior = smoothed("host", smoothed("domain", smoothed("suffix", overall)))
     # By Bayes' rule, P(declared | language) is proportional to this ratio.

@@ -125,7 +125,8 @@ def _round_in_tree(undecided: DataFrame, most_leaves: int, fan_in: int) -> DataF
     columns, decided, leaves_per_node = undecided.columns, [], 1
     while leaves_per_node < most_leaves * fan_in:
         node = F.xxhash64("source", F.expr(f"pmod(lot, leaves) div {leaves_per_node:d}"))
-        level = undecided.withColumns({"node": node, "draw": uniform("lot", F.lit(leaves_per_node))})
+        draw = uniform("lot", F.lit(leaves_per_node))
+        level = undecided.withColumns({"node": node, "draw": draw})
         played = settle(map_groups(level, "node", ["lot"], _duels, level.schema).select(columns))
         decided.append(played.where("chance IN (0, 1)"))
         undecided = played.where("chance NOT IN (0, 1)")

@@ -25,10 +25,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.arrays import binary_column, chunks, list_column, mix, wrapping_sums
-from quotelake.llm.arrays import flat_bytes
-from quotelake.llm.frames import Columns, arrow_schema, body, broadcast_if_small, doc_id
-from quotelake.llm.frames import map_groups, map_texts, settle, text_hash, without
+from quotelake.llm.arrays import binary_column, chunks, flat_bytes, list_column, mix, wrapping_sums
+from quotelake.llm.frames import (
+    Columns,
+    arrow_schema,
+    body,
+    broadcast_if_small,
+    doc_id,
+    map_groups,
+    map_texts,
+    settle,
+    text_hash,
+    without,
+)
 from quotelake.llm.superminhash import band_buckets, band_height, parities, shingle_sets, signatures
 from quotelake.operators.components import component_roots
 from quotelake.operators.joins import look_up
@@ -82,7 +91,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     labelled = _relabel(members.withColumn("label", F.col("node")), first)
     second = component_roots(_verify(_remaining_pairs(labelled, similarity), texts, similarity))
 
-    labels = _relabel(_relabel(nodes.select("set_hash", F.col("node").alias("label")), first), second)
+    labels = nodes.select("set_hash", F.col("node").alias("label"))
+    labels = _relabel(_relabel(labels, first), second)
     component = F.coalesce("label", "doc_id")
     return sketches.join(labels, "set_hash", "left").select(
         "doc_id",
@@ -156,8 +166,9 @@ def _remaining_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
         _blocks(total - largest).alias("other_blocks"),
     )
     in_main, others = F.col("label") == F.col("main_label"), F.col("other_blocks")
-    block = F.when(in_main, others + _own_block("main_blocks")).otherwise(_own_block("other_blocks"))
     # Blocks of the largest group come last, and need not meet each other.
+    main_block = others + _own_block("main_blocks")
+    block = F.when(in_main, main_block).otherwise(_own_block("other_blocks"))
     to_meet = F.when(in_main, others).otherwise(others + F.col("main_blocks"))
     meetings = look_up(members, mixed.where(others > 0), ["bucket"]).select(
         "*", block.alias("block"), F.explode(F.sequence(F.lit(0), to_meet - 1)).alias("met")
@@ -207,8 +218,8 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     asked = pairs.select("tile", "partner", "partner_label", F.lit(None))
     seats = asking.union(asked).groupBy("tile", "node", "label")
     seats = settle(seats.agg(F.collect_list("partner").alias("partners")))
-    needed = texts.join(broadcast_if_small(seats.select("node"), 16 * seats.count()), "node", "semi")
-    schema = arrow_schema(_LINK)
+    seated_nodes = broadcast_if_small(seats.select("node"), 16 * seats.count())
+    needed, schema = texts.join(seated_nodes, "node", "semi"), arrow_schema(_LINK)
 
     def with_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for chunk in chunks(batches):

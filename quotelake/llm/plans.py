@@ -91,7 +91,7 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in sixteen shards of near-equal bytes that keep equal texts together."""
+    """Each document's place in sixteen shards of near-equal bytes, with equal texts together."""
     measured = read_corpus_table(spark, data_dir).select(
         "doc_id",
         stored_size().alias("size"),

@@ -10,19 +10,26 @@ share of it, and their parameters are averaged.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.arrays import Words, bounds_of, list_column, owners_of, split_words
-from quotelake.llm.frames import Columns, body, bounded_sample, broadcast_if_small, doc_id
-from quotelake.llm.frames import map_texts, settle
+from quotelake.llm.frames import (
+    Columns,
+    body,
+    bounded_sample,
+    broadcast_if_small,
+    doc_id,
+    map_texts,
+    settle,
+)
 
 _WORD_SLOTS, _METADATA_SLOTS, _STRUCTURE_SLOTS = 2**15, 2**10, 32
 _SLOTS = _WORD_SLOTS + _METADATA_SLOTS + _STRUCTURE_SLOTS
@@ -91,7 +98,8 @@ class FactorisationMachine:
         with a null or without a document are skipped. Without any, every score is near one half.
         """
         usable = labels.select(doc_id(), F.col("label").cast("double")).dropna()
-        sample = settle(bounded_sample(usable, training.max_examples, "doc_id", F.lit(training.seed)))
+        lot = "doc_id", F.lit(training.seed)
+        sample = settle(bounded_sample(usable, training.max_examples, *lot))
         labelled = _inputs(docs, metadata).join(
             broadcast_if_small(sample, 24 * sample.count()), "doc_id"
         )
@@ -107,7 +115,7 @@ class FactorisationMachine:
             shares = examples.groupBy(F.pmod("lot", F.lit(tasks)))
             trained = shares.applyInArrow(_epoch(parameters, training, epoch), "parameters binary")
             results = sorted(trained.toArrow()["parameters"].to_pylist())
-            parameters = np.mean([np.frombuffer(one, np.float32) for one in results], 0).reshape(shape)
+            parameters = np.frombuffer(b"".join(results), np.float32).reshape(-1, *shape).mean(0)
         return cls(parameters, tuple(metadata))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -141,10 +149,10 @@ def extract_features(batch: pa.RecordBatch) -> Features:
     structure_cells = first_cells + _METADATA_SLOTS + np.arange(structure.shape[1])
     cells = np.concatenate([cells, metadata_cells.ravel(), structure_cells.ravel()])
     word_values = _WORDS_NORM * np.sqrt(counts / np.diff(words.bounds)[text])
-    values = np.concatenate([word_values, np.ones(hashed.size), structure.ravel()], dtype=np.float32)
+    values = np.concatenate([word_values, np.ones(hashed.size), structure.ravel()])
     order = np.argsort(cells, kind="stable")
     text, slots = np.divmod(cells[order], _SLOTS)
-    return Features(slots, values[order], bounds_of(np.bincount(text)))
+    return Features(slots, values[order].astype(np.float32), bounds_of(np.bincount(text)))
 
 
 def _structure(words: Words, word_cells: np.ndarray, distinct_words: np.ndarray) -> np.ndarray:
@@ -173,7 +181,7 @@ def _structure(words: Words, word_cells: np.ndarray, distinct_words: np.ndarray)
 
 
 def _inputs(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
-    hashed: list[Column] = [F.xxhash64(F.lit(name), F.col(name).cast("string")) for name in metadata]
+    hashed = [F.xxhash64(F.lit(name), F.col(name).cast("string")) for name in metadata]
     return docs.select(doc_id(), body(), F.array(*hashed).cast("array<long>").alias("metadata"))
 
 
@@ -190,7 +198,7 @@ def _feature_lists(batch: pa.RecordBatch) -> Columns:
     return {"slots": list_column(slots, bounds), "values": list_column(values, bounds)}
 
 
-def _epoch(start: np.ndarray, training: Training, number: int):
+def _epoch(start: np.ndarray, training: Training, number: int) -> Callable:
     """A task's epoch: AdaGrad on the logistic loss, repeating a share that is very small."""
 
     def train(share: pa.Table) -> pa.Table:

@@ -15,8 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.arrays import Words, binary_column, bounds_of, hash_runs, list_column, mix
-from quotelake.llm.arrays import owners_of, split_words
+from quotelake.llm.arrays import (
+    Words,
+    binary_column,
+    bounds_of,
+    hash_runs,
+    list_column,
+    mix,
+    owners_of,
+    split_words,
+)
 from quotelake.llm.frames import Columns, doc_id, map_texts, readable_body, settle
 from quotelake.operators.joins import look_up
 
@@ -121,7 +129,8 @@ def _cut(rule: SpanRule, batch: pa.RecordBatch) -> Columns:
     listing_text = owners_of(bounds_of(listed.value_lengths().fill_null(0).to_numpy()))
     seen_before = _in_text(listing_text, listed.flatten().to_numpy())
     repeats = ~spans.first_in_text() | np.isin(_in_text(spans.texts, spans.hashes), seen_before)
-    opened, closed = (np.bincount(at[repeats], minlength=sentences + 1) for at in (spans.starts, spans.ends))
+    opened = np.bincount(spans.starts[repeats], minlength=sentences + 1)
+    closed = np.bincount(spans.ends[repeats], minlength=sentences + 1)
     gone = np.cumsum(opened - closed)[:-1] > 0
 
     # A sentence takes the white space after it along.

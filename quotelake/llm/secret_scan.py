@@ -18,13 +18,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.arrays import bounds_of, owners_of
-from quotelake.llm.frames import Columns, bounded_sample, doc_id, map_batches, map_texts
-from quotelake.llm.frames import readable_body, settle
+from quotelake.llm.frames import (
+    Columns,
+    bounded_sample,
+    doc_id,
+    map_batches,
+    map_texts,
+    readable_body,
+    settle,
+)
 
 # Each kind's pattern, the group that holds the secret, and that group's least length.
 PATTERNS = {
     "assign": (
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]"""
+        r"""\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         2,
         8,
     ),

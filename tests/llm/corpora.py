@@ -42,8 +42,9 @@ def edited(text, seed, changes):
 
 
 def documents(spark, rows, partitions=3):
-    """Rows of id, text and optionally language and source, with extra columns that must not matter."""
-    table = pa.Table.from_pylist([dict(zip(SCHEMA.names, row, strict=False)) for row in rows], SCHEMA)
+    """Rows of id, text and optionally language and source, plus columns that must not matter."""
+    records = [dict(zip(SCHEMA.names, row, strict=False)) for row in rows]
+    table = pa.Table.from_pylist(records, SCHEMA)
     for name in CLASHING:
         table = table.append_column(name, pa.array(["extra"] * len(table), pa.string()))
     return spark.createDataFrame(table).repartition(partitions)

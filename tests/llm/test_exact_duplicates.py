@@ -47,7 +47,8 @@ def test_groups_are_exact_even_if_hashes_collide(spark, tmp_path, hash_function)
     assert index.entries.select("bucket").distinct().count() > 1
 
     later = documents(spark, [(1, "hot"), (2, "hut"), (3, None)])
-    assert counted(HashIndex.open(spark, folder, hash_function).unseen(later), "text") == {("hut",): 1}
+    reopened = HashIndex.open(spark, folder, hash_function)
+    assert counted(reopened.unseen(later), "text") == {("hut",): 1}
 
 
 def test_dropping_keeps_rows_unchanged(spark):

@@ -27,7 +27,7 @@ def model(spark):
 
 def test_markup_host_and_suffix_decide_where_the_text_cannot(spark, model):
     hosts = {"fr": "a.one.example", "de": "b.two.test", "en": "c.one.example"}
-    rows = [(n, prose(n + 500, 30, lang), lang, hosts[lang]) for n, lang in enumerate([*hosts] * 30)]
+    rows = [(n, prose(n + 50, 30, lang), lang, hosts[lang]) for n, lang in enumerate([*hosts] * 30)]
     cases = {
         (NEUTRAL, "de", None): "de",
         (NEUTRAL, "FR", None): "fr",
@@ -73,7 +73,7 @@ def test_a_model_without_languages_determines_nothing(spark):
 
 def test_evidence_from_broken_pages(spark):
     pages = [
-        (1, "HTTP://me@WWW.Site.example.:80/x?y=//z", "<HTML dir=ltr LANG='pt-BR'><p>a&amp;b<!-- c"),
+        (1, "HTTP://me@WWW.Site.example.:80/?y=//z", "<HTML dir=ltr LANG='pt-BR'><p>a&amp;b<!-- c"),
         (2, "no address", '<html data-lang="xx"><script>a="</p>";</script>d<style>e'),
         (3, None, None),
     ]

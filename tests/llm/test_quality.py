@@ -70,5 +70,6 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, sample_lake):
     found = {row.doc_id: row for row in quality_scores(spark, sample_lake).collect()}
     held_out = [(found[r["doc_id"]], r["quality"]) for r in labels if found[r["doc_id"]].held_out]
     for quality in (0, 1):
-        assert np.mean([row.predicted == label for row, label in held_out if label == quality]) > 0.9
+        right = [row.predicted == label for row, label in held_out if label == quality]
+        assert np.mean(right) > 0.9
     assert all(row.predicted == (row.score >= 0.3) for row in found.values())

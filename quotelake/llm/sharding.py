@@ -75,8 +75,11 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write ``assign_shards``' rows to a new folder, with one Parquet file per shard in slot order."""
-    ordered = sharded.repartition("shard").sortWithinPartitions("shard", "slot")
+    """Write ``assign_shards``' rows to a new folder, with a subfolder for each shard.
+
+    Many tasks share a large shard. Its files, in the order of their names, are in slot order.
+    """
+    ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
 
 

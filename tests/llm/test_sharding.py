@@ -61,14 +61,15 @@ def test_a_giant_group_leaves_the_other_shards_even():
 
 
 def test_groups_fill_shards_of_a_fixed_capacity(spark, tmp_path):
-    sizes = {"a": [3000, 3001], "b": [5003], None: [2000, 2000], "d": [3990], "e": [900], "f": [10001]}
+    sizes = {"a": [3000, 3001], "b": [5003], None: [2000, 2000]}
+    sizes |= {"d": [3990], "e": [900], "f": [10001]}
     rows = [(None, "x" * (size - 1), None, name) for name, own in sizes.items() for size in own]
     sharded = assign_shards(documents(spark, rows), capacity=10_000, group=F.col("source"))
     expected = {("f", 0), ("a", 1), ("d", 1), ("b", 2), (None, 2), ("e", 2)}
     assert set(counted(sharded, "source", "shard")) == expected
     write_shards(sharded, str(tmp_path / "shards"))
-    (file,) = (tmp_path / "shards/shard=2").glob("*.parquet")
-    assert pq.read_table(file)["slot"].to_pylist() == [0, 1, 2, 3]
+    files = sorted((tmp_path / "shards/shard=2").glob("*.parquet"))
+    assert sum((pq.read_table(file)["slot"].to_pylist() for file in files), []) == [0, 1, 2, 3]
 
 
 def test_odd_rows_each_get_a_slot(spark):

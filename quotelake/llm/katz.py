@@ -12,7 +12,7 @@ Nothing that grows with the vocabulary is broadcast or collected.
 import json
 import math
 from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
 
 import numpy as np
@@ -25,8 +25,7 @@ from quotelake.llm.arrays import bounds_of, chunks, mix, split_words
 from quotelake.llm.frames import Columns, arrow_schema, body, doc_id, map_batches, map_texts
 from quotelake.llm.frames import settle, write_table
 from quotelake.llm.packed_tables import TABLE, Layout, distinct, numbers, single_rows, sums_by_place
-from quotelake.sources.filesystem import FileSystem
-from quotelake.sources.scratch import new_folder, shared_folder
+from quotelake.sources.scratch import new_folder
 
 # Stand-ins for a word's hash: what precedes a text's first word, and what follows its last.
 _BEGIN, _END = np.uint64(0x243F6A8885A308D3), np.uint64(0xA4093822299F31D0)
@@ -40,7 +39,19 @@ _COUNTS, _CONTEXTS = "counts", "contexts"
 _Name = tuple[str, int]
 
 
-def tokenize(docs: DataFrame, learn: Column | None = None, block_bytes: int = 2**23) -> DataFrame:
+@dataclass(frozen=True)
+class Corpus:
+    """Tokenised documents, a block of them to a row.
+
+    It remembers what each table has answered for its blocks, so that scoring the corpus that a
+    model was fitted on repeats none of the fit's look-ups.
+    """
+
+    blocks: DataFrame
+    answers: dict[str, DataFrame] = field(default_factory=dict)
+
+
+def tokenize(docs: DataFrame, learn: Column | None = None, block_bytes: int = 2**23) -> Corpus:
     """Turn documents into blocks of tokens, for ``KatzModel`` to learn from and to score.
 
     Tokens are the words between ASCII white space, A to Z lower-cased, and one end mark; a null
@@ -50,7 +61,7 @@ def tokenize(docs: DataFrame, learn: Column | None = None, block_bytes: int = 2*
     learned = F.lit(True) if learn is None else F.coalesce(learn, F.lit(False))
     texts = docs.select(doc_id(), learned.alias("learned"), body())
     blocks = map_texts(texts, _encode_block, _BLOCK, block_bytes)
-    return settle(blocks.withColumn("block", F.monotonically_increasing_id()))
+    return Corpus(settle(blocks.withColumn("block", F.monotonically_increasing_id())))
 
 
 def good_turing_discounts(grams_seen: Mapping[int, int], reliable: int) -> list[float]:
@@ -95,19 +106,19 @@ class KatzModel:
     @classmethod
     def fit(
         cls,
-        blocks: DataFrame,
+        corpus: Corpus,
         order: int,
         folder: str | None = None,
         reliable: int = 5,
         part_tokens: int = 2**20,
     ) -> "KatzModel":
-        """Learn n-grams of up to ``order`` tokens from ``tokenize``'s blocks into a new folder.
+        """Learn n-grams of up to ``order`` tokens from a corpus into a new folder.
 
         Counts above ``reliable`` are not discounted. The tables get one partition for every
         ``part_tokens`` tokens. A context whose discounts free nothing is counted once more, so
         that no text is impossible. Without training texts, every token has probability one.
         """
-        spark = blocks.sparkSession
+        blocks, spark = corpus.blocks, corpus.blocks.sparkSession
         folder = folder or new_folder(spark, "katz")
         tokens = blocks.select(F.explode("lengths").alias("n")).agg(F.sum("n")).first()[0]
         parts = math.ceil((tokens or 1) / part_tokens)
@@ -118,13 +129,8 @@ class KatzModel:
         vocabulary = sum(words_seen.values())
         model = cls(folder, Statistics(parts, learned_tokens, vocabulary, freed or 1.0, discounts))
 
-        shared = shared_folder(spark)
-        with FileSystem(spark, shared).staging_folder(shared) as scratch:
-            answers = {}
-            for n in range(2, order + 1):
-                needed = [name for name in _tables(n)[:-1] if name not in answers]
-                answers |= {name: model._look_up(blocks, name, scratch) for name in needed}
-                model._write_weights(blocks, answers, n)
+        for n in range(2, order + 1):
+            model._write_weights(corpus, n)
         description = F.lit(json.dumps(asdict(model.statistics)))
         spark.range(1, numPartitions=1).select(description).write.text(f"{folder}/statistics")
         return model
@@ -134,16 +140,14 @@ class KatzModel:
         """Open a model that ``fit`` wrote."""
         return cls(folder, Statistics(**json.loads(spark.read.text(f"{folder}/statistics").first()[0])))
 
-    def score(self, blocks: DataFrame) -> DataFrame:
-        """Score each document in ``tokenize``'s blocks.
+    def score(self, corpus: Corpus) -> DataFrame:
+        """Score each document of a corpus.
 
         Returns ``doc_id``, ``learned``, ``n_tokens``, ``n_known`` (tokens seen in training),
         ``score`` (the log10 probability of the text) and, to compare it with, ``add_one_score``
         (the same under add-one smoothed counts of single words).
         """
         statistics, order = self.statistics, len(self.statistics.discounts)
-        scratch = new_folder(blocks.sparkSession, "katz-answers")
-        answers = {name: self._look_up(blocks, name, scratch) for name in _tables(order)}
 
         def score_block(block: _Block) -> Columns:
             per_text = partial(np.add.reduceat, indices=block.bounds[:-1])
@@ -158,23 +162,26 @@ class KatzModel:
                 "score": per_text(np.log10(_probabilities(statistics, block, order))),
             }
 
-        return self._with_answers(blocks, answers, score_block, _SCORES)
+        return self._with_answers(corpus, _tables(order), score_block, _SCORES)
 
-    def _look_up(self, blocks: DataFrame, name: _Name, scratch: str) -> DataFrame:
-        table = blocks.sparkSession.read.schema(TABLE).parquet(_path(self.folder, name))
-        layout = _layout(self.statistics.parts, name)
-        answers = layout.look_up(table, blocks, lambda row: _Block(row).keys(name)[0])
-        return write_table(answers, _path(scratch, name))
+    def _look_up(self, corpus: Corpus, name: _Name) -> DataFrame:
+        spark, path = corpus.blocks.sparkSession, _path(self.folder, name)
+        if path not in corpus.answers:
+            table = spark.read.schema(TABLE).parquet(path)
+            layout = _layout(self.statistics.parts, name)
+            answers = layout.look_up(table, corpus.blocks, lambda row: _Block(row).keys(name)[0])
+            corpus.answers[path] = write_table(answers, new_folder(spark, "katz-answers"))
+        return corpus.answers[path]
 
     def _with_answers(
         self,
-        blocks: DataFrame,
-        answers: Mapping[_Name, DataFrame],
+        corpus: Corpus,
+        names: list[_Name],
         function: Callable[["_Block"], Columns],
         schema: str,
     ) -> DataFrame:
-        """Apply ``function`` to each block, which then knows the tables' values for its keys."""
-        names, parts, target = list(answers), self.statistics.parts, arrow_schema(schema)
+        """Apply ``function`` to each block, which then knows the named tables' values."""
+        parts, target = self.statistics.parts, arrow_schema(schema)
 
         def apply(row: pa.Table, packets: pa.Table) -> pa.Table:
             block = _Block(row)
@@ -183,11 +190,12 @@ class KatzModel:
                 block.found[name] = _layout(parts, name).in_key_order(block.keys(name)[0], own)
             return pa.table(function(block), target)
 
-        tagged = (answers[name].withColumn("table", F.lit(n)) for n, name in enumerate(names))
-        answered = blocks.groupBy("block").cogroup(reduce(DataFrame.union, tagged).groupBy("block"))
-        return answered.applyInArrow(apply, schema)
+        answers = [self._look_up(corpus, name) for name in names]
+        tagged = (packets.withColumn("table", F.lit(n)) for n, packets in enumerate(answers))
+        by_block = reduce(DataFrame.union, tagged).groupBy("block")
+        return corpus.blocks.groupBy("block").cogroup(by_block).applyInArrow(apply, schema)
 
-    def _write_weights(self, blocks: DataFrame, answers: Mapping[_Name, DataFrame], n: int) -> None:
+    def _write_weights(self, corpus: Corpus, n: int) -> None:
         """Store the count and the backoff weight of each context of the n-grams."""
         statistics, name = self.statistics, (_CONTEXTS, n)
         layout = _layout(statistics.parts, name)
@@ -206,7 +214,7 @@ class KatzModel:
             extra, uncovered = freed == 0, np.maximum(1 - covered, np.finfo(float).eps)
             return np.column_stack([count + extra, (freed + extra) / (count + extra) / uncovered])
 
-        packets = self._with_answers(blocks, answers, shares, TABLE)
+        packets = self._with_answers(corpus, _tables(n)[:-1], shares, TABLE)
         write_table(layout.sum_by_key(packets, weigh), _path(self.folder, name))
 
 

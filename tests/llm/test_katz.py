@@ -65,8 +65,8 @@ def test_good_turing_discounts_by_hand():
 
 def test_a_stored_trigram_model_scores_other_texts(spark, tmp_path):
     texts = [prose(n, 3 * n) for n in range(80)]
-    blocks = tokenize(documents(spark, enumerate(texts)), block_bytes=4000)
-    KatzModel.fit(blocks, 3, str(tmp_path / "model"), part_tokens=2000)
+    corpus = tokenize(documents(spark, enumerate(texts)), block_bytes=4000)
+    KatzModel.fit(corpus, 3, str(tmp_path / "model"), part_tokens=2000)
     plain = PlainKatz(texts, 3)
     assert all(discounts[1] < 1 for discounts in plain.discounts)
     for context in [(BEGIN, BEGIN), ("th", "er"), ("never", "an"), plain.events(texts[9])[5][0]]:
@@ -81,17 +81,17 @@ def test_a_stored_trigram_model_scores_other_texts(spark, tmp_path):
 
 def test_odd_rows(spark):
     rows = odd_rows()
-    blocks = tokenize(documents(spark, rows), learn=F.col("doc_id") != 9003)
+    corpus = tokenize(documents(spark, rows), learn=F.col("doc_id") != 9003)
     plain = PlainKatz([text for number, text, *_ in rows if number not in (None, 9003)], 2)
-    scores = KatzModel.fit(blocks, 2).score(blocks).collect()
+    scores = KatzModel.fit(corpus, 2).score(corpus).collect()
     expected = sorted(plain.score(row[1]) for row in rows)
     assert sorted(row.score for row in scores) == pytest.approx(expected, rel=1e-9)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "only held out")]])
 def test_without_training_texts(spark, rows):
-    blocks = tokenize(documents(spark, rows), learn=F.lit(False))
-    scores = KatzModel.fit(blocks, 2).score(blocks).collect()
+    corpus = tokenize(documents(spark, rows), learn=F.lit(False))
+    scores = KatzModel.fit(corpus, 2).score(corpus).collect()
     assert list(map(tuple, scores)) == [(1, False, 4, 0, 0.0, 0.0)] * len(rows)
 
 

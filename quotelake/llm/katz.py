@@ -51,7 +51,7 @@ class Corpus:
     answers: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def tokenize(docs: DataFrame, learn: Column | None = None, block_bytes: int = 2**23) -> Corpus:
+def tokenize(docs: DataFrame, learn: Column | None = None, block_bytes: int = 2**24) -> Corpus:
     """Turn documents into blocks of tokens, for ``KatzModel`` to learn from and to score.
 
     Tokens are the words between ASCII white space, A to Z lower-cased, and one end mark; a null
@@ -278,12 +278,15 @@ def _encode_block(batch: pa.RecordBatch) -> Columns:
         tokens.append(np.insert(words.hashes(), words.bounds[1:], _END))
         lengths.append(np.diff(words.bounds) + 1)
     hashes, places = distinct(np.concatenate(tokens))
+    # Frequent words get low places, whose high bytes compress to almost nothing.
+    by_frequency = np.argsort(-np.bincount(places), kind="stable")
+    places = np.argsort(by_frequency).astype(np.int32)[places]
     byte_planes = places.view(np.uint8).reshape(-1, 4).T.tobytes()
     return {
         "doc_ids": [batch["doc_id"].to_pylist()],
         "learned": [batch["learned"].to_pylist()],
         "lengths": [np.concatenate(lengths)],
-        "words": [hashes.tobytes()],
+        "words": [hashes[by_frequency].tobytes()],
         "codes": [pa.compress(byte_planes, "zstd", asbytes=True)],
     }
 

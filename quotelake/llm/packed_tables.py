@@ -7,6 +7,7 @@ that partition packed into a binary value. However frequent a key is, a block se
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +56,7 @@ class Layout:
         bounds = bounds_of(sizes[sizes > 0])
         packets = {"part": np.flatnonzero(sizes), "keys": self._pack_keys(keys[order], bounds)}
         if values is not None:
-            packets["values"] = binary_column(values[order], bounds)
+            packets["values"] = _pack_values(values[order], bounds)
         return packets
 
     def sum_by_key(
@@ -68,7 +69,7 @@ class Layout:
             keys, places = distinct(self._keys(packets))
             sums = sums_by_place(places, len(keys), numbers(packets).reshape(len(places), -1).T)
             whole = np.array([0, len(keys)])
-            packed = [self._pack_keys(keys, whole), binary_column(finish(sums), whole)]
+            packed = [self._pack_keys(keys, whole), _pack_values(finish(sums), whole)]
             return pa.Table.from_arrays([packets["part"][:1], *packed], schema=schema)
 
         return sent.groupBy("part").applyInArrow(add_up, TABLE)
@@ -88,7 +89,7 @@ class Layout:
             places = pc.index_in(self._keys(asked), pa.array(known)).fill_null(len(known))
             values = np.append(numbers(stored), np.zeros(self.width)).reshape(-1, self.width)
             bounds = bounds_of(pc.binary_length(asked["keys"]).to_numpy()) // self.key_bytes
-            found = binary_column(values[places.to_numpy()], bounds)
+            found = _pack_values(values[places.to_numpy()], bounds)
             return pa.Table.from_arrays([asked["block"], asked["part"], found], schema=schema)
 
         requests = map_batches(blocks, ask, _REQUESTS, single_rows)
@@ -114,4 +115,12 @@ class Layout:
 
 def numbers(packets: pa.Table | pa.RecordBatch) -> np.ndarray:
     """All the values of some rows of a table."""
-    return flat_bytes(packets["values"])[0].view(np.float64)
+    frames = pa.py_buffer(flat_bytes(packets["values"])[0])
+    return np.frombuffer(pa.input_stream(frames, compression="zstd").read(), np.float64)
+
+
+def _pack_values(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A Zstandard frame for each range of rows. Most values are small counts, and shrink a lot."""
+    codec, values = pa.Codec("zstd"), np.ascontiguousarray(values)
+    frames = [codec.compress(values[start:end], asbytes=True) for start, end in pairwise(bounds)]
+    return pa.array(frames, pa.binary())

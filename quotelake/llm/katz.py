@@ -22,14 +22,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm.arrays import bounds_of, chunks, mix, split_words
-from quotelake.llm.frames import Columns, arrow_schema, body, doc_id, map_batches, map_texts
-from quotelake.llm.frames import settle, write_table
+from quotelake.llm.frames import (
+    Columns,
+    arrow_schema,
+    body,
+    doc_id,
+    map_batches,
+    map_texts,
+    settle,
+    write_table,
+)
 from quotelake.llm.packed_tables import TABLE, Layout, distinct, numbers, single_rows, sums_by_place
 from quotelake.sources.scratch import new_folder
 
 # Stand-ins for a word's hash: what precedes a text's first word, and what follows its last.
 _BEGIN, _END = np.uint64(0x243F6A8885A308D3), np.uint64(0xA4093822299F31D0)
-_BLOCK = "doc_ids array<long>, learned array<boolean>, lengths array<long>, words binary, codes binary"
+_BLOCK = (
+    "doc_ids array<long>, learned array<boolean>, lengths array<long>, words binary, codes binary"
+)
 _SCORES = (
     "doc_id long, learned boolean, n_tokens long, n_known long, add_one_score double, score double"
 )
@@ -138,7 +148,8 @@ class KatzModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
         """Open a model that ``fit`` wrote."""
-        return cls(folder, Statistics(**json.loads(spark.read.text(f"{folder}/statistics").first()[0])))
+        description = spark.read.text(f"{folder}/statistics").first()[0]
+        return cls(folder, Statistics(**json.loads(description)))
 
     def score(self, corpus: Corpus) -> DataFrame:
         """Score each document of a corpus.
@@ -223,7 +234,8 @@ def _probabilities(statistics: Statistics, block: "_Block", order: int) -> np.nd
     seen = statistics.discounted(order, block.values((_COUNTS, order))[:, 0])
     if order == 1:
         nothing_freed = all(discount == 1 for discount in statistics.discounts[0])
-        return np.where(seen > 0, seen, statistics.unknown_count) / (statistics.tokens + nothing_freed)
+        total = statistics.tokens + nothing_freed
+        return np.where(seen > 0, seen, statistics.unknown_count) / total
     context_count, weight = block.values((_CONTEXTS, order)).T
     shorter = _probabilities(statistics, block, order - 1) * np.where(context_count > 0, weight, 1)
     return np.divide(seen, context_count, out=shorter, where=seen > 0)

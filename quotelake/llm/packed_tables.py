@@ -92,8 +92,8 @@ class Layout:
             found = _pack_values(values[places.to_numpy()], bounds)
             return pa.Table.from_arrays([asked["block"], asked["part"], found], schema=schema)
 
-        requests = map_batches(blocks, ask, _REQUESTS, single_rows)
-        return requests.groupBy("part").cogroup(table.groupBy("part")).applyInArrow(answer, _ANSWERS)
+        requests = map_batches(blocks, ask, _REQUESTS, single_rows).groupBy("part")
+        return requests.cogroup(table.groupBy("part")).applyInArrow(answer, _ANSWERS)
 
     def in_key_order(self, keys: np.ndarray, answers: pa.Table) -> np.ndarray:
         """One block's answers as a row of values for each of the ``keys`` that it asked for."""

@@ -37,13 +37,12 @@ def start_stream(writer: DataStreamWriter, checkpoint: str, interval: str | None
 class KeyedSink:
     """Parquet rows of which, for each key, the greatest in ``order`` counts: by default the last.
 
-    A batch writes only its own rows, into one of a few folders that are used in turn. Before the
-    turn starts again, they are compacted into the partitions that they fall in. A replayed batch
-    overwrites its own folder, and compacting twice changes nothing.
+    A batch writes only its own rows, into one of ``compact_every`` folders that are used in turn;
+    that number is fixed for a table's life. Before the turn starts again, they are compacted into
+    the partitions that they fall in. A replayed batch overwrites its own folder, and compacting
+    twice changes nothing.
     """
 
-    BATCHES_PER_COMPACTION = 16
-
     def __init__(
         self,
         spark: SparkSession,
@@ -52,8 +51,9 @@ class KeyedSink:
         keys: Sequence[str],
         partition_column: str = "ref_date",
         order: Sequence[str] = ("batch_id",),
+        compact_every: int = 16,
     ):
-        self._spark, self._keys, self._order = spark, keys, order
+        self._spark, self._keys, self._order, self._turns = spark, keys, order, compact_every
         self._schema = StructType([*schema, *layout(batch_id=LONG)])
         self._recent = f"{location}/recent"
         self._compacted = PartitionedFolder(
@@ -62,7 +62,7 @@ class KeyedSink:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows. Every batch of the stream must call this, even if it has none."""
-        turn = batch_id % self.BATCHES_PER_COMPACTION
+        turn = batch_id % self._turns
         if batch_id and not turn:
             self._compacted.merge(self._read_recent(), self._latest)
         stamped = rows.withColumn("batch_id", F.lit(batch_id)).to(self._schema)
@@ -106,13 +106,13 @@ class LiveTable(ABC):
     keys: tuple[str, ...]
     order: tuple[str, ...] = ("batch_id",)
     partition_column = "ref_date"
+    compact_every = 16
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.removesuffix("/")
-        self.table = KeyedSink(
-            spark, f"{self.root}/table", self.schema, self.keys, self.partition_column, self.order
-        )
+        options = self.keys, self.partition_column, self.order, self.compact_every
+        self.table = KeyedSink(spark, f"{self.root}/table", self.schema, *options)
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:

@@ -113,6 +113,8 @@ class SectorTotals(LiveTable):
     )
     keys = ("ref_date", "ticker")
     order = CAPTURE_ORDER
+    # Every batch reads its dates back, so replaced captures must not pile up.
+    compact_every = 2
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)

@@ -80,8 +80,8 @@ LIVE_TABLES = {
 
 @pytest.mark.parametrize("name", LIVE_TABLES)
 def test_live_tables(spark, inbox, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(KeyedSink, "BATCHES_PER_COMPACTION", 2)
     kind, inputs = LIVE_TABLES[name]
+    monkeypatch.setattr(kind, "compact_every", 2)
     live = kind(spark, str(tmp_path / "live"))
 
     def run():
@@ -193,9 +193,8 @@ def test_a_sector_disappears_with_its_last_quote(spark, inbox, tmp_path):
 def test_a_sink_writes_only_its_batch_and_survives_a_stop_in_a_compaction(
     spark, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(KeyedSink, "BATCHES_PER_COMPACTION", 2)
     schema = layout(key=LONG, value=LONG, day=LONG)
-    sink = KeyedSink(spark, str(tmp_path), schema, ["key"], "day")
+    sink = KeyedSink(spark, str(tmp_path), schema, ["key"], "day", compact_every=2)
 
     def write(batch_id):
         rows = [(batch_id, 0, batch_id % 2), (99, batch_id, 0)]

@@ -13,6 +13,7 @@ where a text is too short to.
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +24,15 @@ from pyspark.sql import functions as F
 from quotelake.llm.arrays import chunks, eight_bytes, flat_bytes, list_column, owners_of, slots_of
 from quotelake.llm.frames import (
     Columns,
+    broadcast_if_small,
     doc_id,
+    map_batches,
     map_texts,
     readable_body,
     settle,
     text_hash,
     without,
 )
-from quotelake.operators.joins import look_up
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -38,7 +40,9 @@ MAX_LANGUAGES = 256
 _BUCKET_BITS = 16
 # Every byte is in three trigrams, which are therefore not three independent observations.
 _OVERLAP = 3
-_EVIDENCE = ["declared", "suffix", "domain", "host"]
+_ROW = "doc_id long, text_hash long, declared string, host string"
+_WEIGHED = f"{_ROW}, likelihoods array<double>, vote array<double>"
+_IDENTIFIED = f"{_ROW}, text_language string, language string, confidence double"
 
 
 @dataclass(frozen=True)
@@ -73,14 +77,19 @@ class LanguageModel:
         return cls(languages, np.log(counts / counts.mean(axis=1, keepdims=True), dtype=np.float32))
 
     def weigh(self, batch: pa.RecordBatch) -> Columns:
-        """For each ``text``, the log-likelihood of each language against random bytes."""
+        """For each ``text``, the log ``likelihoods`` of the languages against random bytes.
+
+        Its ``vote`` is shared out in proportion to them, and is nothing if none is above zero.
+        """
         buckets, bounds = _trigrams(batch["text"])
         filled = np.flatnonzero(np.diff(bounds))
         logs = np.zeros((len(batch), len(self.languages)))
         for language, ratios in enumerate(self.log_ratios):
             logs[filled, language] = np.add.reduceat(ratios[buckets], bounds[filled], dtype=float)
+        logs /= _OVERLAP
+        found = {"likelihoods": logs, "vote": _shares(logs) * (logs > 0).any(axis=1)[:, None]}
         each_row = np.arange(len(batch) + 1) * len(self.languages)
-        return {"likelihoods": list_column(logs.ravel() / _OVERLAP, each_row)}
+        return {name: list_column(values.ravel(), each_row) for name, values in found.items()}
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
@@ -117,44 +126,27 @@ def identify_languages(
     """
     given = {"declared": declared, "host": host}
     named = (F.lower(F.col(c) if c else F.lit(None)).alias(name) for name, c in given.items())
-    schema = "doc_id long, text_hash long, declared string, host string, likelihoods array<double>"
     texts = docs.select(doc_id(), text_hash(), readable_body(), *named)
-    rows = map_texts(texts, model.weigh, schema)
-    readable = F.coalesce(F.array_max("likelihoods") > 0, F.lit(False))
-    ancestors = {"suffix": F.substring_index("host", ".", -1), "domain": _domain(F.col("host"))}
-    rows = settle(_with_shares(rows, "likelihoods", "own").withColumns(ancestors))
-
-    each = range(len(model.languages))
-    votes = F.array(*(F.sum(F.col("own")[n]) for n in each)).cast("array<double>")
-    overall = [(count or 0) + 1 for count in rows.where(readable).agg(votes).first()[0]]
-    overall = F.lit([count / sum(overall) for count in overall]).cast("array<double>")
-    fused = rows
-    for key in _EVIDENCE:
-        tallies = rows.where(readable & F.col(key).isNotNull()).groupBy(key)
-        tally = F.struct(votes.alias("votes"), F.count("*").alias("rows")).alias(f"{key}_tally")
-        fused = look_up(fused, tallies.agg(tally), [key], "left")
-
-    def smoothed(key: str, parent: Column) -> Column:
-        tally = F.col(f"{key}_tally")
-        others = F.zip_with(tally["votes"], "own", lambda n, own: F.greatest(n - own, F.lit(0)))
-        size = tally["rows"] - 1 + strength
-        shares = F.zip_with(others, parent, lambda n, p: (n + strength * p) / size)
-        return F.coalesce(shares, parent)
-
-    prior = smoothed("host", smoothed("domain", smoothed("suffix", overall)))
-    # By Bayes' rule, P(declared | language) is proportional to this ratio.
-    markup = F.zip_with(smoothed("declared", overall), overall, lambda given, p: given / p)
-    context = F.zip_with(prior, markup, lambda p, m: F.log(p * m))
-    fused = fused.withColumn("joint", F.zip_with("likelihoods", context, lambda a, b: a + b))
-    confidence = F.when(readable, F.array_max("posterior")).otherwise(0.0)
-    return _with_shares(fused, "joint", "posterior").select(
-        "doc_id",
-        "text_hash",
-        *given,
-        _likeliest(model.languages, "likelihoods", readable).alias("text_language"),
-        _likeliest(model.languages, "joint", readable).alias("language"),
-        confidence.alias("confidence"),
-    )
+    rows = settle(map_texts(texts, model.weigh, _WEIGHED))
+
+    levels = {
+        "declared": F.col("declared"),
+        "suffix": F.substring_index("host", ".", -1),
+        "domain": _domain(F.col("host")),
+        "host": F.col("host"),
+    }
+    tallies = settle(_tally(rows, levels | {"corpus": F.lit("")}, len(model.languages)))
+    row_bytes = F.octet_length("name") + 8 * len(model.languages) + 48
+    sizes = dict(tallies.groupBy("level").agg(F.sum(row_bytes)).collect())
+    for level, name in levels.items():
+        votes = tallies.where(F.col("level") == level).drop("level").toDF("name", f"{level}_votes")
+        votes = broadcast_if_small(votes, sizes.get(level, 0))
+        rows = rows.withColumn("name", name).join(votes, "name", "left")
+
+    corpus = tallies.where("level = 'corpus'").first()
+    overall = np.ones(len(model.languages)) + (corpus.votes if corpus else 0)
+    fuse = partial(_fuse, model.languages, overall / overall.sum(), strength)
+    return map_batches(rows, fuse, _IDENTIFIED)
 
 
 def keep_languages(
@@ -172,17 +164,47 @@ def _domain(host: Column) -> Column:
     return F.when(under_registry, last[3]).otherwise(last[2])
 
 
-def _with_shares(rows: DataFrame, logs: str, name: str) -> DataFrame:
-    """Add the array of probabilities that are proportional to the exponentials of ``logs``."""
-    rows = rows.withColumn(name, F.array_max(logs))
-    rows = rows.withColumn(name, F.transform(logs, lambda log: F.exp(log - F.col(name))))
-    rows = rows.withColumn("total", F.aggregate(name, F.lit(0.0), lambda a, b: a + b))
-    return rows.withColumn(name, F.transform(name, lambda p: p / F.col("total"))).drop("total")
+def _tally(rows: DataFrame, levels: dict[str, Column], languages: int) -> DataFrame:
+    """The sum of the ``votes`` under each ``name`` of each ``level``."""
+    named = (F.struct(F.lit(key).alias("level"), levels[key].alias("name")) for key in levels)
+    ballots = rows.select("vote", F.inline(F.array(*named))).where("name IS NOT NULL")
+    votes = F.array(*(F.sum(F.col("vote")[n]) for n in range(languages))).cast("array<double>")
+    return ballots.groupBy("level", "name").agg(votes.alias("votes"))
 
 
-def _likeliest(languages: list[str], scores: str, readable: Column) -> Column:
-    place = F.array_position(scores, F.array_max(scores)).cast("int")
-    return F.when(readable, F.element_at(F.lit(languages), place)).otherwise(UNDETERMINED)
+def _fuse(
+    languages: list[str], overall: np.ndarray, strength: float, batch: pa.RecordBatch
+) -> Columns:
+    def matrix(column: str) -> np.ndarray:
+        values, present = np.zeros((len(batch), len(languages))), batch[column].is_valid()
+        shape = present.true_count, len(languages)
+        values[np.asarray(present)] = batch[column].flatten().to_numpy().reshape(shape)
+        return values
+
+    def smoothed(level: str, parent: np.ndarray) -> np.ndarray:
+        others = np.maximum(matrix(f"{level}_votes") - own, 0)
+        return (others + strength * parent) / (others.sum(axis=1, keepdims=True) + strength)
+
+    def likeliest(shares: np.ndarray) -> pa.Array:
+        winners = np.pad(shares, [(0, 0), (1, 0)]).argmax(axis=1)
+        return pa.array([UNDETERMINED, *languages]).take(winners)
+
+    own = matrix("vote")
+    prior = smoothed("host", smoothed("domain", smoothed("suffix", overall)))
+    # By Bayes' rule, P(declared | language) is proportional to this ratio.
+    markup = smoothed("declared", overall) / overall
+    posterior = _shares(matrix("likelihoods") + np.log(prior * markup)) * own.any(axis=1)[:, None]
+    return {
+        "text_language": likeliest(own),
+        "language": likeliest(posterior),
+        "confidence": posterior.max(axis=1, initial=0),
+    }
+
+
+def _shares(logs: np.ndarray) -> np.ndarray:
+    """For each row, the probabilities that are proportional to the exponentials of ``logs``."""
+    weights = np.exp(logs - logs.max(axis=1, keepdims=True, initial=-np.inf))
+    return weights / weights.sum(axis=1, keepdims=True)
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

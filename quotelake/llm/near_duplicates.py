@@ -7,9 +7,11 @@ parts of a bucket of bounded size:
 1. Each node is verified against its most similar earlier candidate. That joins nearly all of a
    group of near copies with one comparison per node.
 2. In buckets that still hold several groups, the nodes outside the largest group are screened
-   against all others, and what the screen cannot rule out is verified.
+   against all others, and what the screen cannot rule out is verified. Crowded buckets first
+   lose the nodes that have too many shingles of their own to link with any other, which removes,
+   in linear time, the documents that only share a common passage.
 
-The screen is a proven bound and verification uses the full sets, so the groups are those that
+Both filters are proven bounds and verification uses the full sets, so the groups are those that
 verifying every candidate pair would give.
 """
 
@@ -25,7 +27,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.arrays import binary_column, chunks, flat_bytes, list_column, mix, wrapping_sums
+from quotelake.llm.arrays import (
+    binary_column,
+    chunks,
+    flat_bytes,
+    list_column,
+    mix,
+    owners_of,
+    wrapping_sums,
+)
 from quotelake.llm.frames import (
     Columns,
     arrow_schema,
@@ -51,6 +61,7 @@ _SKETCH = (
     " buckets array<long>"
 )
 _PAIR = "tile long, node long, label long, partner long, partner_label long, distance long"
+_SHINGLE = "node long, n_shingles long, shingle long"
 _LINK = "label long, root long"
 
 
@@ -88,7 +99,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     members, texts = _bucket_members(nodes), docs.select(doc_id().alias("node"), body())
 
     first = component_roots(_verify(_nearest_pairs(members, similarity), texts, similarity))
-    labelled = _relabel(members.withColumn("label", F.col("node")), first)
+    hopeful = _without_loners(members, texts, similarity)
+    labelled = _relabel(hopeful.withColumn("label", F.col("node")), first)
     second = component_roots(_verify(_remaining_pairs(labelled, similarity), texts, similarity))
 
     labels = nodes.select("set_hash", F.col("node").alias("label"))
@@ -141,12 +153,43 @@ def _own_block(blocks: str) -> Column:
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """A row for each node and each bucket that it shares with another."""
     entries = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("nodes"), _load())
-    shared = sizes.where("nodes > 1").select("bucket", _blocks(F.col("load")).alias("blocks"))
+    least_size, blocks = F.min("n_shingles").alias("least_size"), _blocks(F.col("load"))
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("nodes"), least_size, _load())
+    shared = sizes.where("nodes > 1").select("bucket", "least_size", blocks.alias("blocks"))
     members = look_up(entries.drop("n_shingles"), shared, ["bucket"])
     return settle(members.join(nodes.select("node", "n_shingles", "parity"), "node"))
 
 
+def _texts_of(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of the nodes that some settled ``rows`` name."""
+    return texts.join(broadcast_if_small(rows.select("node"), 16 * rows.count()), "node", "semi")
+
+
+def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Take a node out of a crowded bucket if even the best partner there could not link with it.
+
+    That partner would have all the node's shingles that occur in any other crowded node, and no
+    more besides than it needs to be as large as the bucket's smallest.
+    """
+
+    def list_shingles(batch: pa.RecordBatch) -> Columns:
+        shingles, bounds = shingle_sets(batch["text"], similarity.words)
+        text = owners_of(bounds)
+        holder = {"node": batch["node"].take(text), "n_shingles": np.diff(bounds)[text]}
+        return {**holder, "shingle": shingles.view(np.int64)}
+
+    crowded, holder = F.col("blocks") > 1, ["node", "n_shingles"]
+    listed = map_texts(_texts_of(members.where(crowded), texts), list_shingles, _SHINGLE)
+    one_holder = [F.min(name).alias(name) for name in holder]
+    held = listed.groupBy("shingle").agg(*one_holder, F.count("*").alias("holders"))
+    private = settle(held.where("holders = 1").groupBy(holder).agg(F.count("*").alias("private")))
+
+    shared = F.col("n_shingles") - F.coalesce("private", F.lit(0))
+    sizes = F.col("n_shingles") + F.greatest("least_size", shared)
+    counted = members.join(broadcast_if_small(private, 32 * private.count()), holder, "left")
+    return counted.where(~crowded | similarity.allows(sizes, sizes - 2 * shared))
+
+
 def _nearest_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     """At most one pair per node: with the closest earlier node in any of its blocks."""
     tile, node = F.xxhash64("bucket", _own_block("blocks")), F.col("node")
@@ -218,8 +261,7 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     asked = pairs.select("tile", "partner", "partner_label", F.lit(None))
     seats = asking.union(asked).groupBy("tile", "node", "label")
     seats = settle(seats.agg(F.collect_list("partner").alias("partners")))
-    seated_nodes = broadcast_if_small(seats.select("node"), 16 * seats.count())
-    needed, schema = texts.join(seated_nodes, "node", "semi"), arrow_schema(_LINK)
+    schema = arrow_schema(_LINK)
 
     def with_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for chunk in chunks(batches):
@@ -233,8 +275,8 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         for some in batched(links, 10_000):
             yield pa.RecordBatch.from_arrays(list(zip(*some, strict=True)), schema=schema)
 
-    tiled = seats.join(needed, "node").repartition("tile").sortWithinPartitions("tile")
-    return tiled.mapInArrow(link, _LINK)
+    tiled = seats.join(_texts_of(seats, texts), "node").repartition("tile")
+    return tiled.sortWithinPartitions("tile").mapInArrow(link, _LINK)
 
 
 def _link_tile(seats: list[tuple], similarity: Similarity) -> list[tuple[int, int]]:

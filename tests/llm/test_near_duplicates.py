@@ -73,6 +73,20 @@ def test_groups_with_stragglers_chains_and_a_common_passage(spark, monkeypatch,
     assert counted(found, *columns) == brute_force(numbered, similarity)
 
 
+def test_documents_that_only_share_a_passage_are_not_screened_in_pairs(spark, monkeypatch):
+    screened, screen = [], near_duplicates._screen
+
+    def count_crowded(tiles, *arguments, **options):
+        screened.append(tiles.where("blocks > 1").count())
+        return screen(tiles, *arguments, **options)
+
+    monkeypatch.setattr(near_duplicates, "_BLOCK_NODES", 8)
+    monkeypatch.setattr(near_duplicates, "_screen", count_crowded)
+    texts = [f"{prose('common', 100)} {prose(n, 30)}" for n in range(200)]
+    assert near_duplicate_groups(documents(spark, enumerate(texts))).where("kept").count() == 200
+    assert screened[0] > 500 and screened[1] == 0
+
+
 def test_the_threshold_is_inclusive(spark):
     words = [f"w{n}" for n in range(121)]
     texts = [words[:20], words[:17], words[20:121], words[20:105]]

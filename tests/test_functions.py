@@ -102,6 +102,7 @@ def test_members_agree_with_python(spark, objects):
         text = value if value is None or isinstance(value, str) else json.dumps(value)
         return name, JSON_TYPES.get(type(value), "number"), text
 
+    objects = objects + [{"deep": [[[[[0]]]]], **payload} for payload in objects]
     members = evaluate(spark, payloads.json_members, map(json.dumps, objects))
     assert members == [[member(*item) for item in payload.items()] for payload in objects]
 

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.arrays import chunks, eight_bytes, flat_bytes, list_column, owners_of, slots_of
 from quotelake.llm.frames import (
+    BROADCAST_BYTES,
     Columns,
-    broadcast_if_small,
     doc_id,
     map_batches,
     map_texts,
@@ -33,6 +33,7 @@ from quotelake.llm.frames import (
     text_hash,
     without,
 )
+from quotelake.llm.salting import salted_join
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -139,9 +140,9 @@ def identify_languages(
     row_bytes = F.octet_length("name") + 8 * len(model.languages) + 48
     sizes = dict(tallies.groupBy("level").agg(F.sum(row_bytes)).collect())
     for level, name in levels.items():
-        votes = tallies.where(F.col("level") == level).drop("level").toDF("name", f"{level}_votes")
-        votes = broadcast_if_small(votes, sizes.get(level, 0))
-        rows = rows.withColumn("name", name).join(votes, "name", "left")
+        tally = tallies.where(F.col("level") == level).drop("level")
+        rows = _with_votes(rows.withColumn("name", name), tally, sizes.get(level) or 0)
+        rows = rows.withColumnRenamed("votes", f"{level}_votes")
 
     corpus = tallies.where("level = 'corpus'").first()
     overall = np.ones(len(model.languages)) + (corpus.votes if corpus else 0)
@@ -165,11 +166,18 @@ def _domain(host: Column) -> Column:
 
 
 def _tally(rows: DataFrame, levels: dict[str, Column], languages: int) -> DataFrame:
-    """The sum of the ``votes`` under each ``name`` of each ``level``."""
+    """The ``voters`` and the sum of their ``votes`` under each ``name`` of each ``level``."""
     named = (F.struct(F.lit(key).alias("level"), levels[key].alias("name")) for key in levels)
-    ballots = rows.select("vote", F.inline(F.array(*named))).where("name IS NOT NULL")
+    ballots = rows.select("vote", F.inline(F.array(*named)))
     votes = F.array(*(F.sum(F.col("vote")[n]) for n in range(languages))).cast("array<double>")
-    return ballots.groupBy("level", "name").agg(votes.alias("votes"))
+    return ballots.groupBy("level", "name").agg(votes.alias("votes"), F.count("*").alias("voters"))
+
+
+def _with_votes(rows: DataFrame, tally: DataFrame, tally_bytes: int) -> DataFrame:
+    """Add the ``votes`` under each row's ``name``. A null name has none."""
+    if tally_bytes <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(tally), "name", "left").drop("voters")
+    return salted_join(rows, tally, ["name"], "left", counted="voters").drop("voters")
 
 
 def _fuse(

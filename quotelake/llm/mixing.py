@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake.llm.frames import WORD, Columns, body, doc_id, map_groups, settle, text_hash, uniform
+from quotelake.llm.salting import salted_join
 from quotelake.operators.ordering import with_positions
 from quotelake.sources.tables import small_table
 
@@ -74,12 +75,14 @@ def plan_mix(
         F.sum(words).alias("source_size"), F.ceil(F.count("*") / fan_in).alias("leaves")
     )
     sources = settle(weights(sizes).select(*sizes.columns, "weight"))
-    targets = _with_targets(sources, share, max_copies).withColumnRenamed("source", "name")
+    # Structs are equal even where their fields are null.
+    name = F.struct("source").alias("name")
+    targets = _with_targets(sources, share, max_copies).select("*", name).drop("source")
 
     rate = F.least(F.col("target") / F.col("source_size"), F.lit(float(max_copies)))
     rate = F.when(F.col("size") > 0, rate).otherwise(0.0)
     kept = [*units.columns, "source_size", "target"]
-    fractional = units.join(targets, F.col("source").eqNullSafe(F.col("name"))).select(
+    fractional = salted_join(units.select("*", name), targets, ["name"]).select(
         *kept,
         F.floor(rate).alias("sure_copies"),
         (rate - F.floor(rate)).alias("chance"),

@@ -48,9 +48,9 @@ from quotelake.llm.frames import (
     text_hash,
     without,
 )
+from quotelake.llm.salting import salted_join
 from quotelake.llm.superminhash import band_buckets, band_height, parities, shingle_sets, signatures
 from quotelake.operators.components import component_roots
-from quotelake.operators.joins import look_up
 
 # A tile is one or two blocks, and a block has about this many nodes and shingles at most.
 _BLOCK_NODES = 256
@@ -103,10 +103,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     labelled = _relabel(hopeful.withColumn("label", F.col("node")), first)
     second = component_roots(_verify(_remaining_pairs(labelled, similarity), texts, similarity))
 
-    labels = nodes.select("set_hash", F.col("node").alias("label"))
-    labels = _relabel(_relabel(labels, first), second)
-    component = F.coalesce("label", "doc_id")
-    return sketches.join(labels, "set_hash", "left").select(
+    labels = settle(_relabel(nodes.select("set_hash", F.col("node").alias("label")), first))
+    labels = salted_join(labels, second.toDF("label", "root"), ["label"], "left", spread="set_hash")
+    component = F.coalesce("root", "label", "doc_id")
+    return salted_join(sketches, labels, ["set_hash"], "left").select(
         "doc_id",
         "text_hash",
         "n_shingles",
@@ -155,11 +155,17 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     entries = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     least_size, blocks = F.min("n_shingles").alias("least_size"), _blocks(F.col("load"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("nodes"), least_size, _load())
-    shared = sizes.where("nodes > 1").select("bucket", "least_size", blocks.alias("blocks"))
-    members = look_up(entries.drop("n_shingles"), shared, ["bucket"])
+    shared = sizes.where("nodes > 1").withColumn("blocks", blocks).drop("load")
+    members = _join_buckets(entries.drop("n_shingles"), shared)
     return settle(members.join(nodes.select("node", "n_shingles", "parity"), "node"))
 
 
+def _join_buckets(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Join members to a row for each ``bucket`` that counts its ``nodes``."""
+    joined = salted_join(members, settle(buckets), ["bucket"], spread="node", counted="nodes")
+    return joined.drop("nodes")
+
+
 def _texts_of(rows: DataFrame, texts: DataFrame) -> DataFrame:
     """The texts of the nodes that some settled ``rows`` name."""
     return texts.join(broadcast_if_small(rows.select("node"), 16 * rows.count()), "node", "semi")
@@ -202,8 +208,9 @@ def _nearest_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
 def _remaining_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The candidates with different labels that the screen cannot rule out, each in one tile."""
     total, largest = F.sum("load"), F.max("load")
-    groups = members.groupBy("bucket", "label").agg(_load())
-    mixed = groups.groupBy("bucket").agg(
+    groups = members.groupBy("bucket", "label").agg(_load(), F.count("*").alias("nodes"))
+    buckets = groups.groupBy("bucket").agg(
+        F.sum("nodes").alias("nodes"),
         F.max_by("label", "load").alias("main_label"),
         _blocks(largest).alias("main_blocks"),
         _blocks(total - largest).alias("other_blocks"),
@@ -213,7 +220,8 @@ def _remaining_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     main_block = others + _own_block("main_blocks")
     block = F.when(in_main, main_block).otherwise(_own_block("other_blocks"))
     to_meet = F.when(in_main, others).otherwise(others + F.col("main_blocks"))
-    meetings = look_up(members, mixed.where(others > 0), ["bucket"]).select(
+    mixed = _join_buckets(members, buckets).where(others > 0)
+    meetings = mixed.select(
         "*", block.alias("block"), F.explode(F.sequence(F.lit(0), to_meet - 1)).alias("met")
     )
     tile = F.xxhash64("bucket", F.least("block", "met"), F.greatest("block", "met"))

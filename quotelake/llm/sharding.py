@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.best_fit import pack, pack_evenly
 from quotelake.llm.frames import Columns, body, doc_id, map_batches, settle
+from quotelake.llm.salting import salted_join
 from quotelake.operators.ordering import with_positions
 
 _SIGNIFICANT_BITS = 12
@@ -62,9 +63,8 @@ def assign_shards(
         return {"shard": bins[np.searchsorted(starts, batch["position"].to_numpy()) - 1]}
 
     schema = ordered.select("group", F.lit(0).alias("shard")).schema
-    placed = units.withColumn("group", F.col("key.group")).join(
-        map_batches(ordered, place, schema), "group"
-    )
+    members = units.select("*", "key.group")
+    placed = salted_join(members, map_batches(ordered, place, schema), ["group"], spread="key")
     slotted = with_positions(placed.drop("group"), ["shard"], ["key"], summed="rows")
     seats = slotted.select("key", "shard", (F.col("running_sum") - F.col("rows")).alias("first"))
 

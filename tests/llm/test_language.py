@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from quotelake.llm import language
 from quotelake.llm.language import (
     UNDETERMINED,
     LanguageModel,
@@ -43,7 +44,9 @@ def test_markup_host_and_suffix_decide_where_the_text_cannot(spark, model):
     assert len({found[100 + n].text_language for n in range(5)}) == 1
 
 
-def test_the_posterior_follows_the_formula(spark, model):
+@pytest.mark.parametrize("broadcast_bytes", [language.BROADCAST_BYTES, 0])
+def test_the_posterior_follows_the_formula(spark, model, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(language, "BROADCAST_BYTES", broadcast_bytes)
     rows = [(0, NEUTRAL, "fr", "a.b.c"), (1, "oi", "fr", "a.b.c"), (2, "ge", None, "x.b.c")]
     rows += [(3, "th", "en", "y.z.c"), (4, "an", "fr", None)]
     weighed = model.weigh(pa.record_batch({"text": [row[1] for row in rows]}))

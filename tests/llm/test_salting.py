@@ -1,0 +1,44 @@
+"""Salted joins give the rows of plain joins, and no task gets a hot key whole."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from quotelake.llm.salting import salted_join
+from quotelake.session import setting
+from tests.llm.corpora import counted
+
+
+@pytest.fixture
+def rows(spark):
+    """A third of the rows have key 0, and a third have none."""
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 5000 END AS key"
+    return spark.range(30_000).selectExpr("id AS doc_id", key)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("count_column", [None, "count"])
+def test_the_rows_are_those_of_a_plain_join(rows, how, count_column):
+    summary = rows.groupBy("key").count().where("key IS NULL OR key % 7 != 1")
+    joined = salted_join(rows, summary, ["key"], how, counted=count_column)
+    assert counted(joined, "*") == counted(rows.join(summary, "key", how), "*")
+
+
+def test_hot_and_null_keys_are_spread_without_adaptive_execution(spark, rows):
+    with (
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.shuffle.partitions", "20"),
+    ):
+        joined = salted_join(rows, rows.groupBy("key").count(), ["key"], "left")
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("count")).collect()
+    assert len(tasks) == 20 and max(task[1] for task in tasks) < 2 * 30_000 / 20
+
+
+def test_empty_sides_and_joins_that_salting_would_falsify(rows):
+    summary = rows.groupBy("key").count()
+    assert salted_join(rows.limit(0), summary, ["key"]).isEmpty()
+    assert salted_join(rows, summary.limit(0), ["key"], "left", counted="count").count() == 30_000
+    with pytest.raises(ValueError, match="same types"):
+        salted_join(rows, summary.withColumn("key", F.col("key").cast("int")), ["key"])
+    with pytest.raises(ValueError, match="inner and left"):
+        salted_join(rows, summary, ["key"], "full")

@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from quotelake.llm.arrays import (
     Words,
     binary_column,
     bounds_of,
+    expand,
     hash_runs,
     list_column,
     mix,
@@ -26,7 +28,7 @@ from quotelake.llm.arrays import (
     split_words,
 )
 from quotelake.llm.frames import Columns, doc_id, map_texts, readable_body, settle
-from quotelake.operators.joins import look_up
+from quotelake.llm.salting import salted_join
 
 _STOPS, _CLOSERS = list(b".!?"), list(b"\"')]")
 _CLEANED = (
@@ -41,11 +43,23 @@ class SpanRule:
 
     A run with fewer than ``min_words`` words can repeat by chance, so it is lengthened. A run is
     cut short once it has ``enough_words``, so that a passage of few, long sentences is found too.
+
+    Transcripts and keyword lists run on without a stop. Above ``longest_sentence`` words, such a
+    stretch counts as sentences of at most ``piece_words`` words. The words themselves decide where
+    those end, so a passage is cut at the same places whatever surrounds it.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 25
+    longest_sentence: int = 50
+    piece_words: int = 8
+
+    def __post_init__(self):
+        if not (self.sentences >= 1 and 1 <= self.min_words <= self.enough_words):
+            raise ValueError("need sentences >= 1 and 1 <= min_words <= enough_words")
+        if not 1 <= self.piece_words <= self.longest_sentence:
+            raise ValueError("need 1 <= piece_words <= longest_sentence")
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -61,8 +75,8 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     hash_spans = partial(_distinct_spans, rule)
     spans = map_texts(texts.where("doc_id IS NOT NULL"), hash_spans, "doc_id long, span long")
     holders = spans.groupBy("span").agg(F.min("doc_id").alias("first"), F.count("*").alias("texts"))
-    repeated = holders.where("texts > 1").drop("texts")
-    later = look_up(spans, repeated, ["span"]).where("doc_id > first")
+    repeated = settle(holders.where("texts > 1"))
+    later = salted_join(spans, repeated, ["span"], counted="texts").where("doc_id > first")
     seen_before = settle(later.groupBy("doc_id").agg(F.collect_set("span").alias("seen_before")))
     return map_texts(texts.join(seen_before, "doc_id", "left"), partial(_cut, rule), _CLEANED)
 
@@ -98,9 +112,21 @@ def _sentence_bounds(words: Words) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
+def _cut_run_ons(bounds: np.ndarray, word_hashes: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """In overlong sentences, add a bound after the word with the least hash in each window."""
+    lengths, width = np.diff(bounds), rule.piece_words
+    sentence, nth = expand(np.where(lengths > rule.longest_sentence, lengths - width + 1, 0))
+    starts = bounds[sentence] + nth
+    windows = sliding_window_view(np.pad(word_hashes, (0, width)), width)[starts]
+    is_bound = np.zeros(len(word_hashes) + 1, bool)
+    is_bound[bounds] = is_bound[starts + windows.argmin(axis=1) + 1] = True
+    return np.flatnonzero(is_bound)
+
+
 def _find_spans(texts: pa.Array, rule: SpanRule) -> _Spans:
     words = split_words(texts)
-    bounds = _sentence_bounds(words)
+    word_hashes = words.hashes()
+    bounds = _cut_run_ons(_sentence_bounds(words), word_hashes, rule)
     text_bounds = np.searchsorted(bounds, words.bounds)
     text, sentence = owners_of(text_bounds), np.arange(len(bounds) - 1)
     limits = rule.min_words, rule.enough_words
@@ -113,7 +139,7 @@ def _find_spans(texts: pa.Array, rule: SpanRule) -> _Spans:
     backward = (starts * len(bounds) + sentence + 1)[starts >= text_bounds[text]]
     runs = np.sort(np.concatenate([onward, backward]))
     starts, ends = np.divmod(runs[np.diff(runs, prepend=-1) > 0], len(bounds))
-    hashes = hash_runs(words.hashes(), bounds[starts], bounds[ends]).view(np.int64)
+    hashes = hash_runs(word_hashes, bounds[starts], bounds[ends]).view(np.int64)
     return _Spans(words, bounds, text_bounds, text[starts], starts, ends, hashes)
 
 

@@ -3,25 +3,39 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
+from quotelake.llm.arrays import split_words
 from quotelake.llm.repeated_spans import SpanRule, remove_repeated_spans
 from tests.llm.corpora import counted, documents, odd_rows, prose, words_of
 
 
-def sentences_of(text):
+def pieces_of(sentence, rule):
+    """The first word of each piece of a sentence."""
+    firsts = {0}
+    if len(sentence) > rule.longest_sentence:
+        hashes = split_words(pa.array([word[1] for word in sentence])).hashes().tolist()
+        for at in range(len(sentence) - rule.piece_words + 1):
+            firsts.add(1 + min(range(at, at + rule.piece_words), key=hashes.__getitem__))
+    return [word for at, word in enumerate(sentence) if at in firsts]
+
+
+def sentences_of(text, rule):
     """Each sentence's range, with the white space after it."""
-    starts, ended = [], True
+    sentences, ended = [], True
     for word in re.finditer(r"([^\x20\x09-\x0D]+)([\x20\x09-\x0D]*)", text):
-        starts += [word.start()] * ended
+        sentences += [[]] * ended
+        sentences[-1].append(word)
         ended = bool(re.search(r"""[.!?]["')\]]?\Z""", word[1])) or "\n" in word[2]
+    starts = [word.start() for sentence in sentences for word in pieces_of(sentence, rule)]
     return list(zip(starts, [*starts[1:], len(text)], strict=False))
 
 
 def brute_force(texts, rule):
     seen, cleaned = set(), []
     for text in texts:
-        ranges = sentences_of(text)
+        ranges = sentences_of(text, rule)
         words = [words_of(text[start:end]) for start, end in ranges]
 
         def is_span(run, words=words):
@@ -43,7 +57,7 @@ def brute_force(texts, rule):
     return cleaned
 
 
-@pytest.mark.parametrize("rule", [SpanRule(), SpanRule(2, 1, 1000)])
+@pytest.mark.parametrize("rule", [SpanRule(), SpanRule(2, 1, 1000), SpanRule(3, 9, 12, 6, 3)])
 def test_against_brute_force(spark, rule):
     draw = random.Random(3)
     passages = [prose(n, 60, "fr") for n in range(4)] + ['Said "so!" (Yes.) ', "\n", "  "]
@@ -67,6 +81,19 @@ def test_a_passage_pasted_into_the_middle_of_sentences_goes_but_a_common_line_st
     assert all(row.text.startswith(line) and len(row.removed) == 1 for row in found[1:])
 
 
+def test_every_passage_of_over_fifty_words_is_found_in_texts_without_stops(spark):
+    def transcript(number):
+        parts = prose(number, number % 17), prose(number // 2, 51, "de"), prose(-number, 9, "fr")
+        return " ".join(parts).replace(".", "")
+
+    texts = [transcript(number) for number in range(200)]
+    found = sorted(remove_repeated_spans(documents(spark, enumerate(texts))).collect())
+    assert [row.text for row in found[::2]] == texts[::2]
+    for earlier, text, row in zip(texts[::2], texts[1::2], found[1::2], strict=True):
+        [(start, end)] = row.removed
+        assert text[start:end] in earlier and len(words_of(text[start:end])) >= 20
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rows = [*odd_rows(), (None, odd_rows()[4][1]), (9005, odd_rows()[3][1])]
     expected = [(number, "" if number == 9005 else text or "") for number, text, *_ in rows]

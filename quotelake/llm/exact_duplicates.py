@@ -7,11 +7,15 @@ so a collision never merges different texts.
 
 Copies are merged within each input batch before the shuffle, so a text that makes up a third of
 the corpus reaches its owner once per batch. An owner holds one chain at a time.
+
+The directory is stored beside the buckets, so that a later crawl can be looked up in an index or
+added to it.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -33,10 +37,12 @@ from quotelake.llm.frames import (
     without,
     write_table,
 )
+from quotelake.llm.salting import salted_join
 from quotelake.sources.scratch import new_folder
 
 # The directory has at most 2**MAX_DEPTH slots. Buckets at that depth grow instead of splitting.
 MAX_DEPTH = 20
+BUCKET_BYTES = 2**20
 _OWNER_BYTES = 2**27
 _ARRIVALS = "bucket int, hash long, text binary, keep_id long, group_size long"
 _ENTRIES = f"{_ARRIVALS}, link int"
@@ -48,25 +54,26 @@ HashFunction = Callable[[Column], Column]
 class Directory:
     """For each value of a hash's first ``depth`` bits, its bucket, named by its first slot."""
 
-    buckets: np.ndarray
+    buckets: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int32))
 
     @property
     def depth(self) -> int:
         """The number of bits that choose a slot."""
         return len(self.buckets).bit_length() - 1
 
-    @classmethod
-    def for_load(cls, load: np.ndarray, capacity: int) -> "Directory":
-        """Grow from one bucket until none is overfull, given the bytes under each hash prefix."""
-        buckets = np.zeros(1, np.int32)
-        while len(buckets) < len(load):
-            # Only a bucket with a single slot can be overfull, since it would have been split.
-            overfull = np.flatnonzero(load.reshape(len(buckets), -1).sum(axis=1) > capacity)
-            if not len(overfull):
-                break
-            buckets = np.repeat(2 * buckets, 2)
-            buckets[2 * overfull + 1] += 1
-        return cls(buckets)
+    def grown(self, load: np.ndarray, capacity: int) -> "Directory":
+        """Split buckets until none is overfull, given the bytes under each finer hash prefix."""
+        buckets = self.buckets
+        while True:
+            slots = np.bincount(buckets)
+            overfull = np.bincount(buckets, load.reshape(len(buckets), -1).sum(axis=1)) > capacity
+            half = np.where(overfull, slots // 2, 0).astype(np.int32)[buckets]
+            if half.any():
+                buckets = buckets + half * (np.arange(len(buckets)) >= buckets + half)
+            elif overfull.any() and len(buckets) < len(load):
+                buckets = np.repeat(2 * buckets, 2)
+            else:
+                return Directory(buckets)
 
     def locate(self, hashes: np.ndarray) -> np.ndarray:
         """The bucket of each hash."""
@@ -78,6 +85,7 @@ class HashIndex:
     """The distinct texts of a corpus, stored by bucket, hash and ``link`` in the hash's chain."""
 
     entries: DataFrame
+    directory: Directory
     hash_function: HashFunction = F.xxhash64
 
     @classmethod
@@ -85,42 +93,45 @@ class HashIndex:
         cls,
         docs: DataFrame,
         folder: str | None = None,
-        bucket_bytes: int = 2**20,
+        bucket_bytes: int = BUCKET_BYTES,
         hash_function: HashFunction = F.xxhash64,
     ) -> "HashIndex":
         """Index every text of ``docs`` in a new folder, in buckets of up to ``bucket_bytes``."""
-        spark = docs.sparkSession
-        rows = _hashed(docs, hash_function)
-        load = _load_by_prefix(rows, bucket_bytes)
-        directory = Directory.for_load(load, bucket_bytes)
-
-        def merge_copies(batch: pa.RecordBatch) -> Columns:
-            by_text = pa.table(batch).group_by(["hash", "text"], use_threads=False)
-            merged = by_text.aggregate([("doc_id", "max"), ([], "count_all")])
-            merged = merged.rename_columns({"doc_id_max": "keep_id", "count_all": "group_size"})
-            columns = {name: merged[name].combine_chunks() for name in merged.column_names}
-            return {**columns, "bucket": directory.locate(columns["hash"].to_numpy())}
-
-        owners = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        owners = max(owners, math.ceil(load.sum() / _OWNER_BYTES))
-        owner = F.shiftright(F.col("bucket").cast("long") * owners, directory.depth).cast("int")
-        arrivals = map_batches(rows.select("doc_id", "hash", "text"), merge_copies, _ARRIVALS)
-        owned = arrivals.repartitionById(owners, owner).sortWithinPartitions("bucket", "hash")
-        entries = owned.mapInArrow(_chain_entries(arrow_schema(_ENTRIES)), _ENTRIES)
-        return cls(write_table(entries, folder or new_folder(spark, "hash-index")), hash_function)
+        groups = _groups_of_one(docs, hash_function)
+        return cls(*_write_index(groups, Directory(), folder, bucket_bytes), hash_function)
 
     @classmethod
     def open(
         cls, spark: SparkSession, folder: str, hash_function: HashFunction = F.xxhash64
     ) -> "HashIndex":
-        """Open an index that ``build`` wrote with the same hash function."""
-        return cls(spark.read.schema(_ENTRIES).parquet(folder), hash_function)
+        """Open an index that was written with the same hash function."""
+        entries = spark.read.schema(_ENTRIES).parquet(f"{folder}/entries")
+        slots = spark.read.parquet(f"{folder}/directory").toArrow()
+        return cls(entries, Directory(np.sort(slots["bucket"].to_numpy())), hash_function)
+
+    def extend(
+        self, docs: DataFrame, folder: str | None = None, bucket_bytes: int = BUCKET_BYTES
+    ) -> "HashIndex":
+        """Write an index that also counts ``docs`` to a new folder. This one stays as it is."""
+        added = _groups_of_one(docs, self.hash_function)
+        groups = self.entries.select(added.columns).union(added)
+        written = _write_index(groups, self.directory, folder, bucket_bytes)
+        return HashIndex(*written, self.hash_function)
 
     def unseen(self, docs: DataFrame) -> DataFrame:
-        """The rows of any ``docs``, unchanged, whose bytes are not in the index."""
-        key = [self.hash_function(body()).alias("hash"), body().cast("binary").alias("text")]
+        """The rows of any ``docs``, unchanged, whose bytes are not in the index.
+
+        Only the buckets that they fall in are shuffled. The directory's size bounds their list.
+        """
+        directory, key = self.directory, _key(self.hash_function)
+
+        def buckets_of(batch: pa.RecordBatch) -> Columns:
+            return {"bucket": np.unique(directory.locate(batch["hash"].to_numpy()))}
+
         wrapped = docs.select(*key, F.struct("*").alias("row"))
-        return wrapped.join(self.entries, ["hash", "text"], "anti").select("row.*")
+        asked = map_batches(wrapped.select("hash"), buckets_of, "bucket int").distinct()
+        stored = self.entries.join(F.broadcast(asked), "bucket", "semi")
+        return wrapped.join(stored, ["hash", "text"], "anti").select("row.*")
 
 
 def exact_duplicate_groups(docs: DataFrame, index: HashIndex | None = None) -> DataFrame:
@@ -135,9 +146,11 @@ def exact_duplicate_groups(docs: DataFrame, index: HashIndex | None = None) -> D
     # others in a chain.
     chained = settle(index.entries.where("link > 0").select("hash", "text", "link"))
     chained_bytes = chained.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 0
-    rows = _hashed(docs, index.hash_function).withColumn("text_sha256", F.sha2("text", 256))
+    digest = F.sha2(body(), 256).alias("text_sha256")
+    rows = docs.select(doc_id(), text_hash(), *_key(index.hash_function), digest)
     linked = rows.join(broadcast_if_small(chained, chained_bytes), ["hash", "text"], "left")
-    groups = linked.drop("text").fillna(0, "link").join(index.entries, ["hash", "link"])
+    members = linked.drop("text").fillna(0, "link")
+    groups = salted_join(members, index.entries, ["hash", "link"], counted="group_size")
     kept = F.col("keep_id").eqNullSafe(F.col("doc_id")).alias("kept")
     return groups.select("doc_id", "text_hash", "keep_id", "group_size", kept, "text_sha256")
 
@@ -147,16 +160,50 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     return without(docs, exact_duplicate_groups(docs).where("NOT kept"))
 
 
-def _hashed(docs: DataFrame, hash_function: HashFunction) -> DataFrame:
-    text = body().cast("binary").alias("text")
-    return docs.select(doc_id(), text_hash(), hash_function(body()).alias("hash"), text)
+def _key(hash_function: HashFunction) -> list[Column]:
+    return [hash_function(body()).cast("long").alias("hash"), body().cast("binary").alias("text")]
+
+
+def _groups_of_one(docs: DataFrame, hash_function: HashFunction) -> DataFrame:
+    group_size = F.lit(1).cast("long").alias("group_size")
+    return docs.select(*_key(hash_function), doc_id().alias("keep_id"), group_size)
+
+
+def _write_index(
+    groups: DataFrame, directory: Directory, folder: str | None, bucket_bytes: int
+) -> tuple[DataFrame, Directory]:
+    """Grow the directory for some groups of copies, let owners merge them, and store both."""
+    spark = groups.sparkSession
+    folder = folder or new_folder(spark, "hash-index")
+    load = _load_by_prefix(groups, bucket_bytes, directory.depth)
+    directory = directory.grown(load, bucket_bytes)
+
+    owners = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    owners = max(owners, math.ceil(load.sum() / _OWNER_BYTES))
+    owner = F.shiftright(F.col("bucket").cast("long") * owners, directory.depth).cast("int")
+    arrivals = map_batches(groups, partial(_merge_copies, directory), _ARRIVALS)
+    owned = arrivals.repartitionById(owners, owner).sortWithinPartitions("bucket", "hash")
+    entries = owned.mapInArrow(_chain_entries(arrow_schema(_ENTRIES)), _ENTRIES)
+    entries = write_table(entries, f"{folder}/entries")
+    # The directory goes last, so that a half-written index cannot be opened.
+    slots = spark.createDataFrame(pa.table({"bucket": directory.buckets}))
+    write_table(slots.coalesce(1), f"{folder}/directory")
+    return entries, directory
+
+
+def _merge_copies(directory: Directory, batch: pa.RecordBatch) -> Columns:
+    by_text = pa.table(batch).group_by(["hash", "text"], use_threads=False)
+    merged = by_text.aggregate([("keep_id", "max"), ("group_size", "sum")])
+    merged = merged.rename_columns({"keep_id_max": "keep_id", "group_size_sum": "group_size"})
+    columns = {name: merged[name].combine_chunks() for name in merged.column_names}
+    return {**columns, "bucket": directory.locate(columns["hash"].to_numpy())}
 
 
-def _load_by_prefix(rows: DataFrame, bucket_bytes: int) -> np.ndarray:
+def _load_by_prefix(rows: DataFrame, bucket_bytes: int, least_depth: int) -> np.ndarray:
     """The bytes of distinct texts under each hash prefix, three bits finer than mean buckets."""
     texts = settle(rows.select("hash", F.octet_length("text").alias("bytes")).distinct())
     total = texts.agg(F.sum("bytes")).first()[0] or 0
-    depth = min((total // bucket_bytes).bit_length() + 3, MAX_DEPTH)
+    depth = min(max((total // bucket_bytes).bit_length() + 3, least_depth), MAX_DEPTH)
     prefix = F.shiftrightunsigned("hash", 64 - depth).alias("prefix")
     summed = texts.groupBy(prefix).agg(F.sum("bytes").alias("bytes")).toArrow()
     return np.bincount(summed["prefix"].to_numpy(), summed["bytes"].to_numpy(), 2**depth)

@@ -24,13 +24,36 @@ def colliding_hash(text):
 
 
 def test_only_overfull_buckets_split_and_the_directory_doubles_for_them():
-    directory = Directory.for_load(np.array([1, 1, 1, 1, 2, 2, 9, 4]), capacity=5)
+    directory = Directory().grown(np.array([1, 1, 1, 1, 2, 2, 9, 4]), capacity=5)
     assert (directory.depth, directory.buckets.tolist()) == (3, [0, 0, 0, 0, 4, 4, 6, 7])
     assert directory.locate(np.array([5, -(2**63), -1])).tolist() == [0, 4, 7]
-    roomy = Directory.for_load(np.ones(8), capacity=8)
+    roomy = Directory().grown(np.ones(8), capacity=8)
     assert (roomy.depth, roomy.locate(np.array([-1, 1])).tolist()) == (0, [0, 0])
 
 
+def test_a_bucket_with_several_slots_splits_without_doubling():
+    directory = Directory(np.array([0, 0, 2, 3])).grown(np.full(8, 2), capacity=5)
+    assert directory.buckets.tolist() == [0, 1, 2, 3]
+
+
+@pytest.mark.parametrize("hash_function", [F.xxhash64, colliding_hash])
+def test_a_stored_index_grows_by_a_later_crawl(spark, tmp_path, hash_function):
+    rows = [(n, prose(n % 50, 8)) for n in range(100)]
+    first, later = documents(spark, rows[:10]), documents(spark, rows[10:])
+    built = HashIndex.build(first, f"{tmp_path}/first", 200, hash_function)
+    stored = HashIndex.open(spark, f"{tmp_path}/first", hash_function)
+    assert stored.directory.buckets.tolist() == built.directory.buckets.tolist()
+
+    extended = stored.extend(later, bucket_bytes=200)
+    assert extended.directory.depth > stored.directory.depth
+    hashes, buckets = np.array(extended.entries.select("hash", "bucket").collect()).T
+    assert extended.directory.locate(hashes).tolist() == buckets.tolist()
+    groups = exact_duplicate_groups(documents(spark, rows), extended)
+    expected = {(n, n % 50 + 50, 2): 1 for n in range(100)}
+    assert counted(groups, "doc_id", "keep_id", "group_size") == expected
+    assert (stored.unseen(later).count(), extended.unseen(later).count()) == (80, 0)
+
+
 @pytest.mark.parametrize("hash_function", [F.xxhash64, colliding_hash])
 def test_groups_are_exact_even_if_hashes_collide(spark, tmp_path, hash_function):
     rows = [(n, "hot" if n % 3 == 0 else prose(n % 40, 8)) for n in range(300)]

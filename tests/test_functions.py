@@ -8,6 +8,7 @@ from urllib.parse import unquote_plus
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from quotelake.functions import dates, messages, numeric, paths, payloads, symbols
 from quotelake.session import setting
@@ -75,6 +76,17 @@ def test_a_record_needs_a_bucket_and_a_key_that_are_strings(spark):
     assert uris == ["s3://raw/q/year=2025/a b", None, None, None]
 
 
+def test_a_string_that_spells_a_record_is_none(spark):
+    record = json.loads(message('a"b\\'))["Records"][0]
+    body = json.dumps({"Records": [json.dumps(record), record]})
+    bodies = [body, body.replace('\\"', "\\u0022", 4)]
+
+    def uris(body):
+        return F.transform(messages.records(body), messages.object_uri)
+
+    assert evaluate(spark, uris, bodies) == [[None, 's3://raw/a"b\\']] * 2
+
+
 url_pieces = st.sampled_from(
     "% + a é 🌱 %2B %3d %25 %C3 %A7 %E2 %82 %ED %A0 %F0 %9F %FF %C0 %-1".split()
 )

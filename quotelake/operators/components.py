@@ -1,27 +1,34 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It needs
-a number of passes that is polylogarithmic in a component's size, and never adds to the edges.
+a number of passes that is polylogarithmic in a component's size, and never adds to the edges. The
+links of a large component gather at a few nodes, so both steps salt their joins.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.operators.joins import look_up
+from quotelake.operators.salting import salted_join
 from quotelake.sources.scratch import materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """Map the nodes of a two-column edge list to the least node of their component.
 
-    Returns ``(node, root)``, with no row for the roots themselves.
+    Returns ``(node, root)``, with no row for the roots themselves. Loops, repeated edges and edges
+    with a null end add nothing.
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = materialize(links.where(F.col("node") != F.col("root")).distinct())
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
+    while True:
+        chained, forked = _chained_and_forked(links)
+        if not (chained or forked):
+            return links
+        if chained:
+            links = materialize(_large_star(links).distinct())
+        if forked:
+            links = materialize(_small_star(links).distinct())
 
 
 def _least_roots(links: DataFrame) -> DataFrame:
@@ -31,20 +38,22 @@ def _least_roots(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link on to the least neighbour of the node that it points to."""
     onward = _least_roots(links).withColumnRenamed("node", "root")
-    moved = look_up(links, onward, ["root"], "left")
+    moved = salted_join(links, onward, ["root"], "left", spread="node")
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Where a node points to several others, point it and all of them to the least."""
-    joined = look_up(links, _least_roots(links), ["node"])
+    joined = salted_join(links, _least_roots(links), ["node"], spread="root")
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return joined.select(node.alias("node"), F.col("least").alias("root")).distinct()
+    return joined.select(node.alias("node"), F.col("least").alias("root"))
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node points to one root, and no root points anywhere."""
-    outgoing = links.select("node", F.lit(1).alias("roots"), F.lit(0).alias("is_root"))
-    incoming = links.select("root", F.lit(0), F.lit(1))
+def _chained_and_forked(links: DataFrame) -> tuple[bool, bool]:
+    """Whether any root points onward, and whether any node points to several roots."""
+    outgoing = links.select("node", F.lit(1).alias("roots"), F.lit(False).alias("is_root"))
+    incoming = links.select("root", F.lit(0), F.lit(True))
+    chained, forked = F.max("is_root") & (F.sum("roots") > 0), F.sum("roots") > 1
     roles = outgoing.union(incoming).groupBy("node")
-    return roles.agg((F.sum("roots") + F.max("is_root")).alias("n")).where("n > 1").isEmpty()
+    nodes = roles.agg(chained.alias("chained"), forked.alias("forked"))
+    return tuple(nodes.agg(F.count_if("chained") > 0, F.count_if("forked") > 0).first())

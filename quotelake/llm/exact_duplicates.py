@@ -37,7 +37,7 @@ from quotelake.llm.frames import (
     without,
     write_table,
 )
-from quotelake.llm.salting import salted_join
+from quotelake.operators.salting import salted_join
 from quotelake.sources.scratch import new_folder
 
 # The directory has at most 2**MAX_DEPTH slots. Buckets at that depth grow instead of splitting.
@@ -122,16 +122,18 @@ class HashIndex:
         """The rows of any ``docs``, unchanged, whose bytes are not in the index.
 
         Only the buckets that they fall in are shuffled. The directory's size bounds their list.
+        The copies of a very frequent text are looked up by many tasks.
         """
         directory, key = self.directory, _key(self.hash_function)
 
         def buckets_of(batch: pa.RecordBatch) -> Columns:
             return {"bucket": np.unique(directory.locate(batch["hash"].to_numpy()))}
 
-        wrapped = docs.select(*key, F.struct("*").alias("row"))
+        wrapped = docs.select(doc_id(), *key, F.struct("*").alias("row"))
         asked = map_batches(wrapped.select("hash"), buckets_of, "bucket int").distinct()
         stored = self.entries.join(F.broadcast(asked), "bucket", "semi")
-        return wrapped.join(stored, ["hash", "text"], "anti").select("row.*")
+        new = salted_join(wrapped, stored, ["hash", "text"], "anti", spread="doc_id")
+        return new.select("row.*")
 
 
 def exact_duplicate_groups(docs: DataFrame, index: HashIndex | None = None) -> DataFrame:
@@ -150,7 +152,8 @@ def exact_duplicate_groups(docs: DataFrame, index: HashIndex | None = None) -> D
     rows = docs.select(doc_id(), text_hash(), *_key(index.hash_function), digest)
     linked = rows.join(broadcast_if_small(chained, chained_bytes), ["hash", "text"], "left")
     members = linked.drop("text").fillna(0, "link")
-    groups = salted_join(members, index.entries, ["hash", "link"], counted="group_size")
+    entry = ["hash", "link"]
+    groups = salted_join(members, index.entries, entry, spread="doc_id", counted="group_size")
     kept = F.col("keep_id").eqNullSafe(F.col("doc_id")).alias("kept")
     return groups.select("doc_id", "text_hash", "keep_id", "group_size", kept, "text_sha256")
 

@@ -33,7 +33,7 @@ from quotelake.llm.frames import (
     text_hash,
     without,
 )
-from quotelake.llm.salting import salted_join
+from quotelake.operators.salting import salted_join
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -177,7 +177,8 @@ def _with_votes(rows: DataFrame, tally: DataFrame, tally_bytes: int) -> DataFram
     """Add the ``votes`` under each row's ``name``. A null name has none."""
     if tally_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(tally), "name", "left").drop("voters")
-    return salted_join(rows, tally, ["name"], "left", counted="voters").drop("voters")
+    joined = salted_join(rows, tally, ["name"], "left", spread="doc_id", counted="voters")
+    return joined.drop("voters")
 
 
 def _fuse(

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake.llm.frames import WORD, Columns, body, doc_id, map_groups, settle, text_hash, uniform
-from quotelake.llm.salting import salted_join
 from quotelake.operators.ordering import with_positions
+from quotelake.operators.salting import salted_join
 from quotelake.sources.tables import small_table
 
 # Adds a ``weight`` to a table with one row per ``source`` and its ``source_size``.
@@ -82,7 +82,7 @@ def plan_mix(
     rate = F.least(F.col("target") / F.col("source_size"), F.lit(float(max_copies)))
     rate = F.when(F.col("size") > 0, rate).otherwise(0.0)
     kept = [*units.columns, "source_size", "target"]
-    fractional = salted_join(units.select("*", name), targets, ["name"]).select(
+    fractional = salted_join(units.select("*", name), targets, ["name"], spread="doc_id").select(
         *kept,
         F.floor(rate).alias("sure_copies"),
         (rate - F.floor(rate)).alias("chance"),

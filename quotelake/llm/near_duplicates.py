@@ -48,9 +48,9 @@ from quotelake.llm.frames import (
     text_hash,
     without,
 )
-from quotelake.llm.salting import salted_join
 from quotelake.llm.superminhash import band_buckets, band_height, parities, shingle_sets, signatures
 from quotelake.operators.components import component_roots
+from quotelake.operators.salting import salted_join
 
 # A tile is one or two blocks, and a block has about this many nodes and shingles at most.
 _BLOCK_NODES = 256
@@ -106,7 +106,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     labels = settle(_relabel(nodes.select("set_hash", F.col("node").alias("label")), first))
     labels = salted_join(labels, second.toDF("label", "root"), ["label"], "left", spread="set_hash")
     component = F.coalesce("root", "label", "doc_id")
-    return salted_join(sketches, labels, ["set_hash"], "left").select(
+    return salted_join(sketches, labels, ["set_hash"], "left", spread="doc_id").select(
         "doc_id",
         "text_hash",
         "n_shingles",

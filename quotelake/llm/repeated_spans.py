@@ -28,7 +28,7 @@ from quotelake.llm.arrays import (
     split_words,
 )
 from quotelake.llm.frames import Columns, doc_id, map_texts, readable_body, settle
-from quotelake.llm.salting import salted_join
+from quotelake.operators.salting import salted_join
 
 _STOPS, _CLOSERS = list(b".!?"), list(b"\"')]")
 _CLEANED = (
@@ -76,7 +76,8 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     spans = map_texts(texts.where("doc_id IS NOT NULL"), hash_spans, "doc_id long, span long")
     holders = spans.groupBy("span").agg(F.min("doc_id").alias("first"), F.count("*").alias("texts"))
     repeated = settle(holders.where("texts > 1"))
-    later = salted_join(spans, repeated, ["span"], counted="texts").where("doc_id > first")
+    shared = salted_join(spans, repeated, ["span"], spread="doc_id", counted="texts")
+    later = shared.where("doc_id > first")
     seen_before = settle(later.groupBy("doc_id").agg(F.collect_set("span").alias("seen_before")))
     return map_texts(texts.join(seen_before, "doc_id", "left"), partial(_cut, rule), _CLEANED)
 

@@ -15,6 +15,7 @@ from quotelake.llm.exact_duplicates import (
     exact_duplicate_groups,
 )
 from quotelake.llm.plans import EXACT_COPIES_SQL, exact_copies
+from quotelake.session import setting
 from tests.comparison import assert_rows
 from tests.llm.corpora import counted, documents, odd_rows, prose
 
@@ -74,6 +75,19 @@ def test_groups_are_exact_even_if_hashes_collide(spark, tmp_path, hash_function)
     assert counted(reopened.unseen(later), "text") == {("hut",): 1}
 
 
+def test_the_copies_of_a_frequent_new_text_are_looked_up_by_many_tasks(spark):
+    crawl = spark.range(9000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'hot', hex(id)) AS text")
+    index = HashIndex.build(crawl.where("doc_id % 3 = 1"))
+    with (
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.shuffle.partitions", "20"),
+    ):
+        tasks = index.unseen(crawl).groupBy(F.spark_partition_id()).count().collect()
+    loads = [task["count"] for task in tasks]
+    assert sum(loads) == 6000 and max(loads) < 1000
+
+
 def test_dropping_keeps_rows_unchanged(spark):
     docs = documents(spark, [(1, "a"), (2, "a"), (3, None), (4, ""), (5, "b")])
     kept = drop_exact_duplicates(docs)

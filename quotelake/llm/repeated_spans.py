@@ -1,9 +1,14 @@
-"""Removing repeated passages by sliding sentence spans.
+"""Removing repeated passages by sliding sentence spans and word windows.
 
 Every run of consecutive sentences is hashed, and the hashes are joined over the whole corpus. A
 span stays in the document with the least id, at its first place there. Everywhere else, the
 sentences that it covers are cut out. Only hashes and ids are joined, and a span that is in very
 many documents is reduced to its least id before the shuffle.
+
+A passage that starts or ends inside a sentence may hold no span, so a window of words also slides
+over every offset. Joining each window would cost a row per word. Instead, neighbouring windows with
+the same anchor, the least hash of the short runs of words in them, are joined as one stretch. Equal
+windows have equal anchors, so they are compared singly only where an anchor's stretches differ.
 """
 
 from dataclasses import dataclass
@@ -12,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +33,14 @@ from quotelake.llm.arrays import (
     owners_of,
     split_words,
 )
-from quotelake.llm.frames import Columns, doc_id, map_texts, readable_body, settle
+from quotelake.llm.frames import Columns, doc_id, map_texts, readable_body, write_table
 from quotelake.operators.salting import salted_join
+from quotelake.sources.scratch import new_folder
 
 _STOPS, _CLOSERS = list(b".!?"), list(b"\"')]")
+# Decides only how many windows are compared singly, and never the result.
+_ANCHOR_WORDS = 16
+_HASHED = "doc_id long, spans array<long>, stretches array<long>, anchors array<long>"
 _CLEANED = (
     "doc_id long, text string, n_sentences long, n_removed long,"
     " removed array<struct<start: long, end: long>>"
@@ -47,6 +57,8 @@ class SpanRule:
     Transcripts and keyword lists run on without a stop. Above ``longest_sentence`` words, such a
     stretch counts as sentences of at most ``piece_words`` words. The words themselves decide where
     those end, so a passage is cut at the same places whatever surrounds it.
+
+    A repeat of ``passage_words`` words or more goes in full, wherever its sentences and lines end.
     """
 
     sentences: int = 3
@@ -54,51 +66,92 @@ class SpanRule:
     enough_words: int = 25
     longest_sentence: int = 50
     piece_words: int = 8
+    passage_words: int = 51
 
     def __post_init__(self):
         if not (self.sentences >= 1 and 1 <= self.min_words <= self.enough_words):
             raise ValueError("need sentences >= 1 and 1 <= min_words <= enough_words")
         if not 1 <= self.piece_words <= self.longest_sentence:
             raise ValueError("need 1 <= piece_words <= longest_sentence")
+        if self.passage_words < 1:
+            raise ValueError("need passage_words >= 1")
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Cut out every sentence that is covered by a span which occurs earlier in the corpus.
+    """Cut out every word that is covered by a span or window which occurs earlier in the corpus.
 
     Returns, for each row, ``doc_id``, the remaining ``text``, ``n_sentences``, ``n_removed`` of
-    them, and the ``removed`` ranges in code points of the original. A sentence ends with a line,
-    or with a word that ends in ``.``, ``!`` or ``?``. Spans are compared by their words, with A to
-    Z lower-cased. A null text becomes empty, and a text too short for a span stays. Rows with one
-    id are not earlier than each other, and a row with a null id is compared only with itself.
+    them in whole or in part, and the ``removed`` ranges in code points of the original. A sentence
+    ends with a line, or with a word that ends in ``.``, ``!`` or ``?``. Spans and windows are
+    compared by their words, with A to Z lower-cased. A null text becomes empty, and a text too
+    short for either stays. Rows with one id are not earlier than each other, and a row with a null
+    id is compared only with itself.
     """
     texts = docs.select(doc_id(), readable_body())
-    hash_spans = partial(_distinct_spans, rule)
-    spans = map_texts(texts.where("doc_id IS NOT NULL"), hash_spans, "doc_id long, span long")
+    named = texts.where("doc_id IS NOT NULL")
+    hashed = _store(map_texts(named, partial(_hash_texts, rule), _HASHED))
+    listed = hashed.select("doc_id", F.concat("spans", "stretches").alias("spans"))
+    listed = listed.union(_windows_in_doubt(named, hashed, rule))
+    spans = listed.select("doc_id", F.explode("spans").alias("span"))
     holders = spans.groupBy("span").agg(F.min("doc_id").alias("first"), F.count("*").alias("texts"))
-    repeated = settle(holders.where("texts > 1"))
+    repeated = _store(holders.where("texts > 1"))
     shared = salted_join(spans, repeated, ["span"], spread="doc_id", counted="texts")
     later = shared.where("doc_id > first")
-    seen_before = settle(later.groupBy("doc_id").agg(F.collect_set("span").alias("seen_before")))
+    seen_before = _store(later.groupBy("doc_id").agg(F.collect_set("span").alias("seen_before")))
     return map_texts(texts.join(seen_before, "doc_id", "left"), partial(_cut, rule), _CLEANED)
 
 
-class _Spans(NamedTuple):
-    """A batch's spans, in the order of their first sentences."""
+def _store(rows: DataFrame) -> DataFrame:
+    """Keep a step's result as Parquet, which takes far less disk than a checkpoint of its rows."""
+    return write_table(rows, new_folder(rows.sparkSession, "spans"))
+
+
+def _windows_in_doubt(texts: DataFrame, hashed: DataFrame, rule: SpanRule) -> DataFrame:
+    """Each text's windows whose anchor belongs to unequal stretches anywhere in the corpus."""
+    stretches = hashed.select("doc_id", F.inline(F.arrays_zip("stretches", "anchors")))
+    stretches = stretches.toDF("doc_id", "stretch", "anchor")
+    differ = (F.min("stretch") != F.max("stretch")).alias("differ")
+    anchors = stretches.groupBy("anchor").agg(differ, F.count("*").alias("texts"))
+    in_doubt = _store(anchors.where("differ").drop("differ"))
+    held = salted_join(stretches, in_doubt, ["anchor"], spread="doc_id", counted="texts")
+    asked = _store(held.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
+    hash_windows, schema = partial(_hash_windows, rule), "doc_id long, spans array<long>"
+    return _store(map_texts(texts.join(asked, "doc_id"), hash_windows, schema))
+
+
+class _Runs(NamedTuple):
+    """Hashed ranges of a batch's words, in the order of their first words."""
 
-    words: Words
-    sentence_bounds: np.ndarray
-    text_bounds: np.ndarray
     texts: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     hashes: np.ndarray
 
     def first_in_text(self) -> np.ndarray:
-        """Whether each span is the first with its hash in its text."""
+        """Whether each run is the first with its hash in its text."""
         first = np.zeros(len(self.hashes), bool)
         first[np.unique(_in_text(self.texts, self.hashes), return_index=True)[1]] = True
         return first
 
+    def only(self, chosen: np.ndarray) -> "_Runs":
+        """The chosen runs."""
+        return _Runs(*(column[chosen] for column in self))
+
+    def by_text(self, count: int) -> pa.Array:
+        """A list of hashes for each of ``count`` texts."""
+        return list_column(self.hashes, np.searchsorted(self.texts, np.arange(count + 1)))
+
+
+def _runs(hashes: np.ndarray, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> _Runs:
+    return _Runs(texts, starts, ends, hash_runs(hashes, starts, ends).view(np.int64))
+
+
+def _is_listed(texts: np.ndarray, hashes: np.ndarray, lists: pa.Array) -> np.ndarray:
+    """Whether each hash is in the list of its text."""
+    lengths = lists.value_lengths().fill_null(0).to_numpy()
+    listed = _in_text(owners_of(bounds_of(lengths)), lists.flatten().to_numpy())
+    return pc.is_in(_in_text(texts, hashes), pa.array(listed)).to_numpy(zero_copy_only=False)
+
 
 def _in_text(texts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return mix(texts.astype(np.uint64)) + hashes.view(np.uint64)
@@ -124,9 +177,8 @@ def _cut_run_ons(bounds: np.ndarray, word_hashes: np.ndarray, rule: SpanRule) ->
     return np.flatnonzero(is_bound)
 
 
-def _find_spans(texts: pa.Array, rule: SpanRule) -> _Spans:
-    words = split_words(texts)
-    word_hashes = words.hashes()
+def _find_spans(words: Words, word_hashes: np.ndarray, rule: SpanRule) -> tuple[_Runs, np.ndarray]:
+    """The spans, and the bounds of the sentences that they consist of."""
     bounds = _cut_run_ons(_sentence_bounds(words), word_hashes, rule)
     text_bounds = np.searchsorted(bounds, words.bounds)
     text, sentence = owners_of(text_bounds), np.arange(len(bounds) - 1)
@@ -140,29 +192,71 @@ def _find_spans(texts: pa.Array, rule: SpanRule) -> _Spans:
     backward = (starts * len(bounds) + sentence + 1)[starts >= text_bounds[text]]
     runs = np.sort(np.concatenate([onward, backward]))
     starts, ends = np.divmod(runs[np.diff(runs, prepend=-1) > 0], len(bounds))
-    hashes = hash_runs(word_hashes, bounds[starts], bounds[ends]).view(np.int64)
-    return _Spans(words, bounds, text_bounds, text[starts], starts, ends, hashes)
+    return _runs(word_hashes, text[starts], bounds[starts], bounds[ends]), bounds
+
+
+def _find_windows(words: Words, hashes: np.ndarray, rule: SpanRule) -> tuple[_Runs, np.ndarray]:
+    """The window at every offset of each text, and its anchor."""
+    width = rule.passage_words
+    text, nth = expand(np.maximum(np.diff(words.bounds) - width + 1, 0))
+    starts, covered = words.bounds[text] + nth, min(_ANCHOR_WORDS, width)
+    at = np.arange(len(hashes) - covered + 1)
+    least = hash_runs(hashes, at, at + covered).view(np.int64)
+    reach = 1
+    while step := min(reach, width - covered):
+        least = np.minimum(least[:-step], least[step:])
+        reach, covered = reach + step, covered + step
+    return _runs(hashes, text, starts, starts + width), least[starts]
+
+
+def _find_stretches(
+    windows: _Runs, anchors: np.ndarray, word_hashes: np.ndarray
+) -> tuple[_Runs, np.ndarray]:
+    """The ranges that neighbouring windows with one anchor cover, and that anchor."""
+    first = np.ones(len(anchors), bool)
+    first[1:] = (anchors[1:] != anchors[:-1]) | (np.diff(windows.texts) != 0)
+    starts, ends = windows.starts[first], windows.ends[np.roll(first, -1)]
+    return _runs(word_hashes, windows.texts[first], starts, ends), anchors[first]
+
+
+def _hash_texts(rule: SpanRule, batch: pa.RecordBatch) -> Columns:
+    words = split_words(batch["text"])
+    hashes = words.hashes()
+    spans, _ = _find_spans(words, hashes, rule)
+    stretches, anchors = _find_stretches(*_find_windows(words, hashes, rule), hashes)
+    first = stretches.first_in_text()
+    listed = stretches.only(first).by_text(len(batch))
+    return {
+        "spans": spans.only(spans.first_in_text()).by_text(len(batch)),
+        "stretches": listed,
+        "anchors": list_column(anchors[first], listed.offsets.to_numpy()),
+    }
 
 
-def _distinct_spans(rule: SpanRule, batch: pa.RecordBatch) -> Columns:
-    spans = _find_spans(batch["text"], rule)
-    first = spans.first_in_text()
-    return {"doc_id": batch["doc_id"].take(spans.texts[first]), "span": spans.hashes[first]}
+def _hash_windows(rule: SpanRule, batch: pa.RecordBatch) -> Columns:
+    words = split_words(batch["text"])
+    windows, anchors = _find_windows(words, words.hashes(), rule)
+    asked = windows.only(_is_listed(windows.texts, anchors, batch["anchors"]))
+    return {"spans": asked.only(asked.first_in_text()).by_text(len(batch))}
 
 
 def _cut(rule: SpanRule, batch: pa.RecordBatch) -> Columns:
-    spans, listed = _find_spans(batch["text"], rule), batch["seen_before"]
-    words, sentences = spans.words, len(spans.sentence_bounds) - 1
-    listing_text = owners_of(bounds_of(listed.value_lengths().fill_null(0).to_numpy()))
-    seen_before = _in_text(listing_text, listed.flatten().to_numpy())
-    repeats = ~spans.first_in_text() | np.isin(_in_text(spans.texts, spans.hashes), seen_before)
-    opened = np.bincount(spans.starts[repeats], minlength=sentences + 1)
-    closed = np.bincount(spans.ends[repeats], minlength=sentences + 1)
-    gone = np.cumsum(opened - closed)[:-1] > 0
-
-    # A sentence takes the white space after it along.
-    text = owners_of(spans.text_bounds)
-    edges = np.append(words.starts, len(words.data))[spans.sentence_bounds]
+    words = split_words(batch["text"])
+    hashes = words.hashes()
+    spans, sentence_bounds = _find_spans(words, hashes, rule)
+    windows, anchors = _find_windows(words, hashes, rule)
+    stretches, _ = _find_stretches(windows, anchors, hashes)
+    opened = np.zeros(len(hashes) + 1, np.int64)
+    for runs in (spans, stretches, windows):
+        repeats = ~runs.first_in_text() | _is_listed(runs.texts, runs.hashes, batch["seen_before"])
+        opened += np.bincount(runs.starts[repeats], minlength=len(opened))
+        opened -= np.bincount(runs.ends[repeats], minlength=len(opened))
+    gone = np.cumsum(opened)[:-1] > 0
+    shortened = np.diff(bounds_of(gone)[sentence_bounds]) > 0
+    text_bounds = np.searchsorted(sentence_bounds, words.bounds)
+
+    # A word takes the white space after it along.
+    text, edges = owners_of(words.bounds), np.append(words.starts, len(words.data))
     text, starts, ends = text[gone], edges[:-1][gone], edges[1:][gone]
     ends = np.minimum(ends, words.text_bounds[text + 1])
     new_range = (starts != np.roll(ends, 1)) | (text != np.roll(text, 1))
@@ -179,7 +273,7 @@ def _cut(rule: SpanRule, batch: pa.RecordBatch) -> Columns:
     removed = pa.StructArray.from_arrays([at - origin for at in ranges], ["start", "end"])
     return {
         "text": binary_column(words.data[stays], remaining),
-        "n_sentences": np.diff(spans.text_bounds),
-        "n_removed": np.diff(bounds_of(gone)[spans.text_bounds]),
+        "n_sentences": np.diff(text_bounds),
+        "n_removed": np.diff(bounds_of(shortened)[text_bounds]),
         "removed": list_column(removed, range_bounds),
     }

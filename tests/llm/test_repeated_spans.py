@@ -33,7 +33,7 @@ def sentences_of(text, rule):
 
 
 def brute_force(texts, rule):
-    seen, cleaned = set(), []
+    seen, seen_windows, cleaned = set(), set(), []
     for text in texts:
         ranges = sentences_of(text, rule)
         words = [words_of(text[start:end]) for start, end in ranges]
@@ -51,9 +51,16 @@ def brute_force(texts, rule):
             span = tuple(sum(words[slice(*run)], []))
             gone |= set(range(*run)) if span in seen else set()
             seen.add(span)
-        for start, end in sorted((ranges[n] for n in gone), reverse=True):
-            text = text[:start] + text[end:]
-        cleaned.append((text, len(ranges), len(gone)))
+        owners, flat = [n for n, own in enumerate(words) for _ in own], words_of(text)
+        lost = {at for at, owner in enumerate(owners) if owner in gone}
+        for at in range(len(flat) - rule.passage_words + 1):
+            window = tuple(flat[at : at + rule.passage_words])
+            lost |= set(range(at, at + len(window))) if window in seen_windows else set()
+            seen_windows.add(window)
+        edges = [word.start() for word in re.finditer(r"[^\x20\x09-\x0D]+", text)] + [len(text)]
+        for at in sorted(lost, reverse=True):
+            text = text[: edges[at]] + text[edges[at + 1] :]
+        cleaned.append((text, len(ranges), len({owners[at] for at in lost})))
     return cleaned
 
 
@@ -94,6 +101,32 @@ def test_every_passage_of_over_fifty_words_is_found_in_texts_without_stops(spark
         assert text[start:end] in earlier and len(words_of(text[start:end])) >= 20
 
 
+def test_a_passage_of_over_fifty_words_goes_in_full_at_every_offset_of_long_sentences(spark):
+    texts, expected = [], []
+    for length in range(20, 51):
+        for offset in range(length):
+            name = f"{length}at{offset}"
+            source = [f"w{name}n{n}" + "." * (n % length == length - 1) for n in range(150)]
+            before, after = ([f"{side}{name}n{n}" for n in range(3)] for side in "ab")
+            texts += [source, before + source[offset : offset + 51] + after]
+            expected += [source, before + after]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = sorted(remove_repeated_spans(docs).collect())
+    assert [row.text.split() for row in found] == expected
+    assert all(bool(row.n_removed) == row.doc_id % 2 for row in found)
+
+
+def test_a_passage_goes_however_its_lines_are_wrapped_and_also_within_one_text(spark):
+    def wrapped(name, width):
+        return "".join(f"{name}{n}" + " \n"[n % width == 0] for n in range(51))
+
+    texts = [f"a{width} {wrapped('w', width)}b{width}" for width in range(3, 40)]
+    texts.append(f"{wrapped('v', 30)}and {wrapped('v', 17)}again")
+    found = sorted(remove_repeated_spans(documents(spark, enumerate(texts))).collect())
+    rests = [f"a{width} b{width}" for width in range(4, 40)]
+    assert [row.text for row in found] == [texts[0], *rests, f"{wrapped('v', 30)}and again"]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rows = [*odd_rows(), (None, odd_rows()[4][1]), (9005, odd_rows()[3][1])]
     expected = [(number, "" if number == 9005 else text or "") for number, text, *_ in rows]

@@ -103,7 +103,7 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
-def language_model_scores(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
+def language_model_scores(spark: SparkSession, data_dir: str, order: int = 3) -> DataFrame:
     """Each document's log10 probability under a Katz model of six sevenths of the corpus."""
     blocks = tokenize(read_corpus_table(spark, data_dir), learn=_fold(7) != 2)
     model = KatzModel.fit(blocks, order)

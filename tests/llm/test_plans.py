@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quotelake.llm.__main__ import PLANS, main
+from quotelake.llm.plans import language_model_scores
 from tests.llm.corpora import SCHEMA
 
 TABLES = {
@@ -21,3 +22,12 @@ def test_empty_tables_give_an_empty_result(spark, tmp_path, name):
         pq.write_table(schema.empty_table(), tmp_path / f"{table}.parquet")
     main([name, str(tmp_path), str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).isEmpty()
+
+
+def test_language_model_scores_use_two_words_of_context(spark, tmp_path):
+    # Every pair of words in the last text is common; only its three words together are rare.
+    texts = ["a x b", "c x d"] * 50 + ["a x d"]
+    docs = pa.table({"doc_id": range(len(texts)), "text": texts})
+    pq.write_table(docs, tmp_path / "documents.parquet")
+    *usual, crossed = sorted(language_model_scores(spark, str(tmp_path)).collect())
+    assert crossed.score < min(row.score for row in usual) - 1

@@ -1,6 +1,8 @@
 """Benchmark decontamination by q-gram filtering and banded alignment.
 
-Benchmark items are cut into overlapping passages, so that a leaked part of an item is found too.
+A passage starts at every offset of a benchmark item, so a leaked part is found wherever in the item
+it lies; ``LeakRule`` says how long it must be. Neighbouring passages are indexed as one section.
+
 A passage of ``n`` characters that occurs with at most ``k`` edits shares at least
 ``n + 1 - q * (k + 1)`` q-grams with the text, on at most ``k + 1`` neighbouring diagonals (Jokinen
 and Ukkonen, 1991). Only bands of diagonals that reach this count are aligned, which loses no
@@ -41,6 +43,9 @@ class LeakRule:
     It must hold one of the item's passages of ``passage_chars`` characters, or the whole of a
     shorter item, with at most ``edit_percent`` edits per hundred characters. Items below
     ``min_chars``, such as "yes", would match by chance and are not looked for.
+
+    Missing characters are edits too. So the shortest verbatim excerpt that is always caught has
+    ``passage_chars - budget(passage_chars)`` characters: 90 by default.
     """
 
     passage_chars: int = 100
@@ -55,12 +60,12 @@ class LeakRule:
         """The edits allowed in a passage of this length."""
         return length * self.edit_percent // 100
 
-    def passages(self, text: str) -> set[str]:
-        """An item's passages, each overlapping the next by half."""
-        text = normalise(text)
-        last = max(len(text) - self.passage_chars, 0)
-        starts = [*range(0, last, math.ceil(self.passage_chars / 2)), last]
-        return {text[at : at + self.passage_chars] for at in starts if len(text) >= self.min_chars}
+    def sections(self, text: str) -> set[str]:
+        """Overlapping parts of an item, such that the passage at any offset lies whole in one."""
+        text, step = normalise(text), math.ceil(self.passage_chars / 2)
+        starts = range(0, max(len(text) - self.passage_chars, 0) + 1, step)
+        width = self.passage_chars + step - 1
+        return {text[at : at + width] for at in starts if len(text) >= self.min_chars}
 
 
 def normalise(text: str) -> str:
@@ -120,39 +125,41 @@ def _grams(points: np.ndarray, q: int) -> np.ndarray:
 
 
 class _GramIndex:
-    """Passages with one gram length, and where each q-gram lies in them."""
+    """Sections with one gram length, and where each q-gram lies in them."""
 
-    def __init__(self, passages: list[tuple[object, str]], q: int, rule: LeakRule):
-        self.q, self.item_ids = q, [item_id for item_id, _ in passages]
-        self.lengths = np.array([len(text) for _, text in passages])
+    def __init__(self, sections: list[tuple[object, str]], q: int, rule: LeakRule):
+        self.q, self.item_ids = q, [item_id for item_id, _ in sections]
+        sizes = np.array([len(text) for _, text in sections])
+        self.lengths = np.minimum(sizes, rule.passage_chars)
+        self.passage_counts = sizes - self.lengths + 1
         self.budgets = rule.budget(self.lengths)
         self.needed = self.lengths + 1 - q * (self.budgets + 1)
-        self.longest, self.lane_width = int(self.lengths.max()), int(self.budgets.max()) + 1
-        padded = _code_points("".join(text.ljust(self.longest) for _, text in passages))
-        self.points = padded.reshape(len(passages), self.longest)
+        self.longest, self.lane_width = int(sizes.max()), int(self.budgets.max()) + 1
+        padded = _code_points("".join(text.ljust(self.longest) for _, text in sections))
+        self.points = padded.reshape(len(sections), self.longest)
 
-        passage, offset = expand(self.lengths - q + 1)
-        grams = _grams(padded, q)[passage * self.longest + offset]
+        section, offset = expand(sizes - q + 1)
+        grams = _grams(padded, q)[section * self.longest + offset]
         self.bits = min(len(grams).bit_length() + 3, 22)
         slots = slots_of(grams, self.bits)
         order = np.argsort(slots)
         self.grams = grams[order]
-        self.passage, self.offset = passage[order].astype(np.int32), offset[order].astype(np.int32)
+        self.section, self.offset = section[order].astype(np.int32), offset[order].astype(np.int32)
         self.slot_bounds = bounds_of(np.bincount(slots, minlength=2**self.bits)).astype(np.int32)
         self.occupied = np.diff(self.slot_bounds) > 0
 
     def matches(self, points: np.ndarray) -> Iterator[tuple[object, int, int]]:
-        """Yield the item, an end position and the edits of each occurrence of a passage."""
-        for passages, diagonals in self._dense_bands(points):
-            for at in range(0, len(passages), _BANDS_AT_ONCE):
-                some = passages[at : at + _BANDS_AT_ONCE]
-                edits, ends = self._align(points, some, diagonals[at : at + _BANDS_AT_ONCE])
+        """Yield the item, an end position and the edits of each band's closest allowed passage."""
+        grams = _grams(points, self.q)
+        for sections, diagonals in self._dense_bands(grams):
+            for at in range(0, len(sections), _BANDS_AT_ONCE):
+                some, their = (each[at : at + _BANDS_AT_ONCE] for each in (sections, diagonals))
+                edits, ends = self._closest_passages(points, grams, some, their)
                 for band in np.flatnonzero(edits <= self.budgets[some]):
                     yield self.item_ids[some[band]], int(ends[band]), int(edits[band])
 
-    def _hits(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Yield the passage and diagonal of all shared q-grams, for overlapping parts of a text."""
-        grams = _grams(points, self.q)
+    def _hits(self, grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield the section and diagonal of all shared q-grams, for overlapping parts of a text."""
         slots = slots_of(grams, self.bits)
         at = np.flatnonzero(self.occupied[slots])
         first = self.slot_bounds[slots[at]]
@@ -164,30 +171,64 @@ class _GramIndex:
             position, nth = expand(counts[start:end])
             entry, position = first[start + position] + nth, at[start + position]
             same = self.grams[entry] == grams[position]
-            yield self.passage[entry[same]], position[same] - self.offset[entry[same]]
+            yield self.section[entry[same]], position[same] - self.offset[entry[same]]
             start = cut
 
-    def _dense_bands(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Yield the passage and first diagonal of the bands, two lanes wide, with enough hits."""
-        lanes = (len(points) + self.longest) // self.lane_width + 2
-        for passage, diagonal in self._hits(points):
-            cell = passage.astype(np.int64) * lanes + (diagonal + self.longest) // self.lane_width
+    def _dense_bands(self, grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield the section and first diagonal of the bands, two lanes wide, with enough hits."""
+        lanes = (len(grams) + self.longest) // self.lane_width + 2
+        for section, diagonal in self._hits(grams):
+            cell = section.astype(np.int64) * lanes + (diagonal + self.longest) // self.lane_width
             cells, hits = np.unique(cell, return_counts=True)
             hits[:-1] += np.where(np.diff(cells) == 1, hits[1:], 0)
-            passage, lane = np.divmod(cells, lanes)
-            dense = hits >= self.needed[passage]
-            yield passage[dense], lane[dense] * self.lane_width - self.longest
+            section, lane = np.divmod(cells, lanes)
+            dense = hits >= self.needed[section]
+            yield section[dense], lane[dense] * self.lane_width - self.longest
+
+    def _closest_passages(
+        self, points: np.ndarray, grams: np.ndarray, sections: np.ndarray, diagonals: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The least edits of any passage in each band, if within the budget, and where it ends."""
+        band, start, shared = self._shared_grams(grams, sections, diagonals)
+        fewest = (self.lengths[sections[band]] - shared) // self.q
+        least, ends = self.budgets[sections] + 1, np.zeros(len(sections), np.int64)
+        # A band's likeliest passage goes first, and rules out all that cannot be closer.
+        waiting = np.lexsort((-shared, band))
+        while len(waiting := waiting[fewest[waiting] < least[band[waiting]]]):
+            is_next = np.diff(band[waiting], prepend=-1) > 0
+            bands, starts = band[waiting[is_next]], start[waiting[is_next]]
+            edits, at = self._align(points, sections[bands], starts, diagonals[bands])
+            closer = edits < least[bands]
+            least[bands[closer]], ends[bands[closer]] = edits[closer], at[closer]
+            waiting = waiting[~is_next]
+        return least, ends
+
+    def _shared_grams(
+        self, grams: np.ndarray, sections: np.ndarray, diagonals: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The band and start of every passage, and how many of its q-grams the band holds."""
+        wanted = _grams(self.points[sections].ravel(), self.q).reshape(-1, self.longest)
+        width = 2 * self.lane_width
+        text = grams.take(diagonals[:, None] + np.arange(self.longest + width), mode="clip")
+        found = np.zeros(wanted.shape, bool)
+        for shift in range(width):
+            found |= text[:, shift : shift + self.longest] == wanted
+        band, start = expand(self.passage_counts[sections])
+        first, before = band * self.longest + start, bounds_of(found.ravel())
+        beyond = first + self.lengths[sections[band]] - self.q + 1
+        return band, start, before[beyond] - before[first]
 
     def _align(
-        self, points: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
+        self, points: np.ndarray, sections: np.ndarray, starts: np.ndarray, diagonals: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each passage's least edit distance to text around its band, and where that text ends."""
         across = np.arange(4 * self.lane_width, dtype=np.int32)[:, None]
-        lowest, lengths = diagonals - self.lane_width, self.lengths[passages]
-        text = points.take(lowest + np.arange(self.longest + len(across))[:, None], mode="clip")
-        costs = np.zeros((len(across), len(passages)), np.int32)
+        lowest, lengths = diagonals + starts - self.lane_width, self.lengths[sections]
+        rows = np.arange(lengths.max())[:, None]
+        text = points.take(lowest + np.arange(len(rows) + len(across))[:, None], mode="clip")
+        costs = np.zeros((len(across), len(sections)), np.int32)
         final = np.empty_like(costs)
-        for row, wanted in enumerate(self.points[passages].T):
+        for row, wanted in enumerate(self.points[sections, starts + rows]):
             step = costs + (text[row : row + len(across)] != wanted)
             np.minimum(step[:-1], costs[1:] + 1, out=step[:-1])
             costs = np.minimum.accumulate(step - across) + across
@@ -196,18 +237,20 @@ class _GramIndex:
 
 
 def _build_indexes(items: Iterable[tuple[object, str]], rule: LeakRule) -> list[_GramIndex]:
-    """Index each passage by the longest grams, up to eight, for which its bound is positive."""
+    """Index each section by the longest grams, up to eight, for which the bound is positive."""
     by_gram_length = defaultdict(list)
     for item_id, text in items:
-        for passage in rule.passages(text):
-            q = min(len(passage) // (rule.budget(len(passage)) + 1), 8)
-            by_gram_length[q].append((item_id, passage))
-    return [_GramIndex(passages, q, rule) for q, passages in by_gram_length.items()]
+        for section in rule.sections(text):
+            length = min(len(section), rule.passage_chars)
+            q = min(length // (rule.budget(length) + 1), 8)
+            by_gram_length[q].append((item_id, section))
+    return [_GramIndex(sections, q, rule) for q, sections in by_gram_length.items()]
 
 
 def _search(indexes: list[_GramIndex], rule: LeakRule, batch: pa.RecordBatch) -> Columns:
-    # No passage has a line break, so no match within the budget reaches across a margin.
-    margin = "\n" * (rule.budget(rule.passage_chars) + 1)
+    # No passage has a line break, so no match within the budget reaches across a margin. The
+    # passages of a section overlap, so margins this wide keep all of a band's matches in one text.
+    margin = "\n" * 3 * (rule.budget(rule.passage_chars) + 1)
     texts = [margin + normalise(text) + margin for text in batch["text"].to_pylist()]
     points, bounds = _code_points("".join(texts)), bounds_of([len(text) for text in texts])
     least = {}

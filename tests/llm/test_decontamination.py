@@ -27,11 +27,18 @@ def least_edits(passage, text):
     return costs.min()
 
 
+def passages_of(item, rule):
+    """The passage at every offset of an item."""
+    item = normalise(item or "")
+    starts = range(max(len(item) - rule.passage_chars, 0) + 1)
+    return {item[at : at + rule.passage_chars] for at in starts if len(item) >= rule.min_chars}
+
+
 def brute_force(texts, items, rule):
     leaks = set()
     for number, text in enumerate(texts):
         for item_id, item in items:
-            edits = [(least_edits(p, normalise(text)), len(p)) for p in rule.passages(item or "")]
+            edits = [(least_edits(p, normalise(text)), len(p)) for p in passages_of(item, rule)]
             if allowed := [count for count, length in edits if count <= rule.budget(length)]:
                 leaks.add((number, item_id, min(allowed)))
     return leaks
@@ -63,6 +70,16 @@ def test_the_filter_loses_no_match(monkeypatch, rule):
     assert found == brute_force(texts, items, rule) and found
 
 
+@pytest.mark.parametrize("length, edits", [(100, 0), (90, 10), (89, None)])
+def test_an_excerpt_of_ninety_characters_is_caught_at_every_offset(spark, length, edits):
+    item = prose("item", 70).replace(" ", "-")
+    excerpts = [item[at : at + length] for at in range(len(item) - length + 1)]
+    docs = documents(spark, enumerate(f"12345{excerpt}67890" for excerpt in excerpts))
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    report = contamination_report(docs, find_leaks(docs, benchmark))
+    assert counted(report, "edits") == {(edits,): len(excerpts)}
+
+
 def test_leaks_among_odd_rows_with_a_sliced_benchmark(spark):
     item, long_text = prose("item", 40, "de") + " Straße", odd_rows()[3][1]
     items = [(1, item), (1, item), (2, long_text[-150:]), (3, None), (4, "th"), (None, item[:30])]

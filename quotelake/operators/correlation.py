@@ -1,8 +1,9 @@
 """Finding highly correlated series, over the snapshots that each pair has in common.
 
 Series are hashed by which side of random hyperplanes they fall on (Charikar, 2002). Only keys and
-short bit sketches are shuffled for each hashing. The series themselves are joined to the few pairs
-whose sketches are close, and those are compared exactly.
+sketches of one byte a snapshot are shuffled for each hashing. Two sketches bound the correlation of
+their series closely, so the series themselves are joined only to the pairs that qualify or nearly
+do, and those are compared exactly.
 """
 
 import math
@@ -17,11 +18,10 @@ from quotelake.operators.joins import look_up
 from quotelake.operators.series import centred, to_matrix
 from quotelake.sources.scratch import materialize
 
-_SKETCHES = "key string, signs binary, present binary, buckets array<bigint>"
+_SKETCHES = "key string, levels binary, buckets array<bigint>"
 _PAIRS = "key_a string, key_b string, common_dates bigint, correlation double"
-_SIGN_BITS = 256
-# How many standard deviations further apart than expected a true pair's signs may be.
-_SIGN_SLACK = 4
+# A sketch rounds a series to the levels from 1 to this one, and has 0 for a missing value.
+_TOP_LEVEL = 255
 
 
 def similar_series(
@@ -52,24 +52,22 @@ def similar_series(
     hashings = math.ceil(-math.log(1 - recall) / meeting_chance)
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        draw = np.random.default_rng(seed).standard_normal
-        planes, sign_planes = draw((hashings, width, bits)), draw((width, _SIGN_BITS))
+        planes = np.random.default_rng(seed).standard_normal((hashings, width, bits))
         for batch in batches:
             matrix = to_matrix(batch, width)
             vectors = centred(matrix)
             codes = np.stack([(vectors @ each > 0) @ (1 << np.arange(bits)) for each in planes], 1)
             buckets = (codes + (np.arange(hashings) << bits)).ravel()
             offsets = np.arange(len(batch) + 1, dtype=np.int32) * hashings
-            flags = {"signs": vectors @ sign_planes > 0, "present": np.isfinite(matrix)}
-            packed = {name: list(map(bytes, np.packbits(flags[name], axis=1))) for name in flags}
+            levels = list(map(bytes, _to_levels(matrix)))
             listed = pa.ListArray.from_arrays(offsets, buckets)
-            yield pa.record_batch({"key": batch["key"], **packed, "buckets": listed})
+            yield pa.record_batch({"key": batch["key"], "levels": levels, "buckets": listed})
 
     def screen(tile: pa.Table) -> pa.Table:
         return _screen(tile, min_common, min_correlation)
 
     sketches = materialize(series.mapInArrow(sketch, _SKETCHES))
-    hashed = sketches.select("key", "signs", "present", F.explode("buckets").alias("bucket"))
+    hashed = sketches.select("key", "levels", F.explode("buckets").alias("bucket"))
     blocks = hashed.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     own, other = F.col("block"), F.col("other_block")
     candidates = (
@@ -89,21 +87,43 @@ def similar_series(
     return pairs.where(F.col("correlation") >= min_correlation)
 
 
-def _flags(packed: pa.ChunkedArray) -> np.ndarray:
-    rows = np.frombuffer(b"".join(packed.to_pylist()), np.uint8).reshape(len(packed), -1)
-    return np.unpackbits(rows, axis=1).astype(np.float32)
+def _to_levels(matrix: np.ndarray) -> np.ndarray:
+    """Each row rounded to evenly spaced levels between its own least and greatest value."""
+    shifted = matrix - np.nanmin(matrix, axis=1, keepdims=True)
+    shares = shifted / np.nanmax(shifted, axis=1, keepdims=True)
+    return np.nan_to_num(np.rint(1 + (_TOP_LEVEL - 1) * shares)).astype(np.uint8)
+
+
+def _may_qualify(
+    left: np.ndarray, right: np.ndarray, min_common: int, min_correlation: float
+) -> np.ndarray:
+    """For each two rows of levels, whether any series that round to them can be a pair.
+
+    Over their n common snapshots, two centred series of unit length lie sqrt(2 - 2 * correlation)
+    apart. Rounding moves a series by at most sqrt(n) / 2 levels, and so its unit vector by at most
+    sqrt(n) over the rounded series' length.
+    """
+    in_x, in_y = ((side > 0).astype(np.float32) for side in (left, right))
+    x, y = left - _TOP_LEVEL // 2 * in_x, right - _TOP_LEVEL // 2 * in_y
+    common, sum_x, sum_y = in_x @ in_y.T, x @ in_y.T, in_x @ y.T
+    with np.errstate(divide="ignore", invalid="ignore"):
+        mean_x = sum_x / common
+        scale_x = 1 / np.sqrt(x**2 @ in_y.T - mean_x * sum_x)
+        scale_y = 1 / np.sqrt(in_x @ y.T**2 - sum_y**2 / common)
+        correlation = (x @ y.T - mean_x * sum_y) * scale_x * scale_y
+        reach = math.sqrt(2 - 2 * min_correlation) + np.sqrt(common) * (scale_x + scale_y)
+        # A side that rounds to a constant gives NaN, which rules nothing out.
+        too_far = 2 - 2 * correlation > reach**2
+    return (common >= min_common) & ~too_far
 
 
 def _screen(tile: pa.Table, min_common: int, min_correlation: float) -> pa.Table:
-    """The pairs between a tile's two blocks whose signs differ about as little as a true pair's."""
-    signs, present, block = _flags(tile["signs"]), _flags(tile["present"]), tile["block"].to_numpy()
+    """The pairs between a tile's two blocks that their sketches do not rule out."""
+    levels = np.frombuffer(b"".join(tile["levels"].to_pylist()), np.uint8).reshape(len(tile), -1)
+    block = tile["block"].to_numpy()
     left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("left", "right"))
-    common, lengths = present[left] @ present[right].T, present.sum(axis=1)
-    cosine = min_correlation * common / np.sqrt(np.outer(lengths[left], lengths[right]))
-    expected = np.arccos(cosine.clip(-1, 1)) / np.pi
-    allowed = expected + _SIGN_SLACK * np.sqrt(expected * (1 - expected) / _SIGN_BITS)
-    differing = 0.5 - (2 * signs[left] - 1) @ (2 * signs[right] - 1).T / (2 * _SIGN_BITS)
-    in_left, in_right = np.nonzero((common >= min_common) & (differing <= allowed))
+    close = _may_qualify(levels[left], levels[right], min_common, min_correlation)
+    in_left, in_right = np.nonzero(close)
     a, b = left[in_left], right[in_right]
     once = (a < b) | (block[a] != block[b])
     return pa.table({"one": tile["key"].take(a[once]), "other": tile["key"].take(b[once])})

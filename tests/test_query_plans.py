@@ -3,12 +3,18 @@
 from contextlib import ExitStack
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from quotelake.jobs.refine import rebuild
 from quotelake.operators.joins import look_up
 from quotelake.plans.registry import PLANS
+from quotelake.plans.workspace import published_rows
+from quotelake.schema import CAPTURE_ORDER
 from quotelake.session import setting
+from quotelake.sources.tables import read_table
 from tests.builders import frame, refined_row
+from tests.comparison import assert_matches_statement
 
 
 @pytest.fixture
@@ -63,3 +69,22 @@ def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark, ex
         joined = look_up(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 100_000
         assert "skew=true" in explain(joined)
+
+
+def test_large_loads_shuffle_their_rows_once(spark, odd_lake, new_table, explain, monkeypatch):
+    table, plans, parquet = new_table(keep=CAPTURE_ORDER), [], DataFrameWriter.parquet
+
+    def explained(writer, *arguments, **options):
+        plans.append(explain(writer._df))
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr("quotelake.jobs.load.LARGE_LOAD", 1, raising=False)
+    monkeypatch.setattr("quotelake.operators.refine._FREQUENT_SHARE", 0.2, raising=False)
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    raw = read_table(spark, odd_lake, "raw_quotes")
+    late = (F.dayofmonth("captured_at") % 4 == 0) & (F.col("file_id") % 3 > 0)
+    rebuild(table, raw.where(~late))
+    rebuild(table, raw.where(late))
+    assert_matches_statement(published_rows(table), "stream_refine", odd_lake)
+    assert [plan.count("rangepartitioning") for plan in plans] == [1, 1, 0]
+    assert not any("REBALANCE" in plan for plan in plans)

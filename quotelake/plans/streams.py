@@ -7,13 +7,15 @@ from quotelake.schema import CAPTURE_ORDER
 from quotelake.sources.tables import stream_table, table_path
 from quotelake.streaming import refine, requests
 from quotelake.streaming.arrivals import LandingSessions, NewObjects, ProviderHealth, TriggerLatency
-from quotelake.streaming.live_table import LiveTable
+from quotelake.streaming.live_table import LiveTable, state_stores_for
 from quotelake.streaming.quotes import CurrentQuotes, HourlyBars, PriceAlerts, SectorTotals
 
 
 def _catch_up(kind: type[LiveTable], spark: SparkSession, data_dir: str, *inputs: str) -> DataFrame:
     live_table = kind(spark, Workspace(spark, "stream").root)
-    return live_table.catch_up(*(stream_table(spark, data_dir, name) for name in inputs))
+    streams = [stream_table(spark, data_dir, name) for name in inputs]
+    stores = state_stores_for(spark, *(table_path(data_dir, name) for name in inputs))
+    return live_table.catch_up(*streams, state_stores=stores)
 
 
 def dispatch_refine_runs(spark: SparkSession, data_dir: str) -> DataFrame:

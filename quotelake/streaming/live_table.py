@@ -1,5 +1,6 @@
 """Stored tables that a stream keeps current."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from contextlib import ExitStack
@@ -23,6 +24,17 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Each open store holds buffers of its own, so those that no task is using have to be closed.
+_CLOSE_IDLE_STORES = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+
+# A task sorts its store's share of a batch in memory, at some twenty times its size as Parquet.
+INPUT_BYTES_PER_STORE = 2**22
+
+
+def state_stores_for(spark: SparkSession, *locations: str) -> int:
+    """How many state stores keep each task's share of the files at ``locations`` bounded."""
+    size = sum(FileSystem(spark, location).size(location) for location in locations)
+    return max(spark.sparkContext.defaultParallelism, math.ceil(size / INPUT_BYTES_PER_STORE))
 
 
 def start_stream(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
@@ -127,12 +139,17 @@ class LiveTable(ABC):
     ) -> StreamingQuery:
         """Start the stream, or resume it where it stopped.
 
-        The first start fixes the number of ``state_stores``, by default one for each core.
+        The first start fixes the number of ``state_stores``, by default one for each core. A large
+        backlog needs more: see ``state_stores_for``.
         """
-        stores = str(state_stores or self.spark.sparkContext.defaultParallelism)
+        cores = self.spark.sparkContext.defaultParallelism
+        stores = state_stores or cores
+        settings = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(stores)}
+        if stores > cores and interval is None:
+            settings |= _CLOSE_IDLE_STORES
         writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self.apply)
         with ExitStack() as stack:
-            for name, value in {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": stores}.items():
+            for name, value in settings.items():
                 stack.enter_context(setting(self.spark, name, value))
             return start_stream(writer, f"{self.root}/checkpoint", interval)
 
@@ -140,7 +157,7 @@ class LiveTable(ABC):
         """The table as it stands."""
         return self.table.read().drop(self.partition_column)
 
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
+    def catch_up(self, *streams: DataFrame, state_stores: int | None = None) -> DataFrame:
         """Work off everything that has arrived, and return the table."""
-        self.start(*streams).awaitTermination()
+        self.start(*streams, state_stores=state_stores).awaitTermination()
         return self.read()

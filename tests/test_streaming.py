@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quotelake.plans.streams import stream_hourly_bars
 from quotelake.plans.workspace import price_report, published_rows
 from quotelake.schema import CAPTURE_ORDER, LONG, PRICE, PRICE_CHANGE, MissingColumnsError, layout
 from quotelake.sources.tables import stream_table, table_path
-from quotelake.streaming import refine, requests
+from quotelake.streaming import live_table, refine, requests
 from quotelake.streaming.arrivals import LandingSessions, NewObjects, ProviderHealth, TriggerLatency
 from quotelake.streaming.live_table import KeyedSink
 from quotelake.streaming.quotes import CurrentQuotes, HourlyBars, PriceAlerts, SectorTotals
@@ -95,6 +96,18 @@ def test_live_tables(spark, inbox, tmp_path, monkeypatch, name):
     assert_matches_statement(run(), name, inbox.folder)
 
 
+def test_a_backlog_gets_state_stores_by_its_size(spark, inbox, monkeypatch):
+    for wave in range(WAVES):
+        inbox.deliver(wave, "raw_quotes")
+    size = sum(file.stat().st_size for file in Path(inbox.folder).glob("*/*.parquet"))
+    stores = spark.sparkContext.defaultParallelism + 3
+    monkeypatch.setattr(live_table, "INPUT_BYTES_PER_STORE", size / (stores - 0.5), raising=False)
+    bars = stream_hourly_bars(spark, inbox.folder)
+    assert_matches_statement(bars, "stream_hourly_bars", inbox.folder)
+    root = Path(bars.inputFiles()[0].removeprefix("file:").partition("/table/")[0])
+    assert len(list(root.glob("checkpoint/state/0/[0-9]*"))) == stores
+
+
 def test_refining_arriving_files(spark, inbox, new_table, tmp_path, monkeypatch):
     table = new_table(keep=CAPTURE_ORDER)
 

@@ -62,3 +62,18 @@ def test_an_address_cannot_lead_out_of_the_buckets_folder(spark):
     found = evaluate(spark, partial(mirrored_below, "/lake/"), ["s3://raw/a..b", "s3://../../x/.."])
     assert found == ["/lake/raw/a..b", "/lake/%2E%2E/%2E%2E/x/%2E%2E"]
     assert evaluate(spark, partial(mirrored_below, "s3://"), ["s3://raw/a"]) == ["s3://raw/a"]
+
+
+def test_the_contents_of_objects_are_not_broadcast(spark, new_table, tmp_path, monkeypatch, capsys):
+    table = new_table(keep=RUN_ORDER)
+    foreign_file(tmp_path / "buckets/raw/a.parquet", ticker="A3")
+    delivery = {"delivery_id": 1, "received_at": at("2025-02-01"), "body": message("a.parquet")}
+    write_file(tmp_path / "notifications.parquet/0.parquet", "notifications", [delivery])
+    monkeypatch.setattr(requests, "load", lambda table, rows, order: rows.explain())
+    messages = stream_table(spark, str(tmp_path), "notifications")
+    asked = refine_requests(messages, table.view.database, table.view.name)
+    locations = str(tmp_path / "runs"), str(tmp_path / "checkpoint")
+    locate = partial(mirrored_below, str(tmp_path / "buckets"))
+    carry_out_requests(asked, *locations, locate).awaitTermination()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan

@@ -92,6 +92,15 @@ def test_positional_writes_replace_touched_folders_and_report_unsafe_keys(spark,
     assert (stored.num_columns, stored.row_group(0).column(0).compression) == (10, "SNAPPY")
 
 
+def test_a_positional_file_holds_its_values_once(spark, tmp_path):
+    root = tmp_path / "daily"
+    write_positional(refined(spark, ("2025/01/04", "A3", 1.0)), str(root), str(tmp_path / "bad"))
+    stored = pq.read_metadata(root / "2025/01/04/A3/part-0.parquet")
+    columns = [stored.row_group(0).column(number) for number in range(stored.num_columns)]
+    assert not any(column.is_stats_set or column.has_dictionary_page for column in columns)
+    assert not stored.metadata
+
+
 def test_daily_loads_into_a_positional_table(spark, tmp_path):
     root, rejects = tmp_path / "daily", str(tmp_path / "rejects")
     table = PositionalTable.create(spark, "lake", "positional", str(root))

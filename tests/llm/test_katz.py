@@ -99,7 +99,7 @@ def test_the_plan_on_the_sample_corpus(spark, sample_lake):
     docs = pq.read_table(f"{sample_lake}/documents.parquet").to_pydict()
     texts = dict(zip(docs["doc_id"], docs["text"], strict=True))
     held_out = {number for number in texts if zlib.crc32(str(number).encode()) % 7 == 2}
-    plain = PlainKatz([text for number, text in texts.items() if number not in held_out], 2)
+    plain = PlainKatz([text for number, text in texts.items() if number not in held_out], 3)
     counts, rows = plain.next[()], language_model_scores(spark, sample_lake).collect()
     total = counts.total()
     assert sorted(row.doc_id for row in rows) == sorted(texts)

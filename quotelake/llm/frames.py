@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from quotelake.llm.arrays import CHUNK_BYTES, chunks
 from quotelake.session import setting
-from quotelake.sources.scratch import materialize
+from quotelake.sources.filesystem import FileSystem
+from quotelake.sources.scratch import materialize, shared_folder
 
 BROADCAST_BYTES = 16 * 2**20
 WORD = r"[^\x20\x09-\x0D]+"
@@ -75,6 +76,19 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def settle_by(rows: DataFrame, key: str) -> DataFrame:
+    """Checkpoint large rows, about one to a partition, so that grouping by ``key`` moves none.
+
+    They are written once before they are dealt out, as a retried task might give them other keys.
+    """
+    spark, shared = rows.sparkSession, shared_folder(rows.sparkSession)
+    with FileSystem(spark, shared).staging_folder(shared) as folder:
+        written = write_table(rows, folder)
+        # The checkpoint of an adaptive plan forgets how it is partitioned.
+        with setting(spark, "spark.sql.adaptive.enabled", "false"):
+            return settle(written.repartition(max(written.count(), 1), key))
+
+
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table, free the shuffles behind them and read it back."""
     options = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}

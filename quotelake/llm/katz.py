@@ -5,8 +5,10 @@ is the Good-Turing discount. Any other has its context's backoff weight times it
 the next shorter context. The weight hands out exactly the mass that the discounts freed, so each
 context's probabilities sum to one. What the single words free belongs to the unknown word.
 
-Counts and weights are kept for every n-gram of the training texts, in hash-partitioned tables.
-Nothing that grows with the vocabulary is broadcast or collected.
+Every n-gram of the training texts is counted in hash-partitioned tables. A context is itself a
+shorter n-gram, so it takes its count from that table and is known by its rank there. Its own table
+holds the sums from which its weight follows; they repeat a lot, unlike the weights. Nothing that
+grows with the vocabulary is broadcast or collected.
 """
 
 import json
@@ -29,23 +31,40 @@ from quotelake.llm.frames import (
     doc_id,
     map_batches,
     map_texts,
-    settle,
+    settle_by,
     write_table,
 )
-from quotelake.llm.packed_tables import TABLE, Layout, distinct, numbers, single_rows, sums_by_place
+from quotelake.llm.packed_tables import (
+    PACKETS,
+    Found,
+    Ragged,
+    Reply,
+    distinct,
+    gaps,
+    look_up,
+    numbers,
+    pack,
+    read_table,
+    run_bounds,
+    running_sums,
+    single_rows,
+    sum_and_answer,
+    sums_by_place,
+    to_packets,
+    unpack,
+)
 from quotelake.sources.scratch import new_folder
 
 # Stand-ins for a word's hash: what precedes a text's first word, and what follows its last.
 _BEGIN, _END = np.uint64(0x243F6A8885A308D3), np.uint64(0xA4093822299F31D0)
-_BLOCK = (
-    "doc_ids array<long>, learned array<boolean>, lengths array<long>, words binary, codes binary"
-)
+_BLOCK = "doc_ids array<long>, learned array<boolean>, lengths array<long>, tokens binary"
 _SCORES = (
     "doc_id long, learned boolean, n_tokens long, n_known long, add_one_score double, score double"
 )
 
 # A table is named by its kind and the order of its n-grams.
 _COUNTS, _CONTEXTS = "counts", "contexts"
+_SUMS_PER_KEY = {_COUNTS: 1, _CONTEXTS: 3}
 _Name = tuple[str, int]
 
 
@@ -71,7 +90,7 @@ def tokenize(docs: DataFrame, learn: Column | None = None, block_bytes: int = 2*
     learned = F.lit(True) if learn is None else F.coalesce(learn, F.lit(False))
     texts = docs.select(doc_id(), learned.alias("learned"), body())
     blocks = map_texts(texts, _encode_block, _BLOCK, block_bytes)
-    return Corpus(settle(blocks.withColumn("block", F.monotonically_increasing_id())))
+    return Corpus(settle_by(blocks.withColumn("block", F.monotonically_increasing_id()), "block"))
 
 
 def good_turing_discounts(grams_seen: Mapping[int, int], reliable: int) -> list[float]:
@@ -95,6 +114,7 @@ class Statistics:
     """The part of a model that does not grow with the corpus."""
 
     parts: int
+    texts: int
     tokens: int
     vocabulary: int
     unknown_count: float
@@ -103,7 +123,12 @@ class Statistics:
     def discounted(self, order: int, counts: np.ndarray) -> np.ndarray:
         """What is left of n-gram counts after their discount."""
         discounts = np.array(self.discounts[order - 1])
-        return counts * discounts[np.minimum(counts, len(discounts) - 1).astype(np.intp)]
+        return counts * discounts.take(counts, mode="clip")
+
+    def freed(self, order: int, counts: np.ndarray) -> np.ndarray:
+        """What the discount takes from n-gram counts."""
+        low = np.arange(len(self.discounts[order - 1]))
+        return (low - self.discounted(order, low)).take(counts, mode="clip")
 
 
 @dataclass(frozen=True)
@@ -127,20 +152,30 @@ class KatzModel:
         Counts above ``reliable`` are not discounted. The tables get one partition for every
         ``part_tokens`` tokens. A context whose discounts free nothing is counted once more, so
         that no text is impossible. Without training texts, every token has probability one.
+        The folder also keeps the tables' answers for this corpus, which only its scoring reads.
         """
         blocks, spark = corpus.blocks, corpus.blocks.sparkSession
         folder = folder or new_folder(spark, "katz")
-        tokens = blocks.select(F.explode("lengths").alias("n")).agg(F.sum("n")).first()[0]
+        sizes = blocks.select(F.inline(F.arrays_zip("lengths", "learned")))
+        tokens, texts = sizes.agg(F.sum("lengths"), F.count_if("learned")).first()
         parts = math.ceil((tokens or 1) / part_tokens)
-        spectra = [_count_grams(blocks, n, parts, folder, reliable) for n in range(1, order + 1)]
+
+        def learn(name: _Name, packets: DataFrame) -> DataFrame:
+            path = _path(folder, name)
+            corpus.answers[path] = sum_and_answer(packets, _reply(name, order), path)
+            return read_table(spark, path)
+
+        tables = [learn((_COUNTS, n), _gram_packets(blocks, n, parts)) for n in range(1, order + 1)]
+        spectra = [_spectrum(table, reliable) for table in tables]
         discounts = [good_turing_discounts(grams_seen, reliable) for grams_seen, _ in spectra]
         words_seen, learned_tokens = spectra[0]
         freed = sum(c * words_seen.get(c, 0) * (1 - d) for c, d in enumerate(discounts[0]))
         vocabulary = sum(words_seen.values())
-        model = cls(folder, Statistics(parts, learned_tokens, vocabulary, freed or 1.0, discounts))
+        statistics = Statistics(parts, texts, learned_tokens, vocabulary, freed or 1.0, discounts)
+        model = cls(folder, statistics)
 
         for n in range(2, order + 1):
-            model._write_weights(corpus, n)
+            learn((_CONTEXTS, n), model._context_packets(corpus, n))
         description = F.lit(json.dumps(asdict(model.statistics)))
         spark.range(1, numPartitions=1).select(description).write.text(f"{folder}/statistics")
         return model
@@ -162,14 +197,14 @@ class KatzModel:
 
         def score_block(block: _Block) -> Columns:
             per_text = partial(np.add.reduceat, indices=block.bounds[:-1])
-            counts = block.values((_COUNTS, 1))[:, 0]
+            counts, words = block.counts(1), block.places(1)
             add_one = (counts + 1) / (statistics.tokens + statistics.vocabulary + 1)
             return {
                 "doc_id": block.doc_ids,
                 "learned": block.learned,
                 "n_tokens": np.diff(block.bounds),
-                "n_known": per_text((counts > 0).astype(np.int64)),
-                "add_one_score": per_text(np.log10(add_one)),
+                "n_known": per_text((counts > 0).astype(np.int64)[words]),
+                "add_one_score": per_text(np.log10(add_one)[words]),
                 "score": per_text(np.log10(_probabilities(statistics, block, order))),
             }
 
@@ -178,9 +213,13 @@ class KatzModel:
     def _look_up(self, corpus: Corpus, name: _Name) -> DataFrame:
         spark, path = corpus.blocks.sparkSession, _path(self.folder, name)
         if path not in corpus.answers:
-            table = spark.read.schema(TABLE).parquet(path)
-            layout = _layout(self.statistics.parts, name)
-            answers = layout.look_up(table, corpus.blocks, lambda row: _Block(row).keys(name)[0])
+            kind, n = name
+            if kind == _COUNTS:
+                packets = _gram_packets(corpus.blocks, n, self.statistics.parts)
+            else:
+                packets = self._context_packets(corpus, n)
+            reply = _reply(name, len(self.statistics.discounts))
+            answers = look_up(packets, reply, path, _SUMS_PER_KEY[kind])
             corpus.answers[path] = write_table(answers, new_folder(spark, "katz-answers"))
         return corpus.answers[path]
 
@@ -191,14 +230,14 @@ class KatzModel:
         function: Callable[["_Block"], Columns],
         schema: str,
     ) -> DataFrame:
-        """Apply ``function`` to each block, which then knows the named tables' values."""
-        parts, target = self.statistics.parts, arrow_schema(schema)
+        """Apply ``function`` to each block, which then knows the named tables' answers."""
+        target = arrow_schema(schema)
 
         def apply(row: pa.Table, packets: pa.Table) -> pa.Table:
             block = _Block(row)
             for number, name in enumerate(names):
                 own = packets.filter(pc.equal(packets["table"], number))
-                block.found[name] = _layout(parts, name).in_key_order(block.keys(name)[0], own)
+                block.found[name] = numbers(own.sort_by("part"))
             return pa.table(function(block), target)
 
         answers = [self._look_up(corpus, name) for name in names]
@@ -206,39 +245,56 @@ class KatzModel:
         by_block = reduce(DataFrame.union, tagged).groupBy("block")
         return corpus.blocks.groupBy("block").cogroup(by_block).applyInArrow(apply, schema)
 
-    def _write_weights(self, corpus: Corpus, n: int) -> None:
-        """Store the count and the backoff weight of each context of the n-grams."""
-        statistics, name = self.statistics, (_CONTEXTS, n)
-        layout = _layout(statistics.parts, name)
+    def _context_packets(self, corpus: Corpus, n: int) -> DataFrame:
+        """The contexts of each block's n-grams, marked where a token needs the backoff weight."""
+        statistics = self.statistics
+
+        def send(block: _Block) -> Columns:
+            parts, ranks = block.context_keys(n, statistics.parts)
+            unseen = (block.counts(n) == 0)[block.places(n)]
+            marked = np.zeros(len(ranks), bool)
+            marked[block.contexts(n)[unseen]] = True
+            marked &= block.context_counts(n, statistics.texts) > 0
+            return to_packets(block.id, parts, ranks, marked, _context_sums(statistics, block, n))
+
+        return self._with_answers(corpus, [(_COUNTS, n - 1), (_COUNTS, n)], send, PACKETS)
 
-        def shares(block: _Block) -> Columns:
-            # Each of an n-gram's c occurrences adds 1/c of it, so every n-gram counts once.
-            learned, (keys, places) = block.learned_tokens(), block.keys(name)
-            counts = block.values((_COUNTS, n))[learned, 0]
-            freed = 1 - statistics.discounted(n, counts) / counts
-            covered = _probabilities(statistics, block, n - 1)[learned] / counts
-            sums = sums_by_place(places[learned], len(keys), [np.ones_like(counts), freed, covered])
-            return layout.packets(keys[sums[:, 0] > 0], sums[sums[:, 0] > 0])
 
-        def weigh(sums: np.ndarray) -> np.ndarray:
-            count, freed, covered = sums.T
-            extra, uncovered = freed == 0, np.maximum(1 - covered, np.finfo(float).eps)
-            return np.column_stack([count + extra, (freed + extra) / (count + extra) / uncovered])
+def _context_sums(statistics: Statistics, block: "_Block", n: int) -> list[np.ndarray]:
+    """What a block's n-grams add to their contexts.
 
-        packets = self._with_answers(corpus, _tables(n)[:-1], shares, TABLE)
-        write_table(layout.sum_by_key(packets, weigh), _path(self.folder, name))
+    Each adds what its discount frees, the count of its tail (all but its first token) and what
+    that one's discount frees. Only the first block that taught an n-gram adds it.
+    """
+    counts, first = block.found[_COUNTS, n][:2]
+    contexts, tails = np.empty((2, len(counts)), np.int32)
+    contexts[block.places(n)], tails[block.places(n)] = block.contexts(n), block.places(n - 1)
+    per_context = partial(sums_by_place, contexts[first], len(block.counts(n - 1)) + 1)
+    freed = per_context(statistics.freed(n, counts[first]))
+    tail_counts = block.counts(n - 1)[tails[first]]
+    return [freed, per_context(tail_counts), per_context(statistics.freed(n - 1, tail_counts))]
 
 
 def _probabilities(statistics: Statistics, block: "_Block", order: int) -> np.ndarray:
     """Each token's probability given the ``order - 1`` tokens before it."""
-    seen = statistics.discounted(order, block.values((_COUNTS, order))[:, 0])
-    if order == 1:
-        nothing_freed = all(discount == 1 for discount in statistics.discounts[0])
-        total = statistics.tokens + nothing_freed
-        return np.where(seen > 0, seen, statistics.unknown_count) / total
-    context_count, weight = block.values((_CONTEXTS, order)).T
-    shorter = _probabilities(statistics, block, order - 1) * np.where(context_count > 0, weight, 1)
-    return np.divide(seen, context_count, out=shorter, where=seen > 0)
+    seen = statistics.discounted(1, block.counts(1))
+    nothing_freed = all(discount == 1 for discount in statistics.discounts[0])
+    totals, contexts = np.array([statistics.tokens + nothing_freed]), np.zeros_like(block.places(1))
+    chances = (np.where(seen > 0, seen, statistics.unknown_count) / totals)[block.places(1)]
+    for n in range(2, order + 1):
+        places, longer = block.places(n), block.contexts(n)
+        extra, freed, tails, tails_freed = block.found[_CONTEXTS, n]
+        known = (block.context_counts(n, statistics.texts) > 0)[longer]
+        unseen = (block.counts(n) == 0)[places]
+        backing_off = np.flatnonzero(known & unseen)
+        marked, own = distinct(longer[backing_off])
+        covered = (tails - tails_freed)[own] / totals[contexts[backing_off]]
+        totals, contexts = block.context_counts(n, statistics.texts) + extra, longer
+        left = (freed + extra[marked]) / totals[marked]
+        chances[backing_off] *= left[own] / np.maximum(1 - covered, np.finfo(float).eps)
+        seen = statistics.discounted(n, block.counts(n))
+        np.divide(seen[places], totals[contexts], out=chances, where=known & ~unseen)
+    return chances
 
 
 def _tables(order: int) -> list[_Name]:
@@ -249,91 +305,135 @@ def _path(folder: str, name: _Name) -> str:
     return f"{folder}/{name[0]}/order={name[1]}"
 
 
-def _layout(parts: int, name: _Name) -> Layout:
-    """Words keep their whole hash. Longer keys keep 48 bits among the million of a partition."""
-    kind, order = name
-    words = order - (kind == _CONTEXTS)
-    return Layout(parts, key_bytes=8 if words == 1 else 6, width=1 if kind == _COUNTS else 2)
+def _parts(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """The partition of each hash. Its high bits choose it, so sorted hashes stay together."""
+    return (((hashes >> 32) * parts) >> 32).astype(np.int32)
+
+
+def _reply(name: _Name, order: int) -> Reply:
+    """What a table of a model of this order tells a block."""
+    kind, n = name
 
+    def about_grams(found: Found) -> list[Ragged]:
+        columns = [(found.sums[0], found.bounds), (found.first, found.bounds)]
+        return columns if n == order else [*columns, gaps(found.ranks, found.bounds)]
 
-def _count_grams(
-    blocks: DataFrame, n: int, parts: int, folder: str, reliable: int
-) -> tuple[dict[int, int], int]:
-    """Store the n-grams' counts. Return how many have each low count, and the sum of all counts."""
-    name = _COUNTS, n
-    layout = _layout(parts, name)
+    def about_contexts(found: Found) -> list[Ragged]:
+        frees_nothing, bounds = found.sums[0] == 0, bounds_of(found.marked)[found.bounds]
+        sums = [(column[found.marked], bounds) for column in found.sums]
+        return [(frees_nothing, found.bounds), *sums]
 
-    def count(row: pa.RecordBatch) -> Columns:
+    return about_grams if kind == _COUNTS else about_contexts
+
+
+def _gram_packets(blocks: DataFrame, n: int, parts: int) -> DataFrame:
+    """The distinct n-grams of each block, with their counts in its training texts.
+
+    Words keep their whole hash. Longer keys keep 48 bits among the million of a partition.
+    """
+    dropped_bits = 0 if n == 1 else max(16 - (parts - 1).bit_length(), 0)
+
+    def send(row: pa.RecordBatch) -> Columns:
         block = _Block(row)
-        keys, places = block.keys(name)
-        counts = sums_by_place(places, len(keys), [block.learned_tokens()])
-        return layout.packets(keys[counts[:, 0] > 0], counts[counts[:, 0] > 0])
+        hashes, places = block.grams(n)
+        counts = np.bincount(places[block.learned_tokens()], minlength=len(hashes))
+        keys, marked = hashes >> dropped_bits, np.zeros(len(hashes), bool)
+        return to_packets(block.id, _parts(hashes, parts), keys, marked, [counts])
+
+    return map_batches(blocks, send, PACKETS, single_rows)
+
+
+def _spectrum(table: DataFrame, reliable: int) -> tuple[dict[int, int], int]:
+    """How many n-grams of a table have each low count, and the sum of all counts."""
 
     def spectrum(part: pa.RecordBatch) -> Columns:
-        counts = numbers(part)
-        classes = np.minimum(counts, reliable + 2).astype(np.intp)
+        (counts,) = numbers(part)
+        classes = np.minimum(counts, reliable + 2)
         grams, tokens = np.bincount(classes), np.bincount(classes, counts).astype(np.int64)
         return {"seen": np.arange(len(grams)), "grams": grams, "tokens": tokens}
 
-    packets = map_batches(blocks, count, TABLE, single_rows)
-    table = write_table(layout.sum_by_key(packets), _path(folder, name)).select("values")
-    spectra = map_batches(table, spectrum, "seen long, grams long, tokens long", single_rows)
+    counts = table.select("values")
+    spectra = map_batches(counts, spectrum, "seen long, grams long, tokens long", single_rows)
     rows = spectra.groupBy("seen").sum("grams", "tokens").collect()
     return {seen: grams for seen, grams, _ in rows}, sum(tokens for _, _, tokens in rows)
 
 
 def _encode_block(batch: pa.RecordBatch) -> Columns:
-    """One row for a batch: its distinct words' hashes, and each token's place among them."""
+    """One row for a batch: its distinct words' hashes and counts, and a code for each token."""
     tokens, lengths = [], []
     for chunk in chunks([batch]):
         words = split_words(chunk["text"])
         tokens.append(np.insert(words.hashes(), words.bounds[1:], _END))
         lengths.append(np.diff(words.bounds) + 1)
     hashes, places = distinct(np.concatenate(tokens))
-    # Frequent words get low places, whose high bytes compress to almost nothing.
-    by_frequency = np.argsort(-np.bincount(places), kind="stable")
-    places = np.argsort(by_frequency).astype(np.int32)[places]
-    byte_planes = places.view(np.uint8).reshape(-1, 4).T.tobytes()
+    counts = np.bincount(places)
+    codes = np.argsort(_by_frequency(counts)).astype(np.int32)[places]
+    all_words, all_tokens = bounds_of([len(hashes)]), bounds_of([len(codes)])
     return {
         "doc_ids": [batch["doc_id"].to_pylist()],
         "learned": [batch["learned"].to_pylist()],
         "lengths": [np.concatenate(lengths)],
-        "words": [hashes[by_frequency].tobytes()],
-        "codes": [pa.compress(byte_planes, "zstd", asbytes=True)],
+        "tokens": pack(gaps(hashes, all_words), (counts, all_words), (codes, all_tokens)),
     }
 
 
+def _by_frequency(counts: np.ndarray) -> np.ndarray:
+    """The word of each code. Frequent words get low codes, whose high bytes compress well."""
+    return np.argsort(-counts, kind="stable")
+
+
 class _Block:
-    """A decoded row of ``tokenize``, with what the tables hold for it in ``found``."""
+    """A decoded row of ``tokenize``, with what the tables answered it in ``found``."""
 
     def __init__(self, row: pa.Table | pa.RecordBatch):
+        self.id = row["block"][0].as_py()
         self.doc_ids, self.learned = row["doc_ids"][0].values, row["learned"][0].values
         self.bounds = bounds_of(row["lengths"][0].values.to_numpy())
-        planes = pa.decompress(row["codes"][0].as_buffer(), 4 * int(self.bounds[-1]), "zstd")
-        places = np.column_stack(np.frombuffer(planes, np.uint8).reshape(4, -1)).view(np.int32)
-        words = np.frombuffer(row["words"][0].as_py(), np.uint64)
-        self._keys = {(_COUNTS, 1): (words, places.ravel())}
+        hash_gaps, counts, codes = (values for values, _ in unpack(row["tokens"]))
+        self._words = np.cumsum(hash_gaps)
+        self._places = {1: _by_frequency(counts).astype(np.int32)[codes]}
         self.found = {}
 
     def learned_tokens(self) -> np.ndarray:
         """For each token, whether its text is a training text."""
         return np.repeat(self.learned.to_numpy(zero_copy_only=False), np.diff(self.bounds))
 
-    def keys(self, name: _Name) -> tuple[np.ndarray, np.ndarray]:
-        """The block's distinct keys for a table, and each token's place among them."""
-        if name not in self._keys:
-            kind, n = name
-            if kind == _CONTEXTS:
-                shorter, places = self.keys((_COUNTS, n - 1))
-                places = np.roll(places, 1)
-                places[self.bounds[:-1]] = len(shorter)
-                self._keys[name] = np.append(shorter, _BEGIN), places
-            else:
-                contexts, context = self.keys((_CONTEXTS, n))
-                words, word = self.keys((_COUNTS, 1))
-                self._keys[name] = distinct(mix(mix(contexts)[context] + words[word]))
-        return self._keys[name]
-
-    def values(self, name: _Name) -> np.ndarray:
-        """A table's row of values for each token."""
-        return self.found[name][self.keys(name)[1]]
+    def grams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted hashes of the block's distinct n-grams, and each token's place among them."""
+        hashes = self._words
+        if n > 1:
+            hashes = hashes[self._places[1]]
+            for _ in range(n - 1):
+                hashes = mix(self._preceding(hashes, _BEGIN))
+                hashes += self._words[self._places[1]]
+                hashes = mix(hashes)
+            hashes, self._places[n] = distinct(hashes)
+        return hashes, self._places[n]
+
+    def places(self, n: int) -> np.ndarray:
+        """For each token, the place of the n-gram that it ends."""
+        return self._places[n] if n in self._places else self.grams(n)[1]
+
+    def counts(self, n: int) -> np.ndarray:
+        """How often each of the n-grams was seen in training."""
+        return self.found[_COUNTS, n][0]
+
+    def contexts(self, n: int) -> np.ndarray:
+        """The place of each token's context: 0 at the start of a text, then the shorter n-grams."""
+        return self._preceding(self.places(n - 1) + 1, 0)
+
+    def context_counts(self, n: int, texts: int) -> np.ndarray:
+        """How often each context was seen in so many training ``texts``."""
+        return np.insert(self.counts(n - 1), 0, texts)
+
+    def context_keys(self, n: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each context's partition and rank. The start of a text has rank 0, which is free."""
+        homes = np.insert(_parts(self.grams(n - 1)[0], parts), 0, 0)
+        rank_gaps = np.insert(self.found[_COUNTS, n - 1][2], 0, 0)
+        return homes, running_sums(rank_gaps, run_bounds(homes))
+
+    def _preceding(self, values: np.ndarray, at_start: int) -> np.ndarray:
+        """For each token, the value of the one before it in its text."""
+        values = np.roll(values, 1)
+        values[self.bounds[:-1]] = at_start
+        return values

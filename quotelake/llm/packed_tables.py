@@ -1,25 +1,52 @@
-"""Hash-partitioned tables of numbers under 64-bit keys, summed and joined an array at a time.
+"""Partitioned tables of numbers under 64-bit keys, summed and joined an array at a time.
 
 A corpus has about as many n-grams as tokens, and a Spark row for each costs several times the
 text itself. So a block of the corpus sends one row to each partition, with its distinct keys for
 that partition packed into a binary value. However frequent a key is, a block sends it once.
+Keys are sorted, so that only the gaps between them are stored, and answers carry no keys at all.
 """
 
+import struct
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quotelake.llm.arrays import binary_column, bounds_of, flat_bytes
-from quotelake.llm.frames import Columns, arrow_schema, map_batches
+from quotelake.llm.arrays import bounds_of, owners_of
+from quotelake.llm.frames import Columns, arrow_schema, write_table
 
-TABLE = "part int, keys binary, values binary"
-_REQUESTS = "block long, part int, keys binary"
-_ANSWERS = "block long, part int, values binary"
+PACKETS = "block long, part int, keys binary, values binary"
+# A row without a block is a partition of the table. The others answer a block's packet.
+_STORED = f"{PACKETS}, answer binary"
+
+# A packed column starts with its type, length, bytes per number and count of distinct doubles.
+_HEADER = "<cIBI"
+_SHORT_ROW_BYTES = 2048
+
+# The values of several rows, and each row's bounds in them.
+Ragged = tuple[np.ndarray, np.ndarray]
+
+
+class Found(NamedTuple):
+    """What a partition knows about each key of some packets, which lie between ``bounds``.
+
+    ``ranks`` numbers the partition's keys from 1. An absent key has the rank of the key before
+    it, and ``sums`` of zero. ``first`` holds in just one of the packets that added to a key.
+    ``marked`` is what the block sent.
+    """
+
+    bounds: np.ndarray
+    ranks: np.ndarray
+    first: np.ndarray
+    marked: np.ndarray
+    sums: list[np.ndarray]
+
+
+Reply = Callable[[Found], list[Ragged]]
 
 
 def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -28,99 +55,204 @@ def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order of appearance, and each key's place among them."""
-    encoded = pa.array(keys).dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+    """The distinct keys in ascending order, and each key's place among them."""
+    order = np.argsort(keys)
+    keys, new = keys[order], np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    places = np.empty(len(keys), np.int32)
+    places[order] = np.cumsum(new, dtype=np.int32) - 1
+    return keys[new], places
+
+
+def gaps(ascending: np.ndarray, bounds: np.ndarray) -> Ragged:
+    """The numbers whose running sums within each row are ``ascending``."""
+    steps, starts = ascending - np.roll(ascending, 1), bounds[bounds < len(ascending)]
+    steps[starts] = ascending[starts]
+    return steps, bounds
+
 
+def running_sums(steps: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Undo ``gaps``."""
+    sums = np.cumsum(np.insert(steps, 0, 0))
+    return sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds))
 
-def sums_by_place(places: np.ndarray, count: int, columns: Iterable[np.ndarray]) -> np.ndarray:
-    """A row for each of ``count`` places, with the sum of each column there."""
-    return np.column_stack([np.bincount(places, column, count) for column in columns]).astype(float)
 
+def sums_by_place(places: np.ndarray, count: int, values: np.ndarray) -> np.ndarray:
+    """The sum of the values at each of ``count`` places."""
+    return np.bincount(places, values, count).astype(values.dtype, copy=False)
 
-@dataclass(frozen=True)
-class Layout:
-    """A key's high bits choose one of ``parts``, which stores its low ``key_bytes`` bytes.
 
-    Each key has ``width`` doubles.
+def pack(*columns: Ragged) -> list[bytes]:
+    """Compress each row of some columns of doubles, flags or non-negative integers.
+
+    A row holds the lowest byte of every number, then the next, and so on. High bytes vary far less
+    than low ones, so they compress best apart unless the row is short.
+    """
+    codec, packed = pa.Codec("zstd"), []
+    for row in zip(*(_pieces(*column) for column in columns), strict=True):
+        pieces = list(chain.from_iterable(row))
+        size = sum(map(len, pieces))
+        frames = pieces if size > _SHORT_ROW_BYTES else [b"".join(pieces)]
+        packed.append(b"".join([size.to_bytes(4), *map(codec.compress, frames)]))
+    return packed
+
+
+def unpack(packed: pa.Array | pa.ChunkedArray) -> list[Ragged]:
+    """The columns of some packed rows."""
+    codec = pa.Codec("zstd")
+    rows = (
+        _split(codec.decompress(row[4:], int.from_bytes(row[:4]), asbytes=True))
+        for row in packed.to_pylist()
+    )
+    return [_join(column) for column in zip(*rows, strict=True)]
+
+
+def run_bounds(parts: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of equal partition numbers."""
+    return np.concatenate([[0], np.flatnonzero(parts[1:] != parts[:-1]) + 1, [len(parts)]])
+
+
+def to_packets(
+    block: int, parts: np.ndarray, keys: np.ndarray, marked: np.ndarray, values: list[np.ndarray]
+) -> Columns:
+    """One row per partition for a block's keys, which are sorted by partition and key."""
+    bounds = run_bounds(parts)
+    return {
+        "block": np.full(len(bounds) - 1, block),
+        "part": parts[bounds[:-1]],
+        "keys": pack(gaps(keys, bounds)),
+        "values": pack(*((column, bounds) for column in [marked, *values])),
+    }
+
+
+def sum_and_answer(sent: DataFrame, reply: Reply, folder: str) -> DataFrame:
+    """Sum packets into a table in a new folder, and answer each packet with its ``reply``.
+
+    One shuffle does both, so the answers lie beside the table. Keys for which only zeros were
+    sent are answered, but stay out of the table.
     """
+    schema = arrow_schema(_STORED)
+
+    def add_up(packets: pa.Table) -> pa.Table:
+        packets = packets.sort_by("block")
+        (keys, bounds), (marked, *values) = _keys(packets), numbers(packets)
+        known, places = distinct(keys)
+        sums = [sums_by_place(places, len(known), column) for column in values]
+        adding = np.flatnonzero(np.any([column != 0 for column in values], axis=0))
+        earliest = np.full(len(known), len(keys))
+        np.minimum.at(earliest, places[adding], adding)
+        kept, first = earliest < len(keys), np.zeros(len(keys), bool)
+        first[earliest[kept]] = True
+        ranks, whole = np.cumsum(kept)[places], bounds_of([kept.sum()])
+        found = Found(bounds, ranks, first, marked, [column[places] for column in sums])
+        table = {
+            "part": packets["part"][0].as_py(),
+            "keys": pack(gaps(known[kept], whole))[0],
+            "values": pack(*((column[kept], whole) for column in sums))[0],
+        }
+        answers = _answers(packets, reply(found), schema)
+        return pa.concat_tables([pa.Table.from_pylist([table], schema), answers])
+
+    stored = write_table(sent.groupBy("part").applyInArrow(add_up, _STORED), folder)
+    return _answers_in(stored)
+
+
+def read_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that ``sum_and_answer`` wrote, a partition to a row."""
+    stored = spark.read.schema(_STORED).parquet(folder)
+    return stored.where(F.col("block").isNull()).select("part", "keys", "values")
+
+
+def look_up(sent: DataFrame, reply: Reply, folder: str, width: int) -> DataFrame:
+    """Answer packets from a table with ``width`` sums per key, without adding to it."""
+    schema = arrow_schema(_STORED)
+
+    def answer(packets: pa.Table, table: pa.Table) -> pa.Table:
+        if not len(packets):
+            return schema.empty_table()
+        (keys, bounds), known = _keys(packets), _keys(table)[0]
+        ranks = np.searchsorted(known, keys, side="right")
+        rows = np.where(np.insert(known, 0, 0)[ranks] == keys, ranks, 0)
+        stored = numbers(table) or [np.zeros(0, np.int64)] * width
+        sums = [np.insert(column, 0, 0)[rows] for column in stored]
+        found = Found(bounds, ranks, np.zeros(len(keys), bool), numbers(packets)[0], sums)
+        return _answers(packets, reply(found), schema)
+
+    by_part = read_table(sent.sparkSession, folder).groupBy("part")
+    return _answers_in(sent.groupBy("part").cogroup(by_part).applyInArrow(answer, _STORED))
+
+
+def numbers(rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    """The columns in the ``values`` of some rows, each joined end to end."""
+    return [values for values, _ in unpack(rows["values"])]
+
+
+def _keys(rows: pa.Table) -> Ragged:
+    if not len(rows):
+        return np.zeros(0, np.uint64), bounds_of([])
+    ((steps, bounds),) = unpack(rows["keys"])
+    return running_sums(steps.view(np.uint64), bounds), bounds
+
+
+def _answers(packets: pa.Table, columns: list[Ragged], schema: pa.Schema) -> pa.Table:
+    nothing = pa.nulls(len(packets), pa.binary())
+    arrays = [packets["block"], packets["part"], nothing, nothing, pack(*columns)]
+    return pa.Table.from_arrays(arrays, schema=schema)
+
+
+def _answers_in(stored: DataFrame) -> DataFrame:
+    answers = stored.where(F.col("block").isNotNull())
+    return answers.select("block", "part", F.col("answer").alias("values"))
+
+
+def _pieces(values: np.ndarray, bounds: np.ndarray) -> Iterator[list[bytes]]:
+    """Each row's header and byte planes. Doubles become places among the row's distinct ones."""
+    kind, doubles, listed = values.dtype.char.encode(), b"", np.zeros_like(bounds)
+    if kind == b"d":
+        values, doubles, listed = _number_doubles(values, bounds)
+    width = (int(values.max(initial=0)).bit_length() + 7) // 8
+    planes = [plane.tobytes() for plane in _byte_planes(values, width)]
+    rows = zip(pairwise(bounds.tolist()), pairwise(listed.tolist()), strict=True)
+    for (start, end), (low, high) in rows:
+        header = struct.pack(_HEADER, kind, end - start, width, high - low)
+        yield [header + doubles[8 * low : 8 * high], *[plane[start:end] for plane in planes]]
+
+
+def _number_doubles(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, bytes, np.ndarray]:
+    """Each value's place among the distinct ones of its row, and those with their bounds."""
+    overall, owners = pa.array(values).dictionary_encode(), owners_of(bounds)
+    by_row = pa.array(owners << 32 | overall.indices.to_numpy()).dictionary_encode()
+    entries = by_row.dictionary.to_numpy()
+    listed = bounds_of(np.bincount(entries >> 32, minlength=len(bounds) - 1)).astype(np.int32)
+    doubles = overall.dictionary.to_numpy()[entries & 0xFFFFFFFF]
+    return by_row.indices.to_numpy() - listed[owners], doubles.tobytes(), listed
+
+
+def _split(row: bytes) -> Iterator[tuple]:
+    """The type, length, width, distinct doubles and byte planes of each column of a row."""
+    end = 0
+    while end < len(row):
+        kind, length, width, n_doubles = struct.unpack_from(_HEADER, row, end)
+        doubles = end + struct.calcsize(_HEADER)
+        planes = doubles + 8 * n_doubles
+        end = planes + length * width
+        yield kind, length, width, row[doubles:planes], row[planes:end]
+
+
+def _join(rows: Iterable[tuple]) -> Ragged:
+    """One column from what ``_split`` found of it in each row."""
+    (kind, *_), lengths, widths, doubles, planes = zip(*rows, strict=True)
+    values = np.zeros(sum(lengths), np.int32 if kind == b"d" else kind.decode())
+    for byte, plane in enumerate(_byte_planes(values, max(widths))):
+        sized = zip(planes, lengths, strict=True)
+        pieces = (own[byte * n : (byte + 1) * n].ljust(n, b"\0") for own, n in sized)
+        plane[:] = np.frombuffer(b"".join(pieces), np.uint8)
+    if kind == b"d":
+        listed = bounds_of([len(own) // 8 for own in doubles])
+        values = np.frombuffer(b"".join(doubles))[values + np.repeat(listed[:-1], lengths)]
+    return values, bounds_of(lengths)
+
 
-    parts: int
-    key_bytes: int
-    width: int
-
-    def packets(self, keys: np.ndarray, values: np.ndarray | None = None) -> Columns:
-        """Pack distinct keys, and a row of ``values`` for each, into one row per partition."""
-        parts = self._parts(keys)
-        order, sizes = np.argsort(parts, kind="stable"), np.bincount(parts)
-        bounds = bounds_of(sizes[sizes > 0])
-        packets = {"part": np.flatnonzero(sizes), "keys": self._pack_keys(keys[order], bounds)}
-        if values is not None:
-            packets["values"] = _pack_values(values[order], bounds)
-        return packets
-
-    def sum_by_key(
-        self, sent: DataFrame, finish: Callable[[np.ndarray], np.ndarray] = np.asarray
-    ) -> DataFrame:
-        """Sum the packets ``sent`` into a table. ``finish`` turns the sums into its values."""
-        schema = arrow_schema(TABLE)
-
-        def add_up(packets: pa.Table) -> pa.Table:
-            keys, places = distinct(self._keys(packets))
-            sums = sums_by_place(places, len(keys), numbers(packets).reshape(len(places), -1).T)
-            whole = np.array([0, len(keys)])
-            packed = [self._pack_keys(keys, whole), _pack_values(finish(sums), whole)]
-            return pa.Table.from_arrays([packets["part"][:1], *packed], schema=schema)
-
-        return sent.groupBy("part").applyInArrow(add_up, TABLE)
-
-    def look_up(
-        self, table: DataFrame, blocks: DataFrame, keys: Callable[[pa.RecordBatch], np.ndarray]
-    ) -> DataFrame:
-        """Answer the ``keys`` of each block from a table. Absent keys get zeros."""
-        schema = arrow_schema(_ANSWERS)
-
-        def ask(block: pa.RecordBatch) -> Columns:
-            packets = self.packets(keys(block))
-            return {**packets, "block": pa.repeat(block["block"][0], len(packets["part"]))}
-
-        def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
-            known = self._keys(stored)
-            places = pc.index_in(self._keys(asked), pa.array(known)).fill_null(len(known))
-            values = np.append(numbers(stored), np.zeros(self.width)).reshape(-1, self.width)
-            bounds = bounds_of(pc.binary_length(asked["keys"]).to_numpy()) // self.key_bytes
-            found = _pack_values(values[places.to_numpy()], bounds)
-            return pa.Table.from_arrays([asked["block"], asked["part"], found], schema=schema)
-
-        requests = map_batches(blocks, ask, _REQUESTS, single_rows).groupBy("part")
-        return requests.cogroup(table.groupBy("part")).applyInArrow(answer, _ANSWERS)
-
-    def in_key_order(self, keys: np.ndarray, answers: pa.Table) -> np.ndarray:
-        """One block's answers as a row of values for each of the ``keys`` that it asked for."""
-        values = np.empty((len(keys), self.width))
-        order = np.argsort(self._parts(keys), kind="stable")
-        values[order] = numbers(answers.sort_by("part")).reshape(-1, self.width)
-        return values
-
-    def _parts(self, keys: np.ndarray) -> np.ndarray:
-        return (((keys >> 32) * self.parts) >> 32).astype(np.min_scalar_type(self.parts))
-
-    def _pack_keys(self, keys: np.ndarray, bounds: np.ndarray) -> pa.Array:
-        return binary_column(keys.view(np.uint8).reshape(-1, 8)[:, : self.key_bytes], bounds)
-
-    def _keys(self, packets: pa.Table) -> np.ndarray:
-        stored = flat_bytes(packets["keys"])[0].reshape(-1, self.key_bytes)
-        return np.pad(stored, [(0, 0), (0, 8 - self.key_bytes)]).ravel().view(np.uint64)
-
-
-def numbers(packets: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """All the values of some rows of a table."""
-    frames = pa.py_buffer(flat_bytes(packets["values"])[0])
-    return np.frombuffer(pa.input_stream(frames, compression="zstd").read(), np.float64)
-
-
-def _pack_values(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """A Zstandard frame for each range of rows. Most values are small counts, and shrink a lot."""
-    codec, values = pa.Codec("zstd"), np.ascontiguousarray(values)
-    frames = [codec.compress(values[start:end], asbytes=True) for start, end in pairwise(bounds)]
-    return pa.array(frames, pa.binary())
+def _byte_planes(values: np.ndarray, width: int) -> list[np.ndarray]:
+    """Views of the lowest byte of every number, of the next one, and so on."""
+    return [values.view(np.uint8)[byte :: values.itemsize] for byte in range(width)]

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.katz import KatzModel, good_turing_discounts, tokenize
 from quotelake.llm.plans import language_model_scores
+from quotelake.session import setting
+from quotelake.sources.filesystem import FileSystem
+from quotelake.sources.scratch import shared_folder
 from tests.llm.corpora import documents, odd_rows, prose, words_of
 
 BEGIN, END, UNKNOWN = " begin", " end", " unknown"
@@ -79,6 +82,44 @@ def test_a_stored_trigram_model_scores_other_texts(spark, tmp_path):
     assert [row.score for row in scores] == pytest.approx(list(map(plain.score, others)), rel=1e-9)
 
 
+@pytest.mark.parametrize("order", [1, 3, 4])
+def test_texts_repeated_across_blocks_and_held_out(spark, order):
+    texts = [prose(n % 50, 2 * (n % 50)) for n in range(70)] + ["a b c d"] * 9 + ["a b d", None]
+    docs = documents(spark, enumerate(texts))
+    corpus = tokenize(docs, learn=F.col("doc_id") % 4 != 3, block_bytes=6000)
+    model = KatzModel.fit(corpus, order, part_tokens=100)
+    plain = PlainKatz([text for number, text in enumerate(texts) if number % 4 != 3], order)
+    for scored in corpus, tokenize(docs):
+        scores = [row.score for row in sorted(model.score(scored).collect())]
+        assert scores == pytest.approx(list(map(plain.score, texts)), rel=1e-9)
+
+
+def test_partitions_that_hold_nothing_or_are_not_asked(spark):
+    model = KatzModel.fit(tokenize(documents(spark, [(1, "a b " * 20)])), 3, part_tokens=1)
+    (row,) = model.score(tokenize(documents(spark, [(2, "a b x y a a")]))).collect()
+    assert row.score == pytest.approx(PlainKatz(["a b " * 20], 3).score("a b x y a a"), rel=1e-9)
+
+
+def test_a_trigram_model_needs_few_bytes_of_disk_per_token(spark):
+    docs = documents(spark, [(n, prose(n, 2000)) for n in range(150)])
+    shared = shared_folder(spark)
+    files = FileSystem(spark, shared)
+    earlier = set(files.names(shared))
+    corpus = tokenize(docs, learn=F.col("doc_id") % 7 != 0)
+    tokens = sum(row.n_tokens for row in KatzModel.fit(corpus, 3).score(corpus).collect())
+    written = sum(files.size(f"{shared}/{name}") for name in set(files.names(shared)) - earlier)
+    assert 0 < written / tokens < 10
+
+
+def test_scoring_shuffles_the_answers_but_not_the_corpus(spark, capsys):
+    corpus = tokenize(documents(spark, [(n, prose(n, 20)) for n in range(9)]))
+    model = KatzModel.fit(corpus, 2)
+    for adaptive in "true", "false":
+        with setting(spark, "spark.sql.adaptive.enabled", adaptive):
+            model.score(corpus).explain()
+        assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_odd_rows(spark):
     rows = odd_rows()
     corpus = tokenize(documents(spark, rows), learn=F.col("doc_id") != 9003)
